@@ -30,3 +30,18 @@ def with_presence(env: DataFrame) -> DataFrame:
 
 def stored_at() -> "F.Column":
     return F.col("received_at") + F.expr(f"INTERVAL {settings.STORE_DELAY_SECONDS} SECONDS")
+
+
+def gated(spark: SparkSession, base: str, env: DataFrame | None = None) -> DataFrame:
+    """Envelopes with metadata, presence, keys, context and every gate's verdict (``stage``/``reason``)."""
+    from eventledger.operators.context import with_context
+    from eventledger.operators.gates import apply_content_policy, apply_size_policy, verify_signatures, with_gate_verdict
+    from eventledger.operators.keys import with_idempotency_key
+
+    env = envelopes(spark, base) if env is None else env
+    df = with_idempotency_key(with_presence(with_metadata(env)))
+    df = with_context(df)
+    df = verify_signatures(df, table(spark, base, "keyring"), settings.SIGNATURE_POLICY)
+    df = apply_size_policy(df, settings.SIZE_LIMITS)
+    df = apply_content_policy(df, settings.CONTENT_POLICY)
+    return with_gate_verdict(df)

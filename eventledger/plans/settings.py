@@ -6,7 +6,10 @@ operators instead.
 
 from __future__ import annotations
 
+from eventledger.operators.gates import ContentPolicy, ContentRule, SignaturePolicy, SignatureRule, SizeLimits
 from eventledger.operators.metadata import MetadataPolicy, SubjectRule
+from eventledger.operators.routing import TableRoute
+from eventledger.operators.reports import FamilyPolicy, FamilyRule, SharePolicy
 
 # Subject rules for priority, classification and labels, in evaluation order.
 METADATA_POLICY = MetadataPolicy(
@@ -21,3 +24,62 @@ METADATA_POLICY = MetadataPolicy(
 )
 
 STORE_DELAY_SECONDS = 2
+
+
+# Payment messages must be signed with an HMAC key from the keyring.
+SIGNATURE_POLICY = SignaturePolicy(rules=(SignatureRule("payments.>"),))
+
+# Size limits of the ingest gate.
+SIZE_LIMITS = SizeLimits(
+    payload_bytes=65_536,
+    header_count=16,
+    header_name_bytes=64,
+    header_value_bytes=1_024,
+    header_total_bytes=4_096,
+    label_count=8,
+    label_bytes=32,
+    labels_total_bytes=256,
+)
+
+# Content rules; every matching rule applies.
+CONTENT_POLICY = ContentPolicy(
+    rules=(
+        ContentRule(">", require_classification=True),
+        ContentRule("orders.*", required_labels=("orders", "audit")),
+        ContentRule("payments.>", require_priority=True),
+    )
+)
+
+
+# Privacy-safe subject family labels for metrics.
+FAMILY_POLICY = FamilyPolicy(
+    allow=(
+        FamilyRule("orders.*", "orders"),
+        FamilyRule("payments.>", "payments"),
+        FamilyRule("telemetry.>", "sha256", mode="sha256"),
+        FamilyRule("tracks.*.position", "subject", mode="subject"),
+    ),
+    deny=("orders.secret",),
+    max_labels=20,
+    overflow="other",
+)
+
+# Metric release policy: nothing passes unless allowed; deny wins.
+SHARE_POLICY = SharePolicy(
+    allow=("dead_letters_total", "messages_*_total"),
+    deny=("messages_failed_total",),
+    include_observations=False,
+    allowed_label_keys=("sink", "stream"),
+)
+
+# Destination tables by subject; the first match wins.
+TABLE_ROUTES = (
+    TableRoute("orders.>", "events_orders", "stream_sequence"),
+    TableRoute("payments.>", "events_payments", "message_id"),
+    TableRoute("tracks.*.position", "events_tracks", "stream_sequence"),
+)
+DEFAULT_TABLE_ROUTE = TableRoute(">", "events_other", "stream_sequence")
+
+FAN_OUT_BATCH = 64
+STALE_AFTER_S = 300
+SKEW_TOLERANCE_S = 5
