@@ -30,7 +30,7 @@ def insert_ignore(target: DataFrame, incoming: DataFrame, keys: list[str], colum
     """Target rows as they are, plus the first arrival of each key the target lacks; adds ``source``."""
     firsts = first_per_key(incoming, keys, [order], columns)
     new = firsts.join(target.select(*keys).distinct(), keys, "left_anti")
-    kept = first_per_key(target.withColumn("_o", F.lit(0)), keys, ["_o"] + [c for c in columns if c not in keys], columns)
+    kept = first_per_key(target, keys, [c for c in columns if c not in keys], columns)
     return kept.withColumn("source", F.lit("stored")).unionByName(new.select(*columns).withColumn("source", F.lit("incoming")))
 
 
@@ -51,8 +51,8 @@ def merge_rows(target: DataFrame, incoming: DataFrame, keys: list[str], columns:
         F.min_by(F.struct(*[F.col(c) for c in keep]) if keep else F.lit(None), F.col(order)).alias("_first"),
         F.max_by(F.struct(*[F.col(c) for c in upd]) if upd else F.lit(None), F.col(order)).alias("_last"),
     ).withColumn("_in", F.lit(True))
-    t = target.select(*columns).withColumn("_t", F.lit(True))
-    t = first_per_key(t.withColumn("_o", F.lit(0)), keys, ["_o"] + non_keys, columns + ["_t"]) if False else t
+    # repeated target rows of one key (an append-mode rerun) count once
+    t = first_per_key(target.select(*columns), keys, non_keys, columns).withColumn("_t", F.lit(True))
     j = t.join(agg, keys, "full_outer")
     out = [F.col(k) for k in keys]
     changed = F.lit(False)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from eventledger.operators.gates import ContentPolicy, ContentRule, SignaturePolicy, SignatureRule, SizeLimits
 from eventledger.operators.metadata import MetadataPolicy, SubjectRule
+from eventledger.operators.ordering import Lane, LanePolicy
 from eventledger.operators.routing import TableRoute
 from eventledger.operators.reports import FamilyPolicy, FamilyRule, SharePolicy
 
@@ -83,3 +84,15 @@ DEFAULT_TABLE_ROUTE = TableRoute(">", "events_other", "stream_sequence")
 FAN_OUT_BATCH = 64
 STALE_AFTER_S = 300
 SKEW_TOLERANCE_S = 5
+
+# Weighted round-robin lanes for ordering a fetched batch.
+LANE_POLICY = LanePolicy(
+    lanes=(
+        Lane("urgent", ("flash", "immediate", "urgent"), 2),
+        Lane("high", ("high",), 2),
+        Lane("routine", ("routine", "normal", "medium"), 1),
+        Lane("low", ("low", "deferred"), 1),
+    ),
+    default_lane="routine",
+)
+LANE_BATCH = 64
