@@ -9,6 +9,7 @@ from __future__ import annotations
 from eventledger.operators.gates import ContentPolicy, ContentRule, SignaturePolicy, SignatureRule, SizeLimits
 from eventledger.operators.metadata import MetadataPolicy, SubjectRule
 from eventledger.operators.ordering import Lane, LanePolicy
+from eventledger.operators.protect import EncryptionPolicy, EncryptionRule
 from eventledger.operators.routing import TableRoute
 from eventledger.operators.reports import FamilyPolicy, FamilyRule, SharePolicy
 
@@ -96,3 +97,10 @@ LANE_POLICY = LanePolicy(
     default_lane="routine",
 )
 LANE_BATCH = 64
+
+# Bodies of sensitive subjects are encrypted under the active encryption key.
+ENCRYPTION_POLICY = EncryptionPolicy(
+    rules=(EncryptionRule("orders.secret"), EncryptionRule("payments.>")),
+    key_id="enc-2026-b",
+)
+SIGNING_KEY_ID = "sig-2026-a"
