@@ -7,7 +7,9 @@ operators instead.
 from __future__ import annotations
 
 from eventledger.operators.gates import ContentPolicy, ContentRule, SignaturePolicy, SignatureRule, SizeLimits
+from eventledger.operators.custody import CustodyOptions
 from eventledger.operators.metadata import MetadataPolicy, SubjectRule
+from eventledger.operators.pipeline import IngestConfig
 from eventledger.operators.ordering import Lane, LanePolicy
 from eventledger.operators.protect import EncryptionPolicy, EncryptionRule
 from eventledger.operators.routing import TableRoute
@@ -104,3 +106,12 @@ ENCRYPTION_POLICY = EncryptionPolicy(
     key_id="enc-2026-b",
 )
 SIGNING_KEY_ID = "sig-2026-a"
+
+INGEST = IngestConfig(
+    metadata=METADATA_POLICY,
+    signatures=SIGNATURE_POLICY,
+    size=SIZE_LIMITS,
+    content=CONTENT_POLICY,
+    custody=CustodyOptions(algorithm="sha256", key_id="custody-2026"),
+    store_delay_seconds=STORE_DELAY_SECONDS,
+)
