@@ -200,3 +200,17 @@ def _canonical_text_udf(text: pd.Series) -> pd.Series:
 def canonical_text(text: Column) -> Column:
     """Canonical form of a JSON text column, or null when it is not strict JSON."""
     return _canonical_text_udf(text)
+
+
+@F.pandas_udf(T.StringType())
+def _object_text_udf(data: pd.Series) -> pd.Series:
+    out = []
+    for d in data:
+        ok, value = jsonfn.parse_bytes_strict(None if d is None else bytes(d))
+        out.append(jsonfn.canonical(value) if ok and isinstance(value, dict) else None)
+    return pd.Series(out, dtype=object)
+
+
+def json_object_text(data: Column) -> Column:
+    """Canonical JSON of a body that is strict UTF-8 JSON with an object root, else null."""
+    return _object_text_udf(data)
