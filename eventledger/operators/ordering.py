@@ -221,3 +221,20 @@ def inspect_messages(env: DataFrame, stream: str, max_messages: int = 10, max_by
         "arrival", "subject", "stream_sequence", "message_id", hdrs.alias("headers"),
         "payload_size", F.sha2("data", 256).alias("payload_sha256"),
     )
+
+
+def global_position(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Adds ``position`` (1, 2, ... in ``order``) without pulling all rows into one task.
+
+    Rows are range-partitioned on the order, numbered within each partition, and shifted by the row
+    counts of the earlier partitions (one small table of per-partition counts).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
+    counts = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    # at most ``n`` rows: one per partition
+    return local.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid").withColumn(
+        "position", (F.col("_offset") + F.col("_local")).cast("long")
+    ).drop("_pid", "_local", "_offset")

@@ -14,6 +14,7 @@ from eventledger.operators.ordering import Lane, LanePolicy
 from eventledger.operators.protect import EncryptionPolicy, EncryptionRule
 from eventledger.operators.routing import TableRoute
 from eventledger.operators.reports import FamilyPolicy, FamilyRule, SharePolicy
+from eventledger.sinks.spool import SpoolLimits
 
 # Subject rules for priority, classification and labels, in evaluation order.
 METADATA_POLICY = MetadataPolicy(
@@ -115,3 +116,6 @@ INGEST = IngestConfig(
     custody=CustodyOptions(algorithm="sha256", key_id="custody-2026"),
     store_delay_seconds=STORE_DELAY_SECONDS,
 )
+
+SPOOL_KEY_ID = "enc-2026-b"
+SPOOL_LIMITS = SpoolLimits(max_records=None, max_bytes=None)

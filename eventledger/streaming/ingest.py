@@ -42,8 +42,13 @@ class IngestJob:
         self.keyring = keyring
         self.cfg = cfg
 
-    def run_batch(self, raw: DataFrame, batch_id: int) -> dict:
-        prepared = prepare(raw, self.keyring, self.cfg).checkpoint(eager=True)
+    def run_batch(self, raw: DataFrame, batch_id: int, apply_gates: bool = True) -> dict:
+        """Ingest one batch; ``apply_gates=False`` stores every positioned row (for replays of rows that
+        already passed the gates, such as spool records)."""
+        prepared = prepare(raw, self.keyring, self.cfg)
+        if not apply_gates:
+            prepared = prepared.withColumn("stage", F.lit(None).cast("string")).withColumn("reason", F.lit(None).cast("string"))
+        prepared = prepared.checkpoint(eager=True)
         no_position = F.col("stream").isNull() | F.col("stream_sequence").isNull()
         rejected = prepared.filter(F.col("stage").isNotNull() | no_position).withColumn(
             "stage", F.coalesce(F.col("stage"), F.lit("sink"))
