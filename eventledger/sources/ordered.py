@@ -84,8 +84,11 @@ class _Reader(DataSourceStreamReader):
         if self.per_batch is None:
             return {"next": end}
         if self._last is None and self._start is None:
-            # restarted without recorded progress: the committed start is unknown, take all available
-            return {"next": end}
+            if not self.progress_path:
+                # no recorded progress to resume from: the committed start is unknown, take all available
+                return {"next": end}
+            # progress is recorded but nothing was committed yet: start from the beginning of the log
+            self._start = self.client.first()
         base = self._last if self._last is not None else self._start
         nxt = min(end, base + self.per_batch)
         self._last = nxt
