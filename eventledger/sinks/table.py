@@ -140,7 +140,15 @@ class AppendTable:
     def append_batch(self, batch_id: int, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
+    def batches(self) -> list[int]:
+        fs = _FS(self.spark, self.root)
+        found = fs.fs.globStatus(fs.path(f"{self.root}/batch_id=*"))
+        return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in (found or []))
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
+        if not self.batches():
+            empty = T.StructType(list((schema or T.StructType()).fields) + [T.StructField("batch_id", T.LongType())])
+            return self.spark.createDataFrame([], empty)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
