@@ -200,10 +200,7 @@ def _name_matches(name: Column, patterns: tuple[str, ...]) -> Column:
 def shareable_metrics(samples: DataFrame, policy: SharePolicy) -> DataFrame:
     """Metric rows that may leave the system under ``policy``."""
     name = F.col("name")
-    base = F.regexp_extract(name, "^(.*)\\.[^.]+$", 1)
-    allowed = _name_matches(name, policy.allow) | ((base != "") & _name_matches(base, policy.allow))
-    denied = _name_matches(name, policy.deny) | ((base != "") & _name_matches(base, policy.deny))
-    cond = allowed & ~denied
+    cond = _name_matches(name, policy.allow) & ~_name_matches(name, policy.deny)
     if not policy.include_observations:
         cond = cond & (F.col("kind") != "observation")
     keys = F.map_keys(F.coalesce(F.col("labels"), F.create_map().cast("map<string,string>")))

@@ -44,3 +44,36 @@ def message_inspection(spark: SparkSession, base: str, stream: str = "ORDERS") -
 def message_redaction(spark: SparkSession, base: str) -> DataFrame:
     """The whole message table with sensitive header values masked and bodies replaced by size and hash."""
     return O.redact_messages(envelopes(spark, base))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what some of these jobs return.
+
+SPOOL_DRAIN_ORDER_SQL = """
+SELECT record_name, position::INTEGER AS position, priority_rank, spooled_at_epoch_ns FROM (
+  SELECT *, row_number() OVER (ORDER BY priority_rank, spooled_at_epoch_ns, idempotency_key_sha256, record_name) AS position
+  FROM spool_records WHERE schema = 'spool-record'
+) WHERE position <= 1000
+"""
+
+LATEST_PER_SUBJECT_SQL = """
+SELECT subject, arrival, stream_sequence FROM (
+  SELECT subject, arrival, stream_sequence,
+         row_number() OVER (PARTITION BY subject ORDER BY stream_sequence DESC, arrival) AS rn
+  FROM broker_messages
+  WHERE stream_sequence IS NOT NULL AND stream_sequence >= 0
+    AND (regexp_full_match(subject, 'orders\\.[^.]*', 's') OR regexp_full_match(subject, 'payments\\..*', 's'))
+) WHERE rn = 1
+"""
+
+REPLAY_RANGE_DRY_RUN_SQL = """
+WITH c AS (
+  SELECT stream, stream_sequence, MIN(timestamp) AS first_ts, MAX(timestamp) AS last_ts
+  FROM broker_messages
+  WHERE regexp_full_match(subject, 'orders\\..*', 's') AND stream_sequence IS NOT NULL AND stream_sequence >= 0
+    AND timestamp >= TIMESTAMPTZ '2026-03-10 00:00:00+00'
+  GROUP BY stream, stream_sequence
+), s AS (SELECT * FROM c ORDER BY stream_sequence, stream NULLS LAST LIMIT 500)
+SELECT (SELECT COUNT(*) FROM c) AS matched, COUNT(*) AS selected, MIN(stream_sequence) AS first_sequence,
+       MAX(stream_sequence) AS last_sequence, MIN(first_ts) AS first_time, MAX(last_ts) AS last_time
+FROM s
+"""

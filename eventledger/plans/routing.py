@@ -59,3 +59,18 @@ def routing_report(spark: SparkSession, base: str) -> DataFrame:
     drows = [F.struct(F.lit(c).alias("metric"), F.lit(None).cast("string").alias("name"), F.col(c).cast("long").alias("value")) for c in dw.columns]
     delivery_part = dw.select(F.explode(F.array(*drows)).alias("r")).select("r.*")
     return routing_part.unionByName(delivery_part)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what table routing returns.
+
+TABLE_ROUTING_SQL = """
+SELECT arrival,
+       CASE WHEN regexp_full_match(subject, 'orders\\..*', 's') THEN 'events_orders'
+            WHEN regexp_full_match(subject, 'payments\\..*', 's') THEN 'events_payments'
+            WHEN regexp_full_match(subject, 'tracks\\.[^.]*\\.position', 's') THEN 'events_tracks'
+            ELSE 'events_other' END AS target_table,
+       CASE WHEN regexp_full_match(subject, 'orders\\..*', 's') THEN 'stream_sequence'
+            WHEN regexp_full_match(subject, 'payments\\..*', 's') THEN 'message_id'
+            ELSE 'stream_sequence' END AS key_strategy
+FROM broker_messages
+"""

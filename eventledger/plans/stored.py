@@ -65,3 +65,55 @@ def custody_chain_walk(spark: SparkSession, base: str) -> DataFrame:
     return walked.select(
         F.col("node").alias("record_hash"), F.col("start").alias("start_hash"), "start_kind", "distance"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what some of these jobs return.
+
+CLASSIFICATION_AUDIT_LISTING_SQL = """
+SELECT stream_name, stream_sequence, subject, message_id, priority, classification, labels,
+       received_at_epoch_ns, stored_at_epoch_ns
+FROM stored_events
+WHERE classification = 'restricted'
+ORDER BY stream_name NULLS LAST, stream_sequence NULLS LAST, stored_at_epoch_ns NULLS LAST
+"""
+
+EVENT_POINT_LOOKUP_SQL = """
+SELECT stream_name, stream_sequence, subject, message_id, classification, received_at_epoch_ns, stored_at_epoch_ns,
+       json_extract_string(metadata_json, '$.custody.record_hash') AS custody_record_hash
+FROM stored_events
+WHERE stream_name = 'ORDERS' AND stream_sequence = 5
+"""
+
+CUSTODY_CHAIN_AUDIT_SQL = """
+WITH l AS (
+  SELECT json_extract_string(metadata_json, '$.custody.record_hash') AS record_hash,
+         MIN(json_extract_string(metadata_json, '$.custody.previous_record_hash')) AS previous_record_hash
+  FROM stored_events
+  WHERE json_extract_string(metadata_json, '$.custody.record_hash') IS NOT NULL
+  GROUP BY 1
+), c AS (
+  SELECT previous_record_hash AS parent, COUNT(DISTINCT record_hash) AS children
+  FROM l WHERE previous_record_hash IS NOT NULL GROUP BY 1
+)
+SELECT l.record_hash, l.previous_record_hash,
+       CASE WHEN l.previous_record_hash IS NULL THEN 'root'
+            WHEN NOT EXISTS (SELECT 1 FROM l AS p WHERE p.record_hash = l.previous_record_hash) THEN 'dangling'
+            WHEN c.children >= 2 THEN 'forked'
+            ELSE 'linked' END AS link
+FROM l LEFT JOIN c ON c.parent = l.previous_record_hash
+"""
+
+EVENT_TABLE_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY stream_name, stream_sequence
+    ORDER BY stored_at_epoch_ns NULLS FIRST, metadata_json NULLS FIRST, subject NULLS FIRST, message_id NULLS FIRST,
+             priority NULLS FIRST, classification NULLS FIRST, labels NULLS FIRST, message_created_at_epoch_ns NULLS FIRST,
+             jetstream_timestamp_epoch_ns NULLS FIRST, received_at_epoch_ns NULLS FIRST, payload_json NULLS FIRST,
+             headers_json NULLS FIRST, mission_metadata_json NULLS FIRST, security_labels_json NULLS FIRST) AS rn
+  FROM stored_events
+  WHERE stream_name IS NOT NULL AND stream_sequence IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT DISTINCT * FROM stored_events WHERE stream_name IS NULL OR stream_sequence IS NULL
+"""
