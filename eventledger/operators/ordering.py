@@ -101,7 +101,6 @@ def weighted_fair_order(df: DataFrame, policy: LanePolicy, within: str = "batch_
     for i, ln in enumerate(policy.lanes):
         cond = p.isin([x.lower() for x in ln.priorities])
         lane = F.when(cond, F.lit(ln.name)) if lane is None else lane.when(cond, F.lit(ln.name))
-    default = next(i for i, ln in enumerate(policy.lanes) if ln.name == policy.default_lane)
     unknown = F.col("priority").isNotNull() & ~p.isin([x.lower() for ln in policy.lanes for x in ln.priorities])
     lane = lane.otherwise(F.lit(policy.default_lane))
     rejected = F.coalesce(bad, F.lit(False)) | (F.lit(policy.reject_unknown) & unknown)
@@ -109,16 +108,14 @@ def weighted_fair_order(df: DataFrame, policy: LanePolicy, within: str = "batch_
     for i, ln in enumerate(policy.lanes):
         idx = F.when(lane == ln.name, F.lit(i)) if idx is None else idx.when(lane == ln.name, F.lit(i))
         weight = F.when(lane == ln.name, F.lit(ln.weight)) if weight is None else weight.when(lane == ln.name, F.lit(ln.weight))
-    del default
+    # No filter on the derived lane: a filter would be pushed below the projections and repeat the
+    # whole priority expression.  Rejected rows take part in the windows and are blanked afterwards.
     df = df.withColumn("lane", lane).withColumn("_lane_idx", idx).withColumn("_weight", weight).repartition(within)
-    acc = df.filter(F.col("lane").isNotNull())
-    rej = df.filter(F.col("lane").isNull())
     r = F.row_number().over(Window.partitionBy(within, "lane").orderBy("arrival")) - 1
-    acc = acc.withColumn("_r", r)
-    rank_order = [F.floor(F.col("_r") / F.col("_weight")), F.col("_lane_idx"), F.col("_r")]
-    acc = acc.withColumn("position", (F.row_number().over(Window.partitionBy(within).orderBy(*rank_order)) - 1).cast("int"))
-    rej = rej.withColumn("_r", F.lit(None).cast("int")).withColumn("position", F.lit(None).cast("int"))
-    return acc.unionByName(rej).drop("_lane_idx", "_weight", "_r")
+    df = df.withColumn("_r", r)
+    rank_order = [F.col("lane").isNull(), F.floor(F.col("_r") / F.col("_weight")), F.col("_lane_idx"), F.col("_r")]
+    pos = (F.row_number().over(Window.partitionBy(within).orderBy(*rank_order)) - 1).cast("int")
+    return df.withColumn("position", F.when(F.col("lane").isNotNull(), pos)).drop("_lane_idx", "_weight", "_r")
 
 
 # ---------------------------------------------------------------- drain order
