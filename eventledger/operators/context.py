@@ -8,7 +8,7 @@ and labels inherit the message metadata.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions import udfs
@@ -18,18 +18,26 @@ CONTEXT_HEADER = "X-Context"
 SECURITY_LABELS_HEADER = "X-Security-Labels"
 
 
-def with_context(env: DataFrame, max_bytes: int = CONTEXT_MAX_BYTES, allowed_profiles: tuple[str, ...] = (), header_name: str = CONTEXT_HEADER) -> DataFrame:
-    """Adds ``context`` (canonical JSON or null) and ``context_reason`` (null when valid or absent)."""
+def with_context(env: DataFrame, max_bytes: int = CONTEXT_MAX_BYTES, allowed_profiles: tuple[str, ...] = (), header_name: str = CONTEXT_HEADER,
+                 checked: Column | None = None) -> DataFrame:
+    """Adds ``context`` (canonical JSON or null) and ``context_reason`` (null when valid or absent).
+
+    ``checked`` is the ``context`` field of ``udfs.message_checks`` when it was already computed.
+    """
+    result = checked if checked is not None else udfs.context_check(F.col("raw_headers"), header_name, max_bytes, allowed_profiles)
     return (
-        env.withColumn("_ctx", udfs.context_check(F.col("raw_headers"), header_name, max_bytes, allowed_profiles))
+        env.withColumn("_ctx", result)
         .withColumn("context", F.col("_ctx.context"))
         .withColumn("context_reason", F.col("_ctx.reason"))
         .drop("_ctx")
     )
 
 
-def with_security_labels(env: DataFrame, header_name: str = SECURITY_LABELS_HEADER) -> DataFrame:
-    """Adds ``security_labels`` struct (``present``, ``valid`` and the resolved fields); needs metadata."""
+def with_security_labels(env: DataFrame, header_name: str = SECURITY_LABELS_HEADER, checked: Column | None = None) -> DataFrame:
+    """Adds ``security_labels`` struct (``present``, ``valid`` and the resolved fields); needs metadata.
+
+    ``checked`` is the ``security`` field of ``udfs.message_checks`` when it was already computed.
+    """
     s = F.col("_sec")
     resolved = F.struct(
         s["present"].alias("present"),
@@ -47,7 +55,7 @@ def with_security_labels(env: DataFrame, header_name: str = SECURITY_LABELS_HEAD
         s["extensions"].alias("extensions"),
     )
     return (
-        env.withColumn("_sec", udfs.security_labels_raw(F.col("raw_headers"), header_name))
+        env.withColumn("_sec", checked if checked is not None else udfs.security_labels_raw(F.col("raw_headers"), header_name))
         .withColumn("security_labels", resolved)
         .drop("_sec")
     )

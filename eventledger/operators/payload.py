@@ -10,7 +10,7 @@ Rejections are a ``payload_reason`` column, never an exception.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions.udfs import normalized_payload
@@ -23,8 +23,11 @@ def _b64(col):
     return F.regexp_replace(F.base64(col), "[\\r\\n]", "")
 
 
-def with_normalized_payload(env: DataFrame, mode: str = "json_or_envelope") -> DataFrame:
-    """Adds ``original_format``, ``wrapped``, ``value_json``, ``sha256``, ``size_bytes``, ``payload_reason``."""
+def with_normalized_payload(env: DataFrame, mode: str = "json_or_envelope", checked: Column | None = None) -> DataFrame:
+    """Adds ``original_format``, ``wrapped``, ``value_json``, ``sha256``, ``size_bytes``, ``payload_reason``.
+
+    ``checked`` is the ``payload`` field of ``udfs.message_checks`` when it was already computed.
+    """
     if mode not in MODES:
         raise ValueError(f"unknown payload mode {mode!r}")
     data = F.coalesce(F.col("data"), F.lit(b"").cast("binary"))
@@ -39,7 +42,7 @@ def with_normalized_payload(env: DataFrame, mode: str = "json_or_envelope") -> D
             )
             .withColumn("payload_reason", F.lit(None).cast("string"))
         )
-    df = df.withColumn("_np", normalized_payload(data))
+    df = df.withColumn("_np", checked if checked is not None else normalized_payload(data))
     fmt = F.col("_np.format")
     df = df.withColumn("original_format", fmt).withColumn("value_json", F.col("_np.value_json"))
     if mode == "json_or_envelope":

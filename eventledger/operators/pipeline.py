@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.operators.context import with_context, with_security_labels
+from eventledger.functions.udfs import message_checks
+from eventledger.operators.context import CONTEXT_HEADER, SECURITY_LABELS_HEADER, with_context, with_security_labels
 from eventledger.operators.custody import CustodyOptions, with_custody
 from eventledger.operators.envelope import normalize_messages, with_payload_presence
 from eventledger.operators.freshness import with_freshness
@@ -58,18 +59,20 @@ def prepare(raw: DataFrame, keyring: DataFrame, cfg: IngestConfig, envelopes: bo
         env = st(env)
     df = with_message_metadata(env, cfg.metadata)
     df = with_idempotency_key(with_payload_presence(df))
-    df = with_context(df)
+    # one Python pass computes the payload, context and security-label checks together
+    df = df.withColumn("_checks", message_checks(F.col("raw_headers"), F.col("data"), CONTEXT_HEADER, SECURITY_LABELS_HEADER))
+    df = with_context(df, checked=F.col("_checks.context"))
     df = verify_signatures(df, keyring, cfg.signatures)
     df = apply_size_policy(df, cfg.size)
     df = apply_content_policy(df, cfg.content)
     df = with_gate_verdict(df)
-    df = with_normalized_payload(df, cfg.payload_mode)
+    df = with_normalized_payload(df, cfg.payload_mode, checked=F.col("_checks.payload"))
     df = df.withColumn("stage", F.when(F.col("stage").isNull() & F.col("payload_reason").isNotNull(), F.lit("payload")).otherwise(F.col("stage")))
     df = df.withColumn("reason", F.when(F.col("reason").isNull() & F.col("payload_reason").isNotNull(), F.col("payload_reason")).otherwise(F.col("reason")))
     stored = stored_at_column(cfg)
     df = with_freshness(df, stored)
-    df = with_security_labels(df)
-    df = with_metadata_snapshot(df, stored)
+    df = with_security_labels(df, checked=F.col("_checks.security"))
+    df = with_metadata_snapshot(df, stored).drop("_checks")
     df = with_custody(df, cfg.custody)
     for st in cfg.after_gates:
         df = st(df)

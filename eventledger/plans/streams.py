@@ -126,8 +126,12 @@ def stream_gate_rates_hourly(spark: SparkSession, base: str) -> DataFrame:
 def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     """Worker metric rows combined into hourly summaries, continuously."""
     root = scratch_path(spark, "metric-hourly")
-    seen_schema = T.StructType([T.StructField("sample_id", T.LongType()), T.StructField("first_batch", T.LongType())])
-    seen = KeyedTable(spark, f"{root}/seen", seen_schema, ["sample_id"], buckets=16)
+    # copies of a sample share its recording time, so seen ids are placed by hour and a batch only reads
+    # the hours it touches
+    seen_schema = T.StructType([
+        T.StructField("hour", T.TimestampType()), T.StructField("sample_id", T.LongType()), T.StructField("first_batch", T.LongType())
+    ])
+    seen = KeyedTable(spark, f"{root}/seen", seen_schema, ["hour", "sample_id"], buckets=64, bucket_keys=["hour"])
     schema = T.StructType([
         T.StructField("window_start", T.TimestampType()), T.StructField("name", T.StringType()), T.StructField("kind", T.StringType()),
         T.StructField("sum", T.DoubleType()), T.StructField("count", T.LongType()), T.StructField("min", T.DoubleType()),
@@ -139,11 +143,11 @@ def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
-        rows = batch.dropDuplicates(["sample_id"]).checkpoint()
-        ids = rows.select("sample_id").withColumn("first_batch", F.lit(batch_id).cast("long"))
-        before = seen.read()
-        new = rows.join(before.filter(F.col("first_batch") != batch_id), "sample_id", "left_anti")
-        seen.merge_batch(batch_id, ids, lambda cur, inc: cur.unionByName(inc).groupBy("sample_id").agg(F.min("first_batch").alias("first_batch")))
+        rows = batch.dropDuplicates(["sample_id"]).withColumn("hour", F.date_trunc("hour", "recorded_at")).checkpoint()
+        ids = rows.select("hour", "sample_id").withColumn("first_batch", F.lit(batch_id).cast("long"))
+        before = seen.read(seen.buckets_of(ids))
+        new = rows.join(before.filter(F.col("first_batch") != batch_id), ["hour", "sample_id"], "left_anti").drop("hour")
+        seen.merge_batch(batch_id, ids, lambda cur, inc: cur.unionByName(inc).groupBy("hour", "sample_id").agg(F.min("first_batch").alias("first_batch")))
         valid = new.filter(F.col("value").isNotNull() & ~F.isnan("value"))
         key = F.struct("recorded_at", "sample_id")
         parts = valid.groupBy(window_start(F.col("recorded_at"), "1 hour").alias("window_start"), "name", "kind").agg(

@@ -63,11 +63,13 @@ class _FS:
 class KeyedTable:
     """A Parquet table keyed on ``keys`` and split into ``buckets`` by key hash."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 64,
+                 bucket_keys: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
+        self.bucket_keys = bucket_keys or keys  # a prefix of the key may be enough to place rows
         self.buckets = buckets
         self.fs = _FS(spark, self.root)
 
@@ -103,7 +105,11 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that ``rows`` fall into (at most ``buckets`` values)."""
+        return sorted(r[0] for r in rows.select(self.bucket_of().alias("_b")).distinct().collect())
 
     # ---------------------------------------------------------------- writing
     def merge_batch(self, batch_id: int, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
@@ -115,7 +121,7 @@ class KeyedTable:
         if m["batch_id"] is not None and batch_id <= m["batch_id"]:
             return False
         inc = incoming.withColumn("_bucket", self.bucket_of())
-        touched = sorted(r[0] for r in inc.select("_bucket").distinct().collect())  # at most ``buckets`` values
+        touched = self.buckets_of(incoming)
         version = m["version"] + 1
         if touched:
             current = self.read(touched, m)

@@ -138,3 +138,28 @@ def test_windowed_summary_equals_batch(spark, small):
         ).collect()
     }
     assert got == want
+
+
+def test_hourly_metric_stream_equals_batch(spark, small):
+    from eventledger.operators.reports import summarize_metrics
+    from eventledger.plans import streams
+
+    got = {(r["window_start"], r["metric"]): (r["kind"], round(r["value"], 6)) for r in streams.metric_summary_hourly_stream(spark, small).collect()}
+    samples = read_table(spark, small, "metric_samples").dropDuplicates(["sample_id"]).withColumn(
+        "window_start", F.window("recorded_at", "1 hour").start
+    )
+    want = {(r["window_start"], r["metric"]): (r["kind"], round(r["value"], 6)) for r in summarize_metrics(samples, by=["window_start"]).collect()}
+    assert got == want
+
+
+def test_message_log_quarantine(spark):
+    from eventledger.sources.message_log import conform
+    from tests.helpers import frame, message
+
+    raw = frame(spark, [message(1), message(2, data=None, headers=None)]).unionByName(
+        frame(spark, [message(3)]).withColumn("subject", F.lit(None).cast("string"))
+    )
+    good, bad = conform(raw)
+    assert sorted(r["arrival"] for r in good.collect()) == [1, 2]
+    assert [(r["arrival"], r["quarantine_reason"]) for r in bad.collect()] == [(3, "subject_missing")]
+    assert good.filter("arrival = 2").first()["data"] == bytearray(b"")
