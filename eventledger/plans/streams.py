@@ -31,7 +31,7 @@ ROWS_PER_BATCH = 1000
 def _log_stream(spark: SparkSession, base: str, root: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
     return read_log_stream(
         spark, table_path(base, "broker_messages"), BROKER_MESSAGES, "arrival", rows_per_batch,
-        progress_path=None if root.startswith(("hdfs:", "s3", "gs:", "abfs")) else f"{root}.progress.json",
+        progress_path=None if root.startswith(("hdfs:", "s3", "gs:", "abfs")) else f"{root}/progress",
     )
 
 

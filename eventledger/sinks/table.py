@@ -2,18 +2,21 @@
 
 Layout under ``root``::
 
-    data/v{version}/bucket={b}/part-*.parquet   rows of key-hash bucket b, as rewritten by that version
-    _manifest/{version}.json                    which version folder holds each bucket, last batch id
-    _manifest/_current                          name of the live manifest (replaced by rename)
-
-A merge rewrites only the buckets that the batch touches, writes the new manifest, then publishes it
-by renaming ``_current``: readers see the old or the new version, never a mix.  The manifest records the
-last applied batch id, so replaying a batch after a failure is a no-op.  One writer per table.
+    data/v{version}-{attempt}/bucket={b}/*.parquet   rows of key-hash bucket b, as rewritten by that version
+    _manifest/{version:010d}.json                    which data folder holds each bucket, last batch id
+
+A merge rewrites only the buckets that the batch touches into a fresh folder, then publishes the new
+manifest by renaming a temporary file to the next version's name; a rename onto an existing name fails,
+so two writers cannot both publish a version.  Readers take the highest version: they see the old or the
+new table, never a mix.  The manifest records the last applied batch id, so replaying a batch after a
+failure is a no-op.  Nothing is ever deleted or overwritten; an abandoned attempt's folder is simply not
+referenced.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +55,15 @@ class _FS:
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
-    def replace(self, tmp: str, final: str) -> None:
-        """Publish ``tmp`` as ``final``; ``final`` is replaced as one step where the store allows."""
-        if self.fs.exists(self.path(final)):
-            self.fs.delete(self.path(final), False)
-        if not self.fs.rename(self.path(tmp), self.path(final)):
-            raise OSError(f"could not publish {final}")
+    def publish(self, tmp: str, final: str) -> None:
+        """Rename ``tmp`` (made by this run) to ``final``; fails when ``final`` already exists."""
+        if self.fs.exists(self.path(final)) or not self.fs.rename(self.path(tmp), self.path(final)):
+            raise OSError(f"could not publish {final}: another writer published it first")
+
+    def list_names(self, folder: str, suffix: str) -> list[str]:
+        if not self.fs.exists(self.path(folder)):
+            return []
+        return [st.getPath().getName() for st in self.fs.listStatus(self.path(folder)) if st.getPath().getName().endswith(suffix)]
 
 
 class KeyedTable:
@@ -75,18 +81,15 @@ class KeyedTable:
 
     # ---------------------------------------------------------------- manifest
     def manifest(self) -> dict:
-        cur = f"{self.root}/_manifest/_current"
-        if not self.fs.exists(cur):
+        names = [n for n in self.fs.list_names(f"{self.root}/_manifest", ".json") if n[:10].isdigit()]
+        if not names:
             return {"version": 0, "batch_id": None, "buckets": {}}
-        name = self.fs.read_text(cur).strip()
-        return json.loads(self.fs.read_text(f"{self.root}/_manifest/{name}"))
+        return json.loads(self.fs.read_text(f"{self.root}/_manifest/{max(names)}"))
 
     def _publish(self, manifest: dict) -> None:
-        name = f"{manifest['version']:010d}.json"
-        self.fs.write_text(f"{self.root}/_manifest/{name}", json.dumps(manifest, sort_keys=True))
-        tmp = f"{self.root}/_manifest/_current.tmp-{manifest['version']}"
-        self.fs.write_text(tmp, name)
-        self.fs.replace(tmp, f"{self.root}/_manifest/_current")
+        tmp = f"{self.root}/_manifest/.{manifest['version']:010d}-{uuid.uuid4().hex}.tmp"
+        self.fs.write_text(tmp, json.dumps(manifest, sort_keys=True))
+        self.fs.publish(tmp, f"{self.root}/_manifest/{manifest['version']:010d}.json")
 
     # ---------------------------------------------------------------- reading
     def _bucket_paths(self, manifest: dict, buckets: list[int] | None = None) -> list[str]:
@@ -94,7 +97,7 @@ class KeyedTable:
         for b, v in sorted(manifest["buckets"].items(), key=lambda kv: int(kv[0])):
             if buckets is not None and int(b) not in buckets:
                 continue
-            out.append(f"{self.root}/data/v{v}/bucket={b}")
+            out.append(f"{self.root}/data/{v}/bucket={b}")
         return out
 
     def read(self, buckets: list[int] | None = None, manifest: dict | None = None) -> DataFrame:
@@ -123,39 +126,62 @@ class KeyedTable:
         inc = incoming.withColumn("_bucket", self.bucket_of())
         touched = self.buckets_of(incoming)
         version = m["version"] + 1
+        folder = f"v{version}-{uuid.uuid4().hex[:12]}"
         if touched:
             current = self.read(touched, m)
             merged = combine(current, inc.drop("_bucket")).select(*self.schema.fieldNames())
             out = merged.withColumn("bucket", self.bucket_of())
-            out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/v{version}")
+            out.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/data/{folder}")
         buckets = dict(m["buckets"])
         for b in touched:
-            buckets[str(b)] = version
+            buckets[str(b)] = folder
         self._publish({"version": version, "batch_id": batch_id, "buckets": buckets})
         return True
 
 
 class AppendTable:
-    """An append-only Parquet table whose batches are idempotent: a batch is written to its own
-    ``batch_id=`` folder, and rewriting the same batch replaces only that folder."""
+    """An append-only Parquet table whose batches are idempotent.
+
+    Each attempt writes a fresh folder ``attempts/{batch_id}-{attempt}``; the batch is committed by
+    creating ``_committed/{batch_id:020d}`` naming that attempt, which succeeds once.  A replayed batch
+    whose commit exists writes nothing; readers only see committed attempts.  Nothing is deleted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fs = _FS(spark, self.root)
 
-    def append_batch(self, batch_id: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+    def append_batch(self, batch_id: int, rows: DataFrame) -> bool:
+        marker = f"{self.root}/_committed/{batch_id:020d}"
+        if self.fs.exists(marker):
+            return False
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/attempts/{attempt}")
+        tmp = f"{self.root}/_committed/.{batch_id:020d}-{uuid.uuid4().hex}.tmp"
+        self.fs.write_text(tmp, attempt)
+        self.fs.publish(tmp, marker)
+        return True
+
+    def committed(self) -> dict[int, str]:
+        out = {}
+        for name in self.fs.list_names(f"{self.root}/_committed", ""):
+            if name.isdigit():
+                out[int(name)] = self.fs.read_text(f"{self.root}/_committed/{name}").strip()
+        return out
 
     def batches(self) -> list[int]:
-        fs = _FS(self.spark, self.root)
-        found = fs.fs.globStatus(fs.path(f"{self.root}/batch_id=*"))
-        return sorted(int(st.getPath().getName().split("=", 1)[1]) for st in (found or []))
+        return sorted(self.committed())
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
-        if not self.batches():
+        done = self.committed()
+        if not done:
             empty = T.StructType(list((schema or T.StructType()).fields) + [T.StructField("batch_id", T.LongType())])
             return self.spark.createDataFrame([], empty)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.option("basePath", self.root).parquet(f"{self.root}/batch_id=*")
+        paths = [f"{self.root}/attempts/{a}" for a in done.values()]
+        return reader.parquet(*paths).withColumn(
+            "batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"/attempts/([0-9]+)-", 1).cast("long")
+        )

@@ -10,7 +10,6 @@ Progress is the offset Spark checkpoints, so a restarted query resumes where it
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -66,14 +65,19 @@ class _Reader(DataSourceStreamReader):
         self._last = self._load_progress()
 
     def _load_progress(self):
-        """The end offset of the last committed batch, kept by ``commit`` (None before the first)."""
+        """The end offset of the last committed batch, kept by ``commit`` (None before the first).
+
+        Progress is a folder of empty files named by committed end offsets; files are only created.
+        """
         if not self.progress_path:
             return None
+        import os
+
         try:
-            with open(self.progress_path, encoding="utf-8") as fh:
-                return int(json.load(fh)["next"])
-        except (OSError, ValueError, KeyError):
+            names = [n for n in os.listdir(self.progress_path) if n.isdigit()]
+        except OSError:
             return None
+        return max(int(n) for n in names) if names else None
 
     def initialOffset(self) -> dict:
         self._start = self.client.first()
@@ -112,10 +116,10 @@ class _Reader(DataSourceStreamReader):
         if self.progress_path:
             import os
 
-            tmp = f"{self.progress_path}.tmp"
-            with open(tmp, "w", encoding="utf-8") as fh:
-                json.dump({"next": int(end["next"])}, fh)
-            os.replace(tmp, self.progress_path)
+            os.makedirs(self.progress_path, exist_ok=True)
+            marker = os.path.join(self.progress_path, f"{int(end['next']):020d}")
+            if not os.path.exists(marker):
+                open(marker, "x").close()
 
 
 class OrderedLogSource(DataSource):
@@ -146,8 +150,8 @@ def read_log_stream(spark, path: str, schema, order_column: str = "arrival", row
                     partitions_per_batch: int = 4, progress_path: str | None = None):
     """Stream an ordered log table in bounded, ordered micro-batches.
 
-    ``progress_path`` (a file the driver can write, next to the query's checkpoint) keeps the committed
-    end offset so that a restarted query continues with bounded batches.
+    ``progress_path`` (a folder the driver can write, next to the query's checkpoint) keeps the committed
+    end offsets so that a restarted query continues with bounded batches.
     """
     register(spark)
     reader = (

@@ -85,7 +85,7 @@ def test_stream_equals_batch_across_a_failure(spark, small, batch_result):
 
     def stream():
         return read_log_stream(spark, table_path(small, "broker_messages"), BROKER_MESSAGES, rows_per_batch=300,
-                               progress_path=f"{root}/progress.json")
+                               progress_path=f"{root}/progress")
 
     with pytest.raises(Exception):
         drain(stream(), flaky, f"{root}/ckpt")
