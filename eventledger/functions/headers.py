@@ -52,6 +52,21 @@ def to_map(entries: Column) -> Column:
     return F.map_from_entries(entries)
 
 
+def index_entries(entries: Column) -> Column:
+    """Map from lower-cased name to the value of the first entry with that name (case-blind lookups).
+
+    Built once per message; every later lookup is then a map access instead of a scan of the entries.
+    """
+    lowered = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+    values = F.transform(lowered, lambda n: F.get(F.filter(entries, lambda e: F.lower(e["key"]) == n), 0)["value"])
+    return F.map_from_arrays(lowered, values)
+
+
+def lookup_index(index: Column, name: str) -> Column:
+    """Value of header ``name`` (case ignored) from an ``index_entries`` map, or null."""
+    return F.try_element_at(index, F.lit(name.lower()))
+
+
 _CONTROL_CHARS = {chr(i) for i in range(32)} | {chr(127)}
 
 

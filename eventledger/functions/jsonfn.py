@@ -55,13 +55,17 @@ def _no_constant(name: str) -> Any:
     raise NotStrictJson(f"non-finite number {name}")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_no_constant, parse_float=RawFloat, parse_int=RawInt)
+_SPELLING_DECODER = json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_no_constant, parse_float=RawFloat, parse_int=RawInt)
+_DECODER = json.JSONDecoder(object_pairs_hook=_pairs, parse_constant=_no_constant)
 
 
-def loads_strict(text: str) -> Any:
-    """Parse one strict JSON value or raise ``NotStrictJson``."""
+def loads_strict(text: str, keep_spelling: bool = False) -> Any:
+    """Parse one strict JSON value or raise ``NotStrictJson``.
+
+    With ``keep_spelling`` numbers remember how they were written (for byte-exact re-canonicalization).
+    """
     try:
-        return _DECODER.decode(text)
+        return (_SPELLING_DECODER if keep_spelling else _DECODER).decode(text)
     except NotStrictJson:
         raise
     except (ValueError, RecursionError) as exc:
@@ -92,6 +96,11 @@ def canonical(value: Any, keep_spelling: bool = False) -> str:
     Numbers are written the way Python's ``json`` writes them, or exactly as they were spelled in the
     parsed text when ``keep_spelling`` is set (needed to re-hash documents written by another writer).
     """
+    if not keep_spelling:
+        try:
+            return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+        except ValueError:
+            raise NotStrictJson("non-finite number") from None
     parts: list[str] = []
     _emit(value, parts, keep_spelling)
     return "".join(parts)

@@ -38,16 +38,21 @@ def literal_prefix(pattern: str) -> str:
 
 
 def subject_matches(subject: Column, pattern: str) -> Column:
-    """Column that is true when ``subject`` matches ``pattern`` (null subject gives false)."""
+    """Column that is true when ``subject`` matches ``pattern``, false otherwise (also for a null subject).
+
+    Built as plain conjuncts (``IS NOT NULL``, ``=`` or ``startswith``, then the regex) so that a filter on
+    it reaches the Parquet scan.
+    """
+    present = subject.isNotNull()
     if pattern == ">":
-        return subject.isNotNull()
+        return present
     if "*" not in pattern.split(".") and ">" not in pattern.split("."):
-        return F.coalesce(subject == F.lit(pattern), F.lit(False))
-    cond = subject.rlike(pattern_regex(pattern))
+        return present & (subject == F.lit(pattern))
+    cond = present
     prefix = literal_prefix(pattern)
     if prefix:
-        cond = subject.startswith(prefix) & cond
-    return F.coalesce(cond, F.lit(False))
+        cond = cond & subject.startswith(prefix)
+    return cond & subject.rlike(pattern_regex(pattern))
 
 
 def subject_matches_any(subject: Column, patterns: list[str]) -> Column:

@@ -26,7 +26,10 @@ def _normalize_one(data) -> tuple[str, str]:
     raw = b"" if data is None else bytes(data)
     ok, value = jsonfn.parse_bytes_strict(raw)
     if ok:
-        return "json", jsonfn.canonical(value)
+        try:
+            return "json", jsonfn.canonical(value)
+        except jsonfn.NotStrictJson:
+            pass  # a number beyond the float range: kept as text below
     try:
         text = raw.decode("utf-8")
         return "text", jsonfn.canonical({"format": "text", "text": text})
@@ -159,7 +162,7 @@ def _stored_metadata_for_hash(text) -> str | None:
     if text is None:
         return None
     try:
-        doc = jsonfn.loads_strict(text)
+        doc = jsonfn.loads_strict(text, keep_spelling=True)
     except jsonfn.NotStrictJson:
         return None
     if not isinstance(doc, dict):

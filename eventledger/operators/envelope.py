@@ -32,7 +32,8 @@ def normalize_messages(raw: DataFrame) -> DataFrame:
     # higher-order expressions into every consumer.
     df = raw.withColumn("_kept_headers", H.normalize_entries(F.col("headers")))
     df = df.withColumn("header_entries", H.collapse_entries(F.col("_kept_headers")))
-    ids = [H.lookup(F.col("header_entries"), n) for n in MESSAGE_ID_HEADERS]
+    df = df.withColumn("header_index", H.index_entries(F.col("header_entries")))
+    ids = [H.lookup_index(F.col("header_index"), n) for n in MESSAGE_ID_HEADERS]
     message_id = F.coalesce(*[F.when(F.length(v) > 0, v) for v in ids])
     out = [
         c if c not in ("data", "headers", "stream_sequence", "consumer_sequence", "pending") else None
@@ -42,6 +43,7 @@ def normalize_messages(raw: DataFrame) -> DataFrame:
     select += [
         F.coalesce(F.col("data"), F.lit(b"").cast("binary")).alias("data") if "data" in cols else F.lit(b"").cast("binary").alias("data"),
         F.col("header_entries"),
+        F.col("header_index"),
         (F.col("headers") if "headers" in cols else F.lit(None).cast("array<struct<key:string,value:string>>")).alias("raw_headers"),
         H.to_map(F.col("header_entries")).alias("headers"),
         message_id.alias("message_id"),
@@ -57,7 +59,7 @@ def normalize_messages(raw: DataFrame) -> DataFrame:
 
 def header(name: str) -> Column:
     """Case-blind lookup of one header in a normalized envelope."""
-    return H.lookup(F.col("header_entries"), name)
+    return H.lookup_index(F.col("header_index"), name)
 
 
 def with_payload_presence(env: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def test_canonical_matches_python_json():
 
 
 def test_canonical_keeps_spelling_when_asked():
-    _, v = jsonfn.parse_bytes_strict(b'{"b":1.50,"a":{"c":true}}')
+    v = jsonfn.loads_strict('{"b":1.50,"a":{"c":true}}', keep_spelling=True)
     assert jsonfn.canonical(v, keep_spelling=True) == '{"a":{"c":true},"b":1.50}'
     assert jsonfn.canonical(v) == '{"a":{"c":true},"b":1.5}'
 
