@@ -117,3 +117,23 @@ SELECT * EXCLUDE (rn) FROM (
 UNION ALL
 SELECT DISTINCT * FROM stored_events WHERE stream_name IS NULL OR stream_sequence IS NULL
 """
+
+QUERY_LINEAGE_SQL = """
+WITH m AS (
+  SELECT *, CASE WHEN json_valid(mission_metadata_json) THEN mission_metadata_json END AS j
+  FROM stored_events
+), hits AS (
+  SELECT * FROM m
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.correlation_id') = 'VARCHAR'
+    AND json_extract_string(j, '$.correlation_id') = 'corr-s0001'
+  ORDER BY received_at_epoch_ns NULLS LAST, stream_sequence NULLS LAST, stored_at_epoch_ns NULLS LAST,
+           stream_name NULLS LAST, metadata_json NULLS LAST
+  LIMIT 50
+)
+SELECT row_number() OVER (ORDER BY received_at_epoch_ns NULLS LAST, stream_sequence NULLS LAST, stored_at_epoch_ns NULLS LAST,
+                                   stream_name NULLS LAST, metadata_json NULLS LAST)::INTEGER AS position,
+       stream_name, stream_sequence, subject, message_id, received_at_epoch_ns,
+       list_sort(json_keys(j)) AS context_keys
+FROM hits
+ORDER BY position
+"""

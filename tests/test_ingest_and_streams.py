@@ -163,3 +163,18 @@ def test_message_log_quarantine(spark):
     assert sorted(r["arrival"] for r in good.collect()) == [1, 2]
     assert [(r["arrival"], r["quarantine_reason"]) for r in bad.collect()] == [(3, "subject_missing")]
     assert good.filter("arrival = 2").first()["data"] == bytearray(b"")
+
+
+def test_hourly_gate_rates_equal_batch(spark, small):
+    from eventledger.plans import gates, streams
+
+    got = {r["window_start"]: (r["fetched"], r["accepted"], r["dead_lettered"]) for r in streams.stream_gate_rates_hourly(spark, small).collect()}
+    dead = gates.dead_letter_split(spark, small).select("arrival").withColumn("dead", F.lit(1))
+    rows = read_table(spark, small, "broker_messages").join(dead, "arrival", "left")
+    want = {
+        r["w"]: (r["n"], r["n"] - r["d"], r["d"])
+        for r in rows.groupBy(F.window("received_at", "1 hour").start.alias("w")).agg(
+            F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("dead"), F.lit(0)).alias("d")
+        ).collect()
+    }
+    assert got == want
