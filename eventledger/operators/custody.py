@@ -79,13 +79,17 @@ def with_custody(env: DataFrame, opts: CustodyOptions, snapshot_col: str = "meta
     return df.withColumn("record_hash", F.when(ok, _digest(rec, opts.algorithm)))
 
 
+def _custody_field(name: str) -> Column:
+    return F.get_json_object(F.col("metadata_json"), f"$.custody.{name}")
+
+
 def verify_custody(stored: DataFrame, opts: CustodyOptions = CustodyOptions()) -> DataFrame:
     """Recompute the three hashes of stored events; adds ``payload_ok``, ``metadata_ok``, ``record_ok``.
 
     The snapshot is re-hashed as it was at write time: no custody block, no store time, and age at store
     equal to age at receive.
     """
-    c = lambda f: F.get_json_object(F.col("metadata_json"), f"$.custody.{f}")
+    c = _custody_field
     alg = c("algorithm")
     bits = F.when(alg == "sha512", 512).otherwise(256)
     df = stored.withColumn("_meta_text", stored_metadata_for_hash(F.col("metadata_json")))
@@ -108,7 +112,7 @@ def verify_custody(stored: DataFrame, opts: CustodyOptions = CustodyOptions()) -
 
 def custody_links(stored: DataFrame) -> DataFrame:
     """Distinct ``(record_hash, previous_record_hash)`` of stored events (rows without a record hash dropped)."""
-    c = lambda f: F.get_json_object(F.col("metadata_json"), f"$.custody.{f}")
+    c = _custody_field
     return (
         stored.select(c("record_hash").alias("record_hash"), c("previous_record_hash").alias("previous_record_hash"))
         .filter(F.col("record_hash").isNotNull())

@@ -21,32 +21,40 @@ def _nonneg(c: Column) -> Column:
     return F.when(c >= 0, c)
 
 
+def _materialize(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` as outputs of a one-row ``inline`` generator.
+
+    Filters on a projected column are pushed below the projection with the column's whole expression
+    copied in; filters on generator outputs stay above the generator.  Header-derived values are
+    therefore computed exactly once per message, while filters on raw columns still reach the scan.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def normalize_messages(raw: DataFrame) -> DataFrame:
     """Envelope columns from raw deliveries; one row per input row, redeliveries kept.
 
-    Adds ``header_entries`` (clean ordered entries), ``headers`` (map), ``message_id`` and
+    Adds ``header_entries`` (clean ordered entries), ``header_index`` (lower-cased name to value),
+    ``headers`` (map), ``raw_headers`` (entries as delivered, for Python-side checks), ``message_id`` and
     ``redelivered``; ``data`` null becomes empty bytes; negative sequences and pending become null.
     """
     cols = set(raw.columns)
-    # Clean entries are projected once and referenced as a column, so the optimizer does not copy the
-    # higher-order expressions into every consumer.
-    df = raw.withColumn("_kept_headers", H.normalize_entries(F.col("headers")))
-    df = df.withColumn("header_entries", H.collapse_entries(F.col("_kept_headers")))
-    df = df.withColumn("header_index", H.index_entries(F.col("header_entries")))
-    ids = [H.lookup_index(F.col("header_index"), n) for n in MESSAGE_ID_HEADERS]
-    message_id = F.coalesce(*[F.when(F.length(v) > 0, v) for v in ids])
-    out = [
-        c if c not in ("data", "headers", "stream_sequence", "consumer_sequence", "pending") else None
-        for c in raw.columns
-    ]
-    select = [F.col(c) for c in out if c is not None]
+    raw_h = F.col("headers") if "headers" in cols else F.lit(None).cast("array<struct<key:string,value:string>>")
+    df = _materialize(raw, _kept_headers=H.normalize_entries(raw_h))
+    df = _materialize(df, header_entries=H.collapse_entries(F.col("_kept_headers")))
+    df = _materialize(df, header_index=H.index_entries(F.col("header_entries")))
+    names = F.array(*[F.lit(n.lower()) for n in MESSAGE_ID_HEADERS])
+    found = F.filter(F.transform(names, lambda n: F.try_element_at(F.col("header_index"), n)), lambda v: F.length(v) > 0)
+    df = _materialize(df, message_id=F.get(found, 0))
+    out = [c for c in raw.columns if c not in ("data", "headers", "stream_sequence", "consumer_sequence", "pending")]
+    select = [F.col(c) for c in out]
     select += [
         F.coalesce(F.col("data"), F.lit(b"").cast("binary")).alias("data") if "data" in cols else F.lit(b"").cast("binary").alias("data"),
         F.col("header_entries"),
         F.col("header_index"),
-        (F.col("headers") if "headers" in cols else F.lit(None).cast("array<struct<key:string,value:string>>")).alias("raw_headers"),
+        raw_h.alias("raw_headers"),
         H.to_map(F.col("header_entries")).alias("headers"),
-        message_id.alias("message_id"),
+        F.col("message_id"),
     ]
     for c in ("stream_sequence", "consumer_sequence", "pending"):
         if c in cols:
@@ -54,7 +62,7 @@ def normalize_messages(raw: DataFrame) -> DataFrame:
     if "num_delivered" in cols:
         nd = F.col("num_delivered")
         select.append(F.when(nd > 1, True).when(nd == 1, False).alias("redelivered"))
-    return df.select(*select)  # raw_headers keeps the entries as delivered, for Python-side checks
+    return df.select(*select)
 
 
 def header(name: str) -> Column:

@@ -30,6 +30,10 @@ class Route:
     headers: tuple[tuple[str, tuple[str, ...]], ...] | None = None  # header name -> allowed values
 
 
+def _tuple_or_none(v):
+    return None if v is None else tuple(v)
+
+
 def routes_from_table(rules: DataFrame) -> list[Route]:
     """Compile a route-rule table (ordered by ``position``) into ``Route`` objects; size-checked."""
     n = rules.count()
@@ -37,17 +41,16 @@ def routes_from_table(rules: DataFrame) -> list[Route]:
         raise ValueError(f"{n} route rules exceed the limit of {MAX_ROUTES}")
     out = []
     for r in rules.orderBy("position", "route_name").collect():
-        tup = lambda v: None if v is None else tuple(v)
         out.append(
             Route(
                 name=r["route_name"],
                 subject_pattern=r["subject_pattern"],
                 targets=tuple((t["sink"], bool(t["required"])) for t in (r["targets"] or [])),
-                priorities=tup(r["priorities"]),
-                classifications=tup(r["classifications"]),
-                labels_all=tup(r["labels_all"]),
-                labels_any=tup(r["labels_any"]),
-                labels_none=tup(r["labels_none"]),
+                priorities=_tuple_or_none(r["priorities"]),
+                classifications=_tuple_or_none(r["classifications"]),
+                labels_all=_tuple_or_none(r["labels_all"]),
+                labels_any=_tuple_or_none(r["labels_any"]),
+                labels_none=_tuple_or_none(r["labels_none"]),
             )
         )
     return out

@@ -23,7 +23,7 @@ from eventledger.sources.tables import BROKER_MESSAGES, METRIC_SAMPLES, table_pa
 from eventledger.streaming.dedup import deduplicate_stream
 from eventledger.streaming.ingest import IngestJob, event_table, load_initial
 from eventledger.streaming.run import drain
-from eventledger.streaming.windows import MAX, MIN, SUM, WindowedSummary, window_start
+from eventledger.streaming.windows import SUM, WindowedSummary, window_start
 
 ROWS_PER_BATCH = 1000
 

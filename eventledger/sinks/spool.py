@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from eventledger.functions.crypto import b64
 from eventledger.operators.ordering import global_position, priority_rank
-from eventledger.operators.protect import CIPHER_SCHEMA, EncryptionPolicy, cipher_body, decrypt_payloads, encrypt_payloads
+from eventledger.operators.protect import CIPHER_SCHEMA, EncryptionPolicy, decrypt_payloads, encrypt_payloads
 
 SPOOL_SCHEMA = "spool-record"
 SPOOL_VERSION = 1

@@ -29,9 +29,16 @@ def merge_partials(keys: list[str], combiners: dict[str, Callable[[str], Column]
     return combine
 
 
-SUM = lambda c: F.sum(c)
-MIN = lambda c: F.min(c)
-MAX = lambda c: F.max(c)
+def SUM(c: str) -> Column:
+    return F.sum(c)
+
+
+def MIN(c: str) -> Column:
+    return F.min(c)
+
+
+def MAX(c: str) -> Column:
+    return F.max(c)
 
 
 class WindowedSummary:

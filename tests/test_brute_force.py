@@ -191,7 +191,9 @@ def test_size_and_content_gates(spark, folder):
         a = row["arrival"]
         h = norm_headers(row["headers"])
         m = metadata(row, h)
-        b = lambda s: len(s.encode("utf-8"))
+        def b(s):
+            return len(s.encode("utf-8"))
+
         actual = {
             "payload_bytes": len(row["data"] or b""), "header_count": len(h),
             "header_name_bytes": max([b(k) for k in h] or [0]), "header_value_bytes": max([b(v) for v in h.values()] or [0]),

@@ -27,7 +27,9 @@ def fresh(name):
 def test_keyed_table_batches_are_idempotent(spark):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
     tbl = KeyedTable(spark, fresh("kt"), schema, ["k"], buckets=4)
-    add = lambda cur, inc: cur.unionByName(inc).groupBy("k").agg(F.sum("v").alias("v"))
+    def add(cur, inc):
+        return cur.unionByName(inc).groupBy("k").agg(F.sum("v").alias("v"))
+
     b0 = spark.createDataFrame([(i, 1) for i in range(10)], schema)
     assert tbl.merge_batch(0, b0, add)
     assert not tbl.merge_batch(0, b0, add)  # replay of an applied batch changes nothing
