@@ -83,8 +83,11 @@ class KeyedTable:
     def manifest(self) -> dict:
         names = [n for n in self.fs.list_names(f"{self.root}/_manifest", ".json") if n[:10].isdigit()]
         if not names:
-            return {"version": 0, "batch_id": None, "buckets": {}}
-        return json.loads(self.fs.read_text(f"{self.root}/_manifest/{max(names)}"))
+            return {"version": 0, "batch_id": None, "buckets": {}, "bucket_count": self.buckets}
+        m = json.loads(self.fs.read_text(f"{self.root}/_manifest/{max(names)}"))
+        # the bucket count is fixed when the table is created; a reopened table keeps it
+        self.buckets = int(m.get("bucket_count", self.buckets))
+        return m
 
     def _publish(self, manifest: dict) -> None:
         tmp = f"{self.root}/_manifest/.{manifest['version']:010d}-{uuid.uuid4().hex}.tmp"
@@ -135,7 +138,7 @@ class KeyedTable:
         buckets = dict(m["buckets"])
         for b in touched:
             buckets[str(b)] = folder
-        self._publish({"version": version, "batch_id": batch_id, "buckets": buckets})
+        self._publish({"version": version, "batch_id": batch_id, "buckets": buckets, "bucket_count": self.buckets})
         return True
 
 

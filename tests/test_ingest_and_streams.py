@@ -180,3 +180,17 @@ def test_hourly_gate_rates_equal_batch(spark, small):
         ).collect()
     }
     assert got == want
+
+
+def test_keyed_table_keeps_its_bucket_count(spark):
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    root = fresh("kt-buckets")
+
+    def add(cur, inc):
+        return cur.unionByName(inc).groupBy("k").agg(F.sum("v").alias("v"))
+
+    KeyedTable(spark, root, schema, ["k"], buckets=4).merge_batch(0, spark.createDataFrame([(i, 1) for i in range(20)], schema), add)
+    reopened = KeyedTable(spark, root, schema, ["k"], buckets=32)
+    reopened.merge_batch(1, spark.createDataFrame([(3, 1)], schema), add)
+    got = {r["k"]: r["v"] for r in reopened.read().collect()}
+    assert reopened.buckets == 4 and got[3] == 2 and len(got) == 20
