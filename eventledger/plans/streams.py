@@ -25,7 +25,7 @@ from eventledger.streaming.ingest import IngestJob, event_table, load_initial
 from eventledger.streaming.run import drain
 from eventledger.streaming.windows import SUM, WindowedSummary, window_start
 
-ROWS_PER_BATCH = 1000
+ROWS_PER_BATCH = 10_000  # positions per micro-batch (the largest batch the ingest accepts)
 
 
 def _log_stream(spark: SparkSession, base: str, root: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:

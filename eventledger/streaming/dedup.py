@@ -1,10 +1,13 @@
 """Dropping redeliveries from a message stream within a horizon on receive time.
 
-Keyed state holds, per idempotency key, the receive time of the last kept row.  Rows are taken in
-arrival order; a row is dropped when the last kept row of its key was received at most ``horizon``
-before it.  State times out (event time) once the watermark passes the horizon, so it stays bounded by
-the keys seen within one horizon.  Rows without a key are always kept.  Beyond the horizon, keyed
-writes (insert-ignore) remain the guarantee.
+Rows are taken in arrival order; a row is dropped when the last kept row with the same idempotency key
+was received at most ``horizon`` before it.  Rows without a key are always kept.
+
+State is keyed by a hash bucket of the idempotency key (``buckets`` groups), so one Python call handles
+every key of a bucket in a micro-batch.  A bucket's state maps keys to the receive time of their last
+kept row; keys older than the horizon are pruned on every call, and the whole bucket times out (event
+time) once the watermark passes its newest key plus the horizon.  State therefore stays bounded by the
+keys seen within one horizon.  Beyond the horizon, keyed writes (insert-ignore) remain the guarantee.
 """
 
 from __future__ import annotations
@@ -17,43 +20,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OUT_SCHEMA = "arrival bigint, idempotency_key string, received_at timestamp"
-STATE_SCHEMA = "last_kept_us bigint"
+STATE_SCHEMA = "keys array<string>, last_kept_us array<bigint>"
 
 
-def _dedupe_group(horizon_us: int):
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _dedupe_bucket(horizon_us: int):
+    def fn(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
-        frames = [p for p in pdfs]
+        last: dict[str, int] = {}
+        if state.exists:
+            keys, times = state.get
+            last = dict(zip(keys, times))
+        frames = [p for p in pdfs if len(p)]
         if not frames:
             return
         rows = pd.concat(frames).sort_values("arrival")
         keep = []
-        for arrival, rec_us in zip(rows["arrival"], rows["received_us"]):
-            if last is not None and rec_us - last <= horizon_us:
+        for key, rec_us in zip(rows["idempotency_key"], rows["received_us"]):
+            prev = last.get(key)
+            if prev is not None and rec_us - prev <= horizon_us:
                 keep.append(False)
             else:
                 keep.append(True)
-                last = int(rec_us)
+                last[key] = int(rec_us)
+        newest = int(rows["received_us"].max())
+        last = {k: t for k, t in last.items() if newest - t <= horizon_us}
+        state.update((list(last.keys()), list(last.values())))
+        state.setTimeoutTimestamp(max(last.values()) // 1000 + horizon_us // 1000 + 1)
         out = rows[keep]
-        state.update((last,))
-        state.setTimeoutTimestamp(int(last // 1000 + horizon_us // 1000 + 1))
         if len(out):
             yield out[["arrival", "idempotency_key", "received_at"]]
 
     return fn
 
 
-def deduplicate_stream(keyed: DataFrame, horizon_seconds: int = 600, key: str = "idempotency_key") -> DataFrame:
+def deduplicate_stream(keyed: DataFrame, horizon_seconds: int = 600, key: str = "idempotency_key", buckets: int = 64) -> DataFrame:
     """Kept rows of a stream with ``arrival``, ``key`` and ``received_at`` columns."""
     horizon_us = horizon_seconds * 1_000_000
     base = keyed.select("arrival", F.col(key).alias("idempotency_key"), "received_at")
-    with_key = base.filter(F.col("idempotency_key").isNotNull()).withColumn("received_us", F.unix_micros("received_at"))
-    with_key = with_key.withWatermark("received_at", f"{horizon_seconds} seconds")
-    kept = with_key.groupBy("idempotency_key").applyInPandasWithState(
-        _dedupe_group(horizon_us), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    with_key = (
+        base.filter(F.col("idempotency_key").isNotNull())
+        .withColumn("received_us", F.unix_micros("received_at"))
+        .withColumn("_bucket", F.pmod(F.xxhash64("idempotency_key"), F.lit(buckets)))
+        .withWatermark("received_at", f"{horizon_seconds} seconds")
+    )
+    kept = with_key.groupBy("_bucket").applyInPandasWithState(
+        _dedupe_bucket(horizon_us), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     no_key = base.filter(F.col("idempotency_key").isNull())
     return kept.unionByName(no_key)
