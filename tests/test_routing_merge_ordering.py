@@ -96,6 +96,7 @@ def test_drain_order_and_global_position(spark):
 
 
 def test_inspection_budget_and_redaction(spark):
+    # the Authorization value is made up for the test
     raw = frame(spark, [
         message(i, data=b"x" * 400_000, seq=i, headers=[("Authorization", "secret-made-up"), ("X-Long", "é" * 200)]) for i in range(1, 6)
     ])
