@@ -2,10 +2,12 @@
 
 Layout under ``root``::
 
-    data/v{version}-{attempt}/bucket={b}/*.parquet   rows of key-hash bucket b, as rewritten by that version
+    data/v{version}-{attempt}/bucket={b}/*.parquet   rows of bucket b, as rewritten by that version
     _manifest/{version:010d}.json                    which data folder holds each bucket, last batch id
 
-A merge rewrites only the buckets that the batch touches into a fresh folder, then publishes the new
+A bucket is a hash of the bucket keys, optionally combined with a range of an increasing key (stream
+sequences), so that a batch of new messages touches only the newest ranges.  A merge rewrites only the
+buckets that the batch touches into a fresh folder, then publishes the new
 manifest by renaming a temporary file to the next version's name; a rename onto an existing name fails,
 so two writers cannot both publish a version.  Readers take the highest version: they see the old or the
 new table, never a mix.  The manifest records the last applied batch id, so replaying a batch after a
@@ -70,13 +72,17 @@ class KeyedTable:
     """A Parquet table keyed on ``keys`` and split into ``buckets`` by key hash."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], buckets: int = 64,
-                 bucket_keys: list[str] | None = None):
+                 bucket_keys: list[str] | None = None, range_key: str | None = None, range_size: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.keys = keys
         self.bucket_keys = bucket_keys or keys  # a prefix of the key may be enough to place rows
         self.buckets = buckets
+        # With a range key, rows are placed by (hash of the bucket keys, range of the range key): a log
+        # whose sequences grow then touches only its newest ranges, so a batch rewrites little.
+        self.range_key = range_key
+        self.range_size = range_size
         self.fs = _FS(spark, self.root)
 
     # ---------------------------------------------------------------- manifest
@@ -85,8 +91,9 @@ class KeyedTable:
         if not names:
             return {"version": 0, "batch_id": None, "buckets": {}, "bucket_count": self.buckets}
         m = json.loads(self.fs.read_text(f"{self.root}/_manifest/{max(names)}"))
-        # the bucket count is fixed when the table is created; a reopened table keeps it
+        # the placement is fixed when the table is created; a reopened table keeps it
         self.buckets = int(m.get("bucket_count", self.buckets))
+        self.range_size = m.get("range_size", self.range_size)
         return m
 
     def _publish(self, manifest: dict) -> None:
@@ -111,7 +118,11 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("int")
+        hashed = F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_keys]), F.lit(self.buckets)).cast("long")
+        if self.range_key is None:
+            return hashed
+        ranged = F.coalesce(F.floor(F.col(self.range_key) / F.lit(self.range_size)).cast("long"), F.lit(0).cast("long"))
+        return hashed * F.lit(1_000_000_000_000).cast("long") + ranged
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that ``rows`` fall into (at most ``buckets`` values)."""
@@ -138,7 +149,8 @@ class KeyedTable:
         buckets = dict(m["buckets"])
         for b in touched:
             buckets[str(b)] = folder
-        self._publish({"version": version, "batch_id": batch_id, "buckets": buckets, "bucket_count": self.buckets})
+        self._publish({"version": version, "batch_id": batch_id, "buckets": buckets, "bucket_count": self.buckets,
+                       "range_size": self.range_size})
         return True
 
 

@@ -68,8 +68,14 @@ class IngestJob:
         return lambda df, batch_id: self.run_batch(df, int(batch_id))
 
 
-def event_table(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, root, STORED_EVENTS, KEYS, buckets)
+def event_table(spark: SparkSession, root: str, buckets: int = 64, sequence_range: int = 1_000_000) -> KeyedTable:
+    """The event table, placed by stream hash and by ranges of ``sequence_range`` stream positions.
+
+    New messages have the newest positions of their stream, so an ingest batch rewrites only the newest
+    range of each stream it touches; redeliveries and backfills touch older ranges only when they occur.
+    """
+    return KeyedTable(spark, root, STORED_EVENTS, KEYS, buckets, bucket_keys=["stream_name"],
+                      range_key="stream_sequence", range_size=sequence_range)
 
 
 def load_initial(table: KeyedTable, stored: DataFrame) -> None:
