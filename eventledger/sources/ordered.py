@@ -140,8 +140,15 @@ _REGISTERED: set[int] = set()
 
 
 def register(spark) -> None:
+    """Register the source with ``spark``; its classes are shipped by value, so the planner process that
+    runs them on the Spark driver does not need the package installed."""
     key = id(spark)
     if key not in _REGISTERED:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
         spark.dataSource.register(OrderedLogSource)
         _REGISTERED.add(key)
 

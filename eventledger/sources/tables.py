@@ -215,6 +215,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``{base}/{name}.parquet`` with its declared schema (no inference, no sampling)."""
+    from eventledger.session import ship_package
+
+    ship_package(spark)  # Python workers of this application can import the package (once per app)
     schema = SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:
