@@ -57,3 +57,21 @@ def signature_key_usage(spark: SparkSession, base: str) -> DataFrame:
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the spool key inventory returns.
+
+SPOOL_KEY_INVENTORY_SQL = """
+WITH s AS (
+  SELECT CASE WHEN json_valid(encrypted_record) THEN json_extract_string(encrypted_record, '$.key_id') END AS key_id,
+         spooled_at_epoch_ns
+  FROM spool_records WHERE encrypted
+), k AS (SELECT key_id, retired_at FROM keyring WHERE purpose = 'encryption')
+SELECT s.key_id,
+       CASE WHEN k.key_id IS NULL THEN 'unknown' WHEN k.retired_at IS NOT NULL THEN 'retired' ELSE 'active' END AS key_state,
+       COUNT(*) AS records,
+       MIN(spooled_at_epoch_ns) AS oldest_spooled_at_epoch_ns,
+       MAX(spooled_at_epoch_ns) AS newest_spooled_at_epoch_ns
+FROM s LEFT JOIN k ON s.key_id = k.key_id
+GROUP BY 1, 2
+"""
