@@ -236,7 +236,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
 
     named = sketches.join(classes.withColumnRenamed("doc_id", "_first"), ["set_a", "set_b"], "left")
     placed = named.join(components.withColumnRenamed("node", "_first"), "_first", "left")
-    has_words = F.col("n_shingles") > 0
+    has_words = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
     return placed.select(
         "doc_id", "n_shingles", F.when(has_words, F.coalesce("component", "_first")).otherwise(F.col("doc_id")).alias("component_id")
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
