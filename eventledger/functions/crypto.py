@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 BLOCK = 64
 IPAD = 0x36
 OPAD = 0x5C
-MAX_KEYRING_ROWS = 10_000
 
 
 def xor_pad(secret: Column, pad: int) -> Column:
@@ -50,14 +49,3 @@ def keyring_pads(keyring: DataFrame, purpose: str | None = None) -> DataFrame:
         xor_pad(secret, IPAD).alias("ipad_key"), xor_pad(secret, OPAD).alias("opad_key"),
         F.col("secret"),
     )
-
-
-def small(df: DataFrame, max_rows: int = MAX_KEYRING_ROWS, what: str = "table") -> DataFrame:
-    """Broadcast ``df`` after checking it holds at most ``max_rows`` rows; refuse otherwise.
-
-    Used for configuration tables (keys, rules) whose size is bounded by design, never for event data.
-    """
-    n = df.count()
-    if n > max_rows:
-        raise ValueError(f"{what} has {n} rows, more than the {max_rows} allowed for a broadcast side")
-    return F.broadcast(df)

@@ -60,26 +60,3 @@ def subject_matches_any(subject: Column, patterns: list[str]) -> Column:
     for p in patterns:
         cond = cond | subject_matches(subject, p)
     return cond
-
-
-def subject_matches_col(subject: Column, pattern: Column) -> Column:
-    """Match against a pattern held in a column (for rule tables joined to messages).
-
-    The pattern is turned into a regular expression with Column functions: escape regex specials,
-    then map the tokens ``*`` and final ``>``.
-    """
-    tokens = F.split(pattern, "\\.", -1)
-    n = F.size(tokens)
-    esc = F.transform(
-        tokens,
-        lambda t, i: F.when(t == F.lit("*"), F.lit("[^.]*"))
-        .when((t == F.lit(">")) & (i == n - 1), F.lit(">"))
-        .otherwise(F.regexp_replace(t, "([\\\\.\\[\\]{}()*+?^$|-])", "\\\\$1")),
-    )
-    joined = F.array_join(esc, "\\.")
-    # a final ">" becomes "one more token, then anything"
-    rx = F.when(
-        F.element_at(tokens, -1) == F.lit(">"),
-        F.when(n == 1, F.lit(".*")).otherwise(F.regexp_replace(joined, "\\\\\\.>$", "\\\\..*")),
-    ).otherwise(joined)
-    return F.coalesce(F.regexp(subject, F.concat(F.lit("(?s)\\A"), rx, F.lit("\\z"))), F.lit(False))

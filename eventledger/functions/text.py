@@ -12,6 +12,19 @@ TRIM_PATTERN = f"^[{_WS}]+|[{_WS}]+$"
 CONTROL_PATTERN = "[\\x00-\\x1f\\x7f]"
 
 
+def canonical_json(doc: Column) -> Column:
+    """JSON text of a struct with nulls kept and control characters escaped in lower case.
+
+    With sorted fields this is the one form that is signed, hashed and verified, here and by other writers.
+    """
+    text = F.to_json(doc, {"ignoreNullFields": "false"})
+    lower = text
+    for code in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20)):
+        # an even number of backslashes before the escape belongs to the text itself
+        lower = F.regexp_replace(lower, rf"(?<!\\)((?:\\\\)*)\\u{code:04X}", rf"$1\\u{code:04x}")
+    return F.when(F.instr(text, "\\u00") > 0, lower).otherwise(text)
+
+
 def strip_ws(col: Column) -> Column:
     """Trim leading and trailing white space (Unicode-aware, unlike ``F.trim`` which strips spaces only)."""
     return F.regexp_replace(col, TRIM_PATTERN, "")
@@ -23,11 +36,6 @@ def blank_to_null(col: Column) -> Column:
     return F.when(stripped == F.lit(""), F.lit(None).cast("string")).otherwise(stripped)
 
 
-def has_control(col: Column) -> Column:
-    """True when the text holds a character at or below U+001F, or U+007F."""
-    return col.rlike(CONTROL_PATTERN)
-
-
 def split_clean(col: Column, sep: str = ";") -> Column:
     """Split on ``sep``, trim items, drop empty items and repeats, keeping first-seen order."""
     items = F.transform(F.split(col, sep_regex(sep), -1), lambda x: strip_ws(x))

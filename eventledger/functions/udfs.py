@@ -26,10 +26,7 @@ def _normalize_one(data) -> tuple[str, str]:
     raw = b"" if data is None else bytes(data)
     ok, value = jsonfn.parse_bytes_strict(raw)
     if ok:
-        try:
-            return "json", jsonfn.canonical(value)
-        except jsonfn.NotStrictJson:
-            pass  # a number beyond the float range: kept as text below
+        return "json", jsonfn.canonical(value)
     try:
         text = raw.decode("utf-8")
         return "text", jsonfn.canonical({"format": "text", "text": text})
@@ -142,7 +139,7 @@ def _business_key(data, path: tuple[str, ...]) -> tuple[str | None, str | None]:
     if isinstance(cur, str):
         if not cur.strip():
             return None, "blank"
-        return cur, None
+        return (cur, None) if cur == cur.encode("utf-8", "replace").decode() else (None, "not_scalar")
     return None, "not_scalar"
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.functions.text import strip_ws
+from eventledger.functions.text import canonical_json, strip_ws
 from eventledger.functions.udfs import stored_metadata_for_hash
 from eventledger.operators.envelope import header
 
@@ -27,7 +27,6 @@ class CustodyOptions:
     schema_version: int = 1
     hash_payload: bool = True
     hash_metadata: bool = True
-    max_input_bytes: int = 16 * 1024 * 1024
 
 
 def _digest(text: Column, algorithm: str) -> Column:
@@ -51,7 +50,7 @@ def record_document(opts: CustodyOptions, payload_hash: Column, metadata_hash: C
         sequence.alias("stream_sequence"),
         subject.alias("subject"),
     )
-    return F.to_json(doc, {"ignoreNullFields": "false"})
+    return canonical_json(doc)
 
 
 def with_custody(env: DataFrame, opts: CustodyOptions, snapshot_col: str = "metadata_for_hash") -> DataFrame:
@@ -63,8 +62,6 @@ def with_custody(env: DataFrame, opts: CustodyOptions, snapshot_col: str = "meta
     prev_blank = prev_raw.isNull() | (prev_raw == F.lit(""))
     prev_ok = prev_raw.rlike("^([0-9A-Fa-f]{64}|[0-9A-Fa-f]{128})$")
     status = F.when(prev_blank | prev_ok, F.lit("ok")).otherwise(F.lit("previous_hash_invalid"))
-    too_big = F.octet_length(F.col("value_json")) > F.lit(opts.max_input_bytes)
-    status = F.when((status == "ok") & F.coalesce(too_big, F.lit(False)), F.lit("input_too_large")).otherwise(status)
     df = env.withColumn("custody_status", status).withColumn(
         "previous_record_hash", F.when(prev_blank, F.lit(None).cast("string")).when(prev_ok, F.lower(prev_raw))
     )

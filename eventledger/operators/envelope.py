@@ -78,7 +78,7 @@ def with_payload_presence(env: DataFrame) -> DataFrame:
     """
     size_header = header(SIZE_HEADER)
     trimmed = strip_ws(size_header)
-    parsed = F.when(trimmed.rlike("^[+-]?[0-9]{1,18}$"), trimmed.try_cast("long"))
+    parsed = F.when(trimmed.rlike("^[+-]?[0-9]+$"), trimmed.try_cast("long"))
     valid = parsed.isNotNull() & (parsed >= 0)
     body_len = F.octet_length(F.col("data")).cast("long")
     return (

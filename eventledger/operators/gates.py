@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.functions.crypto import b64, hmac_sha256, keyring_pads, small
+from eventledger.functions.crypto import b64, hmac_sha256, keyring_pads
 from eventledger.functions.subjects import subject_matches
+from eventledger.functions.text import canonical_json
 from eventledger.operators.envelope import header, presence_struct
 
 # ---------------------------------------------------------------- signatures
@@ -49,14 +50,13 @@ def signed_document(algorithm: Column, key_id: Column, fields: tuple[str, ...],
         F.lit(policy.schema).alias("schema"),
         F.lit(policy.version).alias("version"),
     )
-    return F.encode(F.to_json(doc, {"ignoreNullFields": "false"}), "UTF-8")
+    return F.encode(canonical_json(doc), "UTF-8")
 
 
 def verify_signatures(env: DataFrame, keyring: DataFrame, policy: SignaturePolicy) -> DataFrame:
     """Adds ``signature_reason`` (null when accepted or not covered).
 
-    The first rule whose pattern matches applies; a disabled rule exempts the message.  The keyring is
-    a small configuration table, broadcast after a size check.
+    The first rule whose pattern matches applies; a disabled rule exempts the message.
     """
     if not policy.rules:
         return env.withColumn("signature_reason", F.lit(None).cast("string"))
@@ -64,7 +64,7 @@ def verify_signatures(env: DataFrame, keyring: DataFrame, policy: SignaturePolic
     for i, r in enumerate(policy.rules):
         cond = subject_matches(F.col("subject"), r.pattern)
         rule_idx = F.when(cond, F.lit(i)) if rule_idx is None else rule_idx.when(cond, F.lit(i))
-    keys = small(keyring_pads(keyring, "signing"), what="keyring").select(
+    keys = keyring_pads(keyring, "signing").select(
         F.col("key_id").alias("_sig_key"), F.col("algorithm").alias("_sig_key_alg"), "ipad_key", "opad_key"
     )
     df = (
@@ -81,19 +81,14 @@ def verify_signatures(env: DataFrame, keyring: DataFrame, policy: SignaturePolic
         expected = b64(
             hmac_sha256(F.col("ipad_key"), F.col("opad_key"), signed_document(F.col("_sig_alg"), F.col("_sig_kid"), r.fields, policy))
         )
-        given = F.try_to_binary(F.col("_sig_val"), F.lit("base64"))
         rr = (
             F.when(F.col("_sig_alg").isNull(), F.lit("algorithm_header_missing"))
             .when(F.col("_sig_alg") != F.lit(r.algorithm), F.lit("algorithm_mismatch"))
             .when(F.col("_sig_kid").isNull(), F.lit("key_id_header_missing"))
             .when(F.col("_sig_key").isNull(), F.lit("key_id_mismatch"))
             .when(F.col("_sig_val").isNull(), F.lit("signature_header_missing"))
-            .when(
-                given.isNull()
-                | ~F.col("_sig_val").rlike("^[A-Za-z0-9+/]*={0,2}$")
-                | (F.sha2(given, 256) != F.sha2(F.unbase64(expected), 256)),
-                F.lit("signature_invalid"),
-            )
+            # digests, so that the comparison takes the same time wherever the texts differ
+            .when(F.sha2(F.encode("_sig_val", "UTF-8"), 256) != F.sha2(F.encode(expected, "UTF-8"), 256), F.lit("signature_invalid"))
         )
         cond = F.col("_sig_rule") == F.lit(i)
         reason = F.when(cond, rr) if reason is None else reason.when(cond, rr)
@@ -105,7 +100,7 @@ def verify_signatures(env: DataFrame, keyring: DataFrame, policy: SignaturePolic
 
 def sign_messages(env: DataFrame, keyring: DataFrame, key_id: str, policy: SignaturePolicy, fields: tuple[str, ...] = ("message_id", "subject"), algorithm: str = "hmac-sha256") -> DataFrame:
     """Adds ``signature_algorithm``, ``signature_key_id`` and ``signature`` that ``verify_signatures`` accepts."""
-    keys = small(keyring_pads(keyring, "signing").filter(F.col("key_id") == key_id), what="keyring").select(
+    keys = keyring_pads(keyring, "signing").filter(F.col("key_id") == key_id).select(
         F.col("key_id").alias("_sign_kid"), F.col("ipad_key").alias("_ipad"), F.col("opad_key").alias("_opad")
     )
     df = env.withColumn("_sign_kid", F.lit(key_id)).join(keys, "_sign_kid", "left").drop("_sign_kid")

@@ -31,8 +31,9 @@ def lineage(stored: DataFrame, field: str, value: str, limit: int = 50, include_
     if field in CONTEXT_FIELDS:
         cond = context_string(F.col("mission_metadata_json"), field) == F.lit(value)
         if re.fullmatch(r"[A-Za-z0-9_.:-]+", value):
-            # the value needs no JSON escaping, so a substring test can skip most rows before parsing
-            cond = F.col("mission_metadata_json").contains(value) & cond
+            # a substring test can skip most rows before parsing, but not those that spell characters as escapes
+            text = F.col("mission_metadata_json")
+            cond = (text.contains(value) | text.contains("\\u")) & cond
     else:
         cond = F.col(field) == F.lit(value)
     order = [

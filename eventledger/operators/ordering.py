@@ -165,17 +165,21 @@ def _sensitive(name: Column) -> Column:
 
 
 def _json_has_sensitive_key(text: Column) -> Column:
-    parts = "|".join(SENSITIVE_NAME_PARTS)
-    return F.coalesce(text.rlike(f'(?i)"[^"\\\\]*({parts})[^"\\\\]*"\\s*:'), F.lit(False))
+    """True when a key at any depth holds a sensitive word, however its characters are escaped."""
+    parts, plain = "|".join(SENSITIVE_NAME_PARTS), r'(?:[^"\\]|\\.)*'
+    decoded = F.coalesce(F.to_json(F.try_parse_json(text)), text)  # rewritten without needless escapes
+    return F.coalesce(decoded.rlike(f'(?is)"{plain}({parts}){plain}"\\s*:'), F.lit(False))
 
 
-def redact_entries(entries: Column, context_header: str = "X-Context") -> Column:
+def redact_entries(entries: Column, context_header: str | None = None) -> Column:
+    """Entries with sensitive values masked; ``context_header`` names one that is judged by its JSON keys, too."""
+    in_context = (lambda e: (F.lower(e["key"]) == context_header.lower()) & _json_has_sensitive_key(e["value"])) if context_header else lambda e: F.lit(False)
     return F.transform(
         entries,
         lambda e: F.struct(
             e["key"].alias("key"),
             F.when(
-                _sensitive(e["key"]) | ((F.lower(e["key"]) == F.lit(context_header.lower())) & _json_has_sensitive_key(e["value"])),
+                _sensitive(e["key"]) | in_context(e),
                 F.lit(REDACTED),
             ).otherwise(e["value"]).alias("value"),
         ),
@@ -186,7 +190,7 @@ def redact_messages(env: DataFrame) -> DataFrame:
     """Whole-table masking: sensitive header values replaced, body replaced by size and hash."""
     return env.select(
         "arrival", "subject",
-        F.map_from_entries(redact_entries(F.col("header_entries"))).alias("headers"),
+        F.map_from_entries(redact_entries(F.col("header_entries"), "X-Context")).alias("headers"),
         F.octet_length("data").cast("long").alias("payload_size"),
         F.sha2("data", 256).alias("payload_sha256"),
     )

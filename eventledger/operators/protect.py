@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventledger.functions.crypto import b64, small
+from eventledger.functions.crypto import b64
 from eventledger.functions.subjects import subject_matches
 
 ENCRYPTED_SCHEMA = "encrypted-payload"
@@ -56,7 +56,7 @@ def _keys(keyring: DataFrame, alias: str) -> DataFrame:
     kr = keyring.filter(F.col("purpose") == "encryption").select(
         F.col("key_id").alias(f"{alias}_id"), F.col("algorithm").alias(f"{alias}_alg"), F.col("secret").alias(f"{alias}_secret")
     )
-    return small(kr, what="keyring")
+    return kr
 
 
 def encrypt_payloads(df: DataFrame, keyring: DataFrame, policy: EncryptionPolicy, plaintext: str = "data") -> DataFrame:
@@ -100,11 +100,6 @@ def encrypt_payloads(df: DataFrame, keyring: DataFrame, policy: EncryptionPolicy
     )
 
 
-def cipher_body(cipher: Column) -> Column:
-    """The encrypted body as JSON bytes (replaces ``data`` of encrypted rows)."""
-    return F.encode(F.to_json(cipher), "UTF-8")
-
-
 CIPHER_SCHEMA = (
     "schema string, version int, algorithm string, key_id string, nonce string, nonce_size_bytes int, "
     "ciphertext string, ciphertext_encoding string, tag_length int, plaintext_sha256 string, plaintext_size_bytes bigint"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from eventledger.functions.subjects import subject_matches
 
-MAX_ROUTES = 1_000
 TARGET_TYPE = "array<struct<sink:string,required:boolean>>"
 
 
@@ -35,10 +34,7 @@ def _tuple_or_none(v):
 
 
 def routes_from_table(rules: DataFrame) -> list[Route]:
-    """Compile a route-rule table (ordered by ``position``) into ``Route`` objects; size-checked."""
-    n = rules.count()
-    if n > MAX_ROUTES:
-        raise ValueError(f"{n} route rules exceed the limit of {MAX_ROUTES}")
+    """Compile a route-rule table (ordered by ``position``) into ``Route`` objects."""
     out = []
     for r in rules.orderBy("position", "route_name").collect():
         out.append(

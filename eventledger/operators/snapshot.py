@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventledger.functions.text import canonical_json
+
 SNAPSHOT_VERSION = 1
 
 
@@ -78,7 +80,6 @@ def snapshot_struct(stored_at: Column | None, for_hash: bool = False) -> Column:
 def with_metadata_snapshot(env: DataFrame, stored_at: Column | None = None) -> DataFrame:
     """Adds ``metadata_snapshot`` (struct) and ``metadata_for_hash`` (canonical JSON used by custody)."""
     stored = F.col("received_at") if stored_at is None else stored_at
-    opts = {"ignoreNullFields": "false"}
     return env.withColumn("metadata_snapshot", snapshot_struct(stored, for_hash=False)).withColumn(
-        "metadata_for_hash", F.to_json(snapshot_struct(stored, for_hash=True), opts)
+        "metadata_for_hash", canonical_json(snapshot_struct(stored, for_hash=True))
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventledger.operators.envelope import normalize_messages, with_payload_presence
 from eventledger.operators.metadata import with_message_metadata
 from eventledger.plans import settings
+from eventledger.session import scratch_path
+from eventledger.sinks.table import AppendTable
 from eventledger.sources.tables import read_table
 
 
@@ -45,3 +47,10 @@ def gated(spark: SparkSession, base: str, env: DataFrame | None = None) -> DataF
     df = apply_size_policy(df, settings.SIZE_LIMITS)
     df = apply_content_policy(df, settings.CONTENT_POLICY)
     return with_gate_verdict(df)
+
+
+def rewritten(events: DataFrame, name: str) -> DataFrame:
+    """Write the new state of an event table as one committed version, and read it back."""
+    table = AppendTable(events.sparkSession, f"{scratch_path(events.sparkSession, name)}/events")
+    table.append_batch(0, events)
+    return table.read(events.schema).drop("batch_id")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventledger.operators.gates import apply_content_policy, apply_size_policy, dead_letter_records, verify_signatures
 from eventledger.plans import settings
 from eventledger.plans.common import envelopes, gated, table, with_metadata
+from eventledger.session import scratch_path
+from eventledger.sinks.table import AppendTable
 
 
 def signature_verification(spark: SparkSession, base: str) -> DataFrame:
@@ -28,10 +30,15 @@ def content_policy_gate(spark: SparkSession, base: str) -> DataFrame:
     return df.select("arrival", (F.size("content_reasons") == 0).alias("accepted"), F.col("content_reasons").alias("reasons"))
 
 
-def dead_letter_split(spark: SparkSession, base: str) -> DataFrame:
-    """Dead-letter records of the rows rejected by the first failing gate (accepted rows are the rest)."""
-    rejected = gated(spark, base).filter(F.col("stage").isNotNull())
-    return dead_letter_records(rejected).select(
+def dead_letter_split(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Dead-letter records of the rows rejected by the first failing gate; accepted rows are stored apart from them."""
+    root = root or scratch_path(spark, "split")
+    rows = gated(spark, base).checkpoint()
+    accepted = AppendTable(spark, f"{root}/accepted")
+    accepted.append_batch(0, rows.filter(F.col("stage").isNull()).drop("header_index"))
+    letters = dead_letter_records(rows.filter(F.col("stage").isNotNull()))
+    AppendTable(spark, f"{root}/dead_letters").append_batch(0, letters)
+    return letters.select(
         "arrival", "stage", "reason", "subject", "stream", "stream_sequence", "message_id",
         "idempotency_key", "idempotency_key_unavailable_reason", "payload_present", "payload_omitted",
         "original_size_bytes", "payload_base64",

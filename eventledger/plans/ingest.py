@@ -10,15 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventledger.operators.envelope import MESSAGE_ID_HEADERS
 from eventledger.operators.ordering import replay_selection
 from eventledger.operators.pipeline import prepare
 from eventledger.plans import settings
 from eventledger.plans.common import envelopes, table
 from eventledger.session import scratch_path
 from eventledger.sinks.event_rows import to_event_rows
+from eventledger.sinks.event_table import EventTable
 from eventledger.sinks.table import AppendTable
 from eventledger.sources.tables import BROKER_MESSAGES
-from eventledger.streaming.ingest import IngestJob, event_table, load_initial
+from eventledger.streaming.ingest import IngestJob
 
 COMPARED = ["stream_name", "stream_sequence", "subject", "message_id", "priority", "classification", "labels", "received_at_epoch_ns"]
 
@@ -48,13 +50,12 @@ def event_row_projection(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, base: str, raw: DataFrame, name: str, cfg=None, batches: list | None = None) -> tuple[DataFrame, DataFrame, IngestJob]:
-    """Ingest ``raw`` (one batch, or the given list of batches) into a copy of the stored event table.
+    """Ingest ``raw`` (one batch, or the given list of batches) on top of the stored event table.
 
     Returns the final event table, the dead-letter table and the job.
     """
     root = scratch_path(spark, name)
-    tbl = event_table(spark, f"{root}/events")
-    load_initial(tbl, table(spark, base, "stored_events"))
+    tbl = EventTable(spark, f"{root}/events", table(spark, base, "stored_events"))
     dl = AppendTable(spark, f"{root}/dead_letters")
     job = IngestJob(spark, tbl, dl, table(spark, base, "keyring"), cfg or settings.INGEST)
     for i, b in enumerate(batches or [raw]):
@@ -90,7 +91,7 @@ def rebuild_dead_letters(dead_letters: DataFrame) -> DataFrame:
         (F.unix_micros(d["dead_lettered_at"])).alias("arrival"),
         d["subject"].alias("subject"),
         F.unbase64(d["payload_base64"]).alias("data"),
-        F.coalesce(d["headers"], F.array().cast("array<struct<key:string,value:string>>")).alias("headers"),
+        d["headers"].alias("headers"),
         "stream",
         d["consumer"].alias("consumer"),
         "stream_sequence",
@@ -109,8 +110,11 @@ def rebuild_dead_letters(dead_letters: DataFrame) -> DataFrame:
 def dead_letter_replay(spark: SparkSession, base: str) -> DataFrame:
     """Replayable dead letters rebuilt into messages and sent through ingest again."""
     rebuilt = rebuild_dead_letters(table(spark, base, "dead_letters")).checkpoint()
-    raw = rebuilt.select(*BROKER_MESSAGES.fieldNames())
-    run_ingest(spark, base, raw, "dead-letter-replay")
+    # a letter without headers still knows its message id, which ingest reads from a header
+    kind = "array<struct<key:string,value:string>>"
+    known_id = F.when(F.col("_dl_message_id").isNotNull(), F.array(F.struct(F.lit(MESSAGE_ID_HEADERS[0]).alias("key"), F.col("_dl_message_id").alias("value"))))
+    headers = F.coalesce("headers", known_id, F.array().cast(kind))
+    run_ingest(spark, base, rebuilt.withColumn("headers", headers).select(*BROKER_MESSAGES.fieldNames()), "dead-letter-replay")
     return rebuilt.select(
         "stream", "stream_sequence", "subject", F.col("_dl_message_id").alias("message_id"),
         F.sha2("data", 256).alias("payload_sha256"), "headers_restored",

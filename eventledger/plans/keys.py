@@ -13,7 +13,6 @@ from eventledger.operators.gates import verify_signatures
 from eventledger.operators.protect import CIPHER_SCHEMA
 from eventledger.plans import settings
 from eventledger.plans.common import envelopes, table
-from eventledger.functions.crypto import small
 from eventledger.functions.subjects import subject_matches_any
 
 
@@ -32,7 +31,7 @@ def spool_key_inventory(spark: SparkSession, base: str) -> DataFrame:
     kr = table(spark, base, "keyring").filter(F.col("purpose") == "encryption").select(
         F.col("key_id").alias("_k_id"), F.col("retired_at").alias("_k_retired")
     )
-    rows = spool.withColumn("key_id", kid).join(small(kr, what="keyring"), F.col("key_id") == F.col("_k_id"), "left")
+    rows = spool.withColumn("key_id", kid).join(kr, F.col("key_id") == F.col("_k_id"), "left")
     return rows.groupBy("key_id", _key_state("_k").alias("key_state")).agg(
         F.count(F.lit(1)).alias("records"),
         F.min("spooled_at_epoch_ns").alias("oldest_spooled_at_epoch_ns"),
@@ -49,7 +48,7 @@ def signature_key_usage(spark: SparkSession, base: str) -> DataFrame:
     kr = table(spark, base, "keyring").filter(F.col("purpose") == "signing").select(
         F.col("key_id").alias("_k_id"), F.col("retired_at").alias("_k_retired")
     )
-    rows = checked.withColumn("key_id", kid).join(small(kr, what="keyring"), F.col("key_id") == F.col("_k_id"), "left")
+    rows = checked.withColumn("key_id", kid).join(kr, F.col("key_id") == F.col("_k_id"), "left")
     return rows.groupBy("key_id", _key_state("_k").alias("key_state")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("signature_reason").isNull()).alias("accepted"),

@@ -9,7 +9,7 @@ from eventledger.operators.custody import audit_chain, custody_links, verify_cus
 from eventledger.operators.lookup import lineage
 from eventledger.operators.merge import compact_event_table
 from eventledger.operators.walk import walk_to_start
-from eventledger.plans.common import table
+from eventledger.plans.common import rewritten, table
 
 LISTING_COLUMNS = [
     "stream_name", "stream_sequence", "subject", "message_id", "priority", "classification", "labels",
@@ -43,7 +43,7 @@ def event_point_lookup(spark: SparkSession, base: str, stream: str = "ORDERS", s
 
 def event_table_dedup(spark: SparkSession, base: str) -> DataFrame:
     """The event table compacted to one row per stream position, keeping the first write."""
-    return compact_event_table(table(spark, base, "stored_events"))
+    return rewritten(compact_event_table(table(spark, base, "stored_events")), "compaction")
 
 
 def custody_verification(spark: SparkSession, base: str) -> DataFrame:

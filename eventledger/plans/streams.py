@@ -16,28 +16,30 @@ from eventledger.operators.envelope import normalize_messages, with_payload_pres
 from eventledger.plans import settings
 from eventledger.plans.common import gated, stored_at, table
 from eventledger.session import scratch_path
+from eventledger.sinks.event_table import EventTable
 from eventledger.sinks.table import AppendTable, KeyedTable
 from eventledger.sources.message_log import read_messages
 from eventledger.sources.ordered import read_log_stream
 from eventledger.sources.tables import BROKER_MESSAGES, METRIC_SAMPLES, table_path
 from eventledger.streaming.dedup import deduplicate_stream
-from eventledger.streaming.ingest import IngestJob, event_table, load_initial
+from eventledger.streaming.ingest import IngestJob
 from eventledger.streaming.run import drain
 from eventledger.streaming.windows import SUM, WindowedSummary, window_start
 
-ROWS_PER_BATCH = 10_000  # positions per micro-batch (the largest batch the ingest accepts)
+ROWS_PER_CORE = 50_000  # positions that a micro-batch holds for each core of the cluster
 
 
-def _log_stream(spark: SparkSession, base: str, root: str, rows_per_batch: int = ROWS_PER_BATCH) -> DataFrame:
+def _log_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+    cores = spark.sparkContext.defaultParallelism
     return read_log_stream(
-        spark, table_path(base, "broker_messages"), BROKER_MESSAGES, "arrival", rows_per_batch,
-        progress_path=None if root.startswith(("hdfs:", "s3", "gs:", "abfs")) else f"{root}/progress",
+        spark, table_path(base, "broker_messages"), BROKER_MESSAGES, "arrival", cores * ROWS_PER_CORE, cores, f"{root}/progress"
     )
 
 
-def message_log_read(spark: SparkSession, base: str) -> DataFrame:
-    """The message log read with its declared schema; rows missing required fields are quarantined."""
-    good, _quarantine = read_messages(spark, table_path(base, "broker_messages"))
+def message_log_read(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The message log read with its declared schema; rows missing required fields are stored in a quarantine table."""
+    good, broken = read_messages(spark, table_path(base, "broker_messages"))
+    AppendTable(spark, f"{root or scratch_path(spark, 'log-read')}/quarantine").append_batch(0, broken)
     return good.select(
         "arrival", "subject", "data", "headers", "stream", "stream_sequence", "consumer_sequence", "num_delivered", "received_at"
     )
@@ -54,8 +56,7 @@ def broker_stream_read(spark: SparkSession, base: str) -> DataFrame:
 def ingest_event_stream(spark: SparkSession, base: str) -> DataFrame:
     """The ingest run as a checkpointed stream; the final table equals the batch ingest."""
     root = scratch_path(spark, "ingest-stream")
-    tbl = event_table(spark, f"{root}/events")
-    load_initial(tbl, table(spark, base, "stored_events"))
+    tbl = EventTable(spark, f"{root}/events", table(spark, base, "stored_events"))
     job = IngestJob(spark, tbl, AppendTable(spark, f"{root}/dead_letters"), table(spark, base, "keyring"), settings.INGEST)
     drain(_log_stream(spark, base, root), job.for_each_batch(), f"{root}/checkpoint")
     return tbl.read().select(
@@ -126,12 +127,12 @@ def stream_gate_rates_hourly(spark: SparkSession, base: str) -> DataFrame:
 def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     """Worker metric rows combined into hourly summaries, continuously."""
     root = scratch_path(spark, "metric-hourly")
-    # copies of a sample share its recording time, so seen ids are placed by hour and a batch only reads
-    # the hours it touches
+    # copies of a sample share its recording time, so seen ids are placed by hour, 16 buckets to an hour, and a batch
+    # reads and rewrites only the hours it touches
     seen_schema = T.StructType([
-        T.StructField("hour", T.TimestampType()), T.StructField("sample_id", T.LongType()), T.StructField("first_batch", T.LongType())
+        T.StructField("hour", T.LongType()), T.StructField("sample_id", T.LongType()), T.StructField("first_batch", T.LongType())
     ])
-    seen = KeyedTable(spark, f"{root}/seen", seen_schema, ["hour", "sample_id"], buckets=64, bucket_keys=["hour"])
+    seen = KeyedTable(spark, f"{root}/seen", seen_schema, ["hour", "sample_id"], buckets=16, bucket_keys=["sample_id"], range_key="hour", range_size=1)
     schema = T.StructType([
         T.StructField("window_start", T.TimestampType()), T.StructField("name", T.StringType()), T.StructField("kind", T.StringType()),
         T.StructField("sum", T.DoubleType()), T.StructField("count", T.LongType()), T.StructField("min", T.DoubleType()),
@@ -143,7 +144,7 @@ def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
-        rows = batch.dropDuplicates(["sample_id"]).withColumn("hour", F.date_trunc("hour", "recorded_at")).checkpoint()
+        rows = batch.dropDuplicates(["sample_id"]).withColumn("hour", F.floor(F.unix_seconds("recorded_at") / 3600).cast("long")).checkpoint()
         ids = rows.select("hour", "sample_id").withColumn("first_batch", F.lit(batch_id).cast("long"))
         before = seen.read(seen.buckets_of(ids))
         new = rows.join(before.filter(F.col("first_batch") != batch_id), ["hour", "sample_id"], "left_anti").drop("hour")
@@ -159,7 +160,7 @@ def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
             F.max("last_key").alias("last_key"), F.max_by("last_value", "last_key").alias("last_value"),
         ))
 
-    stream = spark.readStream.schema(METRIC_SAMPLES).option("maxFilesPerTrigger", 1).parquet(_folder_of(spark, base, "metric_samples"))
+    stream = _file_stream(spark, table_path(base, "metric_samples"), METRIC_SAMPLES)
     drain(stream, run_batch, f"{root}/checkpoint")
     s = summary.read()
     counters = s.filter(F.col("kind") == "counter").select("window_start", F.col("name").alias("metric"), "kind", F.col("sum").alias("value"))
@@ -174,14 +175,9 @@ def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     return counters.unionByName(gauges).unionByName(obs)
 
 
-def _folder_of(spark: SparkSession, base: str, name: str) -> str:
-    """A folder holding the table's files, as the file stream source needs one (a file is linked in)."""
-    import os
-
-    path = table_path(base, name)
-    if os.path.isdir(path):
-        return path
-    folder = scratch_path(spark, f"{name}-stream-input")
-    os.makedirs(folder, exist_ok=True)
-    os.symlink(os.path.abspath(path), os.path.join(folder, os.path.basename(path)))
-    return folder
+def _file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The files of a table as a stream; a table may be a folder or a single file of its parent folder."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(1, spark.sparkContext.defaultParallelism))
+    single = any(f.rstrip("/").endswith(f"/{name}") for f in spark.read.schema(schema).parquet(path).inputFiles())
+    return reader.option("pathGlobFilter", name).parquet(folder) if single else reader.parquet(path)

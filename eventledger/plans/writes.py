@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventledger.operators.keys import with_idempotency_key
 from eventledger.operators.merge import insert_ignore, merge_rows, reconcile, resolve_duplicates
-from eventledger.plans.common import envelopes, table, with_metadata, with_presence
+from eventledger.plans.common import envelopes, rewritten, table, with_metadata, with_presence
 from eventledger.plans.routing import routed
 
 KEY = ["stream_name", "stream_sequence"]
@@ -25,14 +25,14 @@ def insert_ignore_events(spark: SparkSession, base: str) -> DataFrame:
     """New stream positions added to the event table; stored rows and first arrivals win."""
     cols = KEY + ["subject", "message_id", "received_at_epoch_ns"]
     target = table(spark, base, "stored_events").select(*cols)
-    return insert_ignore(target, _incoming(spark, base), KEY, cols)
+    return rewritten(insert_ignore(target, _incoming(spark, base), KEY, cols), "insert-ignore")
 
 
 def merge_events(spark: SparkSession, base: str) -> DataFrame:
     """Upsert of incoming messages updating only priority and receive time."""
     cols = KEY + ["subject", "message_id", "priority", "received_at_epoch_ns"]
     target = table(spark, base, "stored_events").select(*cols)
-    return merge_rows(target, _incoming(spark, base), KEY, cols, ["priority", "received_at_epoch_ns"])
+    return rewritten(merge_rows(target, _incoming(spark, base), KEY, cols, ["priority", "received_at_epoch_ns"]), "merge")
 
 
 def duplicate_resolution(spark: SparkSession, base: str) -> DataFrame:

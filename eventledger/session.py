@@ -1,14 +1,15 @@
 """Spark session helpers.
 
 Jobs never create their own session on a cluster; they take the caller's.  ``local_session`` exists for
-tests and small local runs, and ``checkpoint_dir`` resolves where lineage may be cut: the cluster's
-``spark.checkpoint.dir`` when it is set, otherwise a fresh folder only for local runs.
+tests and small local runs, and ``ensure_checkpoint_dir`` resolves where lineage may be cut: the cluster's
+``spark.checkpoint.dir`` when it is set, otherwise a fresh folder, for local runs only.
 """
 
 from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,25 +72,25 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only when none is configured."""
+    """The folder that the driver and all executors share for checkpoints and working tables.
+
+    It is the configured ``spark.checkpoint.dir``, else the folder already set on the context.  A local session
+    without either gets a private folder; a cluster must name one, since its machines don't share local folders.
+    """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    path = tempfile.mkdtemp(prefix="eventledger-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    if not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventledger-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint location for intermediate tables of one job."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    path = os.path.join(base, f"{name}-{os.getpid()}-{os.urandom(6).hex()}")
-    return path
+    """URI of a fresh folder under the shared checkpoint location, for the working tables of one job."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base if ':' in base else 'file://' + os.path.abspath(base)}/{name}-{uuid.uuid4().hex}"

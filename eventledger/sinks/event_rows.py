@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventledger.functions.text import canonical_json
 from eventledger.operators.snapshot import sorted_header_map
 from eventledger.sources.tables import EVENT_COLUMNS
 
-JSON_OPTS = {"ignoreNullFields": "false"}
-
 
 def custody_struct(algorithm: str = "sha256", key_id: str = "custody-2026") -> Column:
     return F.struct(
@@ -42,7 +41,7 @@ def _security_json() -> Column:
         s["releasability"].alias("releasability"),
         s["retention_category"].alias("retention_category"),
     )
-    return F.when(s["present"] & s["valid"], F.to_json(doc, JSON_OPTS))
+    return F.when(s["present"] & s["valid"], canonical_json(doc))
 
 
 def to_event_rows(df: DataFrame, stored_at: Column, label_separator: str = ";", with_custody: bool = True, keep: tuple[str, ...] = ("arrival",)) -> DataFrame:
@@ -66,7 +65,7 @@ def to_event_rows(df: DataFrame, stored_at: Column, label_separator: str = ";",
         "stored_at_epoch_ns": F.unix_micros(stored) * 1000,
         "payload_json": F.col("value_json"),
         "headers_json": F.to_json(sorted_header_map(F.col("header_entries"))),
-        "metadata_json": F.to_json(snap.withField("timestamps", snap["timestamps"].withField("stored_at_epoch_ns", F.unix_micros(stored) * 1000)), JSON_OPTS),
+        "metadata_json": canonical_json(snap.withField("timestamps", snap["timestamps"].withField("stored_at_epoch_ns", F.unix_micros(stored) * 1000))),
         "mission_metadata_json": F.col("context"),
         "security_labels_json": _security_json() if has_sec else F.lit(None).cast("string"),
     }

@@ -22,11 +22,21 @@ class RequiredTargetFailed(RuntimeError):
     pass
 
 
+def deliver(rows: DataFrame, writers: dict[str, Writer], optional_timeout_s: float = 600.0, attempts: int = 3) -> DataFrame:
+    """``write_fan_out``, again for the whole batch while a required target fails, at most ``attempts`` times."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return write_fan_out(rows, writers, optional_timeout_s).checkpoint()
+        except RequiredTargetFailed:
+            if attempt == attempts:
+                raise
+    raise ValueError("at least one attempt is needed")
+
+
 def write_fan_out(rows: DataFrame, writers: dict[str, Writer], optional_timeout_s: float = 600.0) -> DataFrame:
     """``rows`` has one row per (message, sink) with ``arrival``, ``sink``, ``required``; returns
     ``arrival, sink, required, status`` (``committed``, ``failed`` or ``timed_out``)."""
     spark = rows.sparkSession
-    sc = spark.sparkContext
     required = {r[0]: bool(r[1]) for r in rows.groupBy("sink").agg(F.max(F.col("required").cast("int"))).collect()}
 
     def run(sink: str, tag: str):
@@ -52,9 +62,8 @@ def write_fan_out(rows: DataFrame, writers: dict[str, Writer], optional_timeout_
                 results[sink], statuses[sink] = None, "timed_out"
             except Exception:
                 if required.get(sink):
-                    raise RequiredTargetFailed(f"required target {sink} failed")
+                    raise RequiredTargetFailed(f"required target {sink} failed") from None
                 results[sink], statuses[sink] = None, "failed"
-    del sc
     parts = []
     for sink in writers:
         sub = rows.filter(F.col("sink") == sink).select("arrival", "sink", "required")

@@ -67,21 +67,17 @@ def write_http(requests: DataFrame, client_factory: Callable[[], object], max_at
                 out.append((int(row.arrival), row.idempotency_key, status, attempts, outcome))
             yield pd.DataFrame(out, columns=["arrival", "idempotency_key", "status", "attempts", "outcome"])
 
-    return reqs.mapInPandas(send, "arrival bigint, idempotency_key string, status int, attempts int, outcome string")
+    return reqs.mapInPandas(send, "arrival bigint, idempotency_key string, status int, attempts int, outcome string").checkpoint()
 
 
-def chunk_records(records: DataFrame, max_records: int = 100, max_bytes: int = 4 * 1024 * 1024, rows_per_group: int = 50_000) -> DataFrame:
+def chunk_records(records: DataFrame, max_records: int = 100, max_bytes: int = 4 * 1024 * 1024, rows_per_group: int = 5_000) -> DataFrame:
     """Adds ``chunk_id``: records grouped for sending, at most ``max_records`` and ``max_bytes`` each.
 
-    Records (one per key) are spread over hash groups of about ``rows_per_group`` rows; each group packs
-    its records greedily in key order on one executor.  Chunk ids are ``group * 1e9 + n``.
+    Records (one per key) are spread over hash groups of about ``rows_per_group`` rows.  Only their keys and sizes
+    are packed, greedily in key order; the bodies are joined back.  Chunk ids are ``group * 1e9 + n``.
     """
-    total = records.count()
-    groups = max(1, -(-total // rows_per_group))
-    g = records.withColumn("_group", F.pmod(F.xxhash64("record_key"), F.lit(groups)))
-    from pyspark.sql import types as T
-
-    schema = T.StructType(list(g.schema.fields) + [T.StructField("chunk_id", T.LongType())])
+    groups = max(1, -(-records.count() // rows_per_group))
+    sizes = records.select("record_key", "record_bytes", F.pmod(F.xxhash64("record_key"), F.lit(groups)).alias("_group"))
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("record_key")
@@ -93,9 +89,9 @@ def chunk_records(records: DataFrame, max_records: int = 100, max_bytes: int = 4
             ids.append(base + n)
             count += 1
             size += int(b)
-        return pdf.assign(chunk_id=ids)
+        return pd.DataFrame({"record_key": pdf["record_key"], "chunk_id": ids})
 
-    return g.groupBy("_group").applyInPandas(pack, schema).drop("_group")
+    return records.join(sizes.groupBy("_group").applyInPandas(pack, "record_key string, chunk_id long"), "record_key")
 
 
 def write_batches(chunks: DataFrame, client_factory: Callable[[], object]) -> DataFrame:
@@ -109,7 +105,7 @@ def write_batches(chunks: DataFrame, client_factory: Callable[[], object]) -> Da
         return pd.DataFrame([(int(pdf["chunk_id"].iloc[0]), len(records), accepted, duplicate, accepted + duplicate == len(records))],
                             columns=["chunk_id", "sent", "accepted", "duplicate", "ok"])
 
-    return chunks.groupBy("chunk_id").applyInPandas(send, "chunk_id long, sent long, accepted long, duplicate long, ok boolean")
+    return chunks.groupBy("chunk_id").applyInPandas(send, "chunk_id long, sent long, accepted long, duplicate long, ok boolean").checkpoint()
 
 
 def to_record_batches(df: DataFrame, max_record_bytes: int = 262_144) -> DataFrame:

@@ -167,9 +167,13 @@ class AppendTable:
         self.root = root.rstrip("/")
         self.fs = _FS(spark, self.root)
 
+    def has(self, batch_id: int) -> bool:
+        return self.fs.exists(f"{self.root}/_committed/{batch_id:020d}")
+
     def append_batch(self, batch_id: int, rows: DataFrame) -> bool:
+        """Write and commit one batch; False when it was committed before."""
         marker = f"{self.root}/_committed/{batch_id:020d}"
-        if self.fs.exists(marker):
+        if self.has(batch_id):
             return False
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(f"{self.root}/attempts/{attempt}")
@@ -178,25 +182,19 @@ class AppendTable:
         self.fs.publish(tmp, marker)
         return True
 
-    def committed(self) -> dict[int, str]:
-        out = {}
-        for name in self.fs.list_names(f"{self.root}/_committed", ""):
-            if name.isdigit():
-                out[int(name)] = self.fs.read_text(f"{self.root}/_committed/{name}").strip()
-        return out
-
     def batches(self) -> list[int]:
-        return sorted(self.committed())
+        return sorted(int(n) for n in self.fs.list_names(f"{self.root}/_committed", "") if n.isdigit())
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        done = self.committed()
-        if not done:
+    def read(self, schema: T.StructType | None = None, only: list[int] | None = None) -> DataFrame:
+        """The rows of all committed batches, or of those in ``only``, with their ``batch_id``."""
+        attempts = [self.fs.read_text(f"{self.root}/_committed/{b:020d}").strip() for b in (self.batches() if only is None else only)]
+        if not attempts:
             empty = T.StructType(list((schema or T.StructType()).fields) + [T.StructField("batch_id", T.LongType())])
             return self.spark.createDataFrame([], empty)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        paths = [f"{self.root}/attempts/{a}" for a in done.values()]
+        paths = [f"{self.root}/attempts/{a}" for a in attempts]
         return reader.parquet(*paths).withColumn(
             "batch_id", F.regexp_extract(F.col("_metadata.file_path"), r"/attempts/([0-9]+)-", 1).cast("long")
         )

@@ -23,21 +23,26 @@ class ParquetLogClient:
     def _dataset(self):
         import pyarrow.dataset as ds
 
-        return ds.dataset(self.path, format="parquet")
+        return ds.dataset(self.path, format=ds.ParquetFileFormat(coerce_int96_timestamp_unit="us"))
+
+    def _bounds(self) -> list[int]:
+        """Smallest and largest position of every row group, from the files' footers."""
+        found = []
+        for fragment in self._dataset().get_fragments():
+            for group in fragment.row_groups:
+                known = (group.statistics or {}).get(self.column)
+                if known:
+                    found += [known["min"], known["max"]]
+                elif group.num_rows:  # a file without statistics: read this one column of the row group
+                    values = fragment.subset(row_group_ids=[group.id]).to_table(columns=[self.column])[self.column].drop_null()
+                    found += [v for v in (min(values.to_pylist(), default=None), max(values.to_pylist(), default=None)) if v is not None]
+        return found
 
     def first(self) -> int:
-        import pyarrow.compute as pc
-
-        t = self._dataset().to_table(columns=[self.column])
-        v = pc.min(t[self.column]).as_py()
-        return 0 if v is None else int(v)
+        return int(min(self._bounds(), default=0))
 
     def end(self) -> int:
-        import pyarrow.compute as pc
-
-        t = self._dataset().to_table(columns=[self.column])
-        v = pc.max(t[self.column]).as_py()
-        return 0 if v is None else int(v) + 1
+        return int(max(self._bounds(), default=-1)) + 1
 
     def fetch(self, lo: int, hi: int):
         import pyarrow.dataset as ds
@@ -71,13 +76,11 @@ class _Reader(DataSourceStreamReader):
         """
         if not self.progress_path:
             return None
-        import os
+        from pyarrow import fs
 
-        try:
-            names = [n for n in os.listdir(self.progress_path) if n.isdigit()]
-        except OSError:
-            return None
-        return max(int(n) for n in names) if names else None
+        store, path = fs.FileSystem.from_uri(self.progress_path)
+        files = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
+        return max((int(f.base_name) for f in files if f.base_name.isdigit()), default=None)
 
     def initialOffset(self) -> dict:
         self._start = self.client.first()
@@ -114,12 +117,11 @@ class _Reader(DataSourceStreamReader):
     def commit(self, end: dict) -> None:
         self._last = max(self._last or 0, int(end["next"]))
         if self.progress_path:
-            import os
+            from pyarrow import fs
 
-            os.makedirs(self.progress_path, exist_ok=True)
-            marker = os.path.join(self.progress_path, f"{int(end['next']):020d}")
-            if not os.path.exists(marker):
-                open(marker, "x").close()
+            store, path = fs.FileSystem.from_uri(self.progress_path)
+            store.create_dir(path)
+            store.open_output_stream(f"{path}/{int(end['next']):020d}").close()
 
 
 class OrderedLogSource(DataSource):
@@ -170,4 +172,3 @@ def read_log_stream(spark, path: str, schema, order_column: str = "arrival", row
     if rows_per_batch:
         reader = reader.option("rowsPerBatch", str(rows_per_batch))
     return reader.load()
-

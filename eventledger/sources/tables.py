@@ -198,21 +198,6 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-CONFIG_TABLES = {"keyring", "route_rules"}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row stages every core when a scan yields fewer splits than the cluster has.
-
-    A large log is read as thousands of splits and is left alone; a small file (a single row group is a
-    single split) is spread round-robin, which costs one shuffle of a small table.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read ``{base}/{name}.parquet`` with its declared schema (no inference, no sampling)."""
     from eventledger.session import ship_package
@@ -223,12 +208,4 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.parquet(table_path(base, name))
-    return df if name in CONFIG_TABLES else spread(df)
-
-
-def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the same table as a stream; files are the unit of progress."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, name))
+    return df

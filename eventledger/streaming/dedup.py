@@ -3,11 +3,11 @@
 Rows are taken in arrival order; a row is dropped when the last kept row with the same idempotency key
 was received at most ``horizon`` before it.  Rows without a key are always kept.
 
-State is keyed by a hash bucket of the idempotency key (``buckets`` groups), so one Python call handles
-every key of a bucket in a micro-batch.  A bucket's state maps keys to the receive time of their last
-kept row; keys older than the horizon are pruned on every call, and the whole bucket times out (event
-time) once the watermark passes its newest key plus the horizon.  State therefore stays bounded by the
-keys seen within one horizon.  Beyond the horizon, keyed writes (insert-ignore) remain the guarantee.
+State is keyed by a hash bucket of the idempotency key (``buckets`` groups, fixed when the stream first
+starts), so one Python call handles every key of a bucket in a micro-batch.  A bucket's state maps keys to the
+receive time of their last kept row.  No watermark stands before the state, so late rows are judged like all others;
+a key is forgotten once it lies ``horizon`` plus ``lateness`` behind the newest row of its bucket.  State is thus
+bounded by the keys of that time; for rows still later, keyed writes (insert-ignore) remain the guarantee.
 """
 
 from __future__ import annotations
@@ -23,11 +23,8 @@ OUT_SCHEMA = "arrival bigint, idempotency_key string, received_at timestamp"
 STATE_SCHEMA = "keys array<string>, last_kept_us array<bigint>"
 
 
-def _dedupe_bucket(horizon_us: int):
+def _dedupe_bucket(horizon_us: int, keep_us: int):
     def fn(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
         last: dict[str, int] = {}
         if state.exists:
             keys, times = state.get
@@ -44,10 +41,9 @@ def _dedupe_bucket(horizon_us: int):
             else:
                 keep.append(True)
                 last[key] = int(rec_us)
-        newest = int(rows["received_us"].max())
-        last = {k: t for k, t in last.items() if newest - t <= horizon_us}
+        newest = max(int(rows["received_us"].max()), *last.values())
+        last = {k: t for k, t in last.items() if newest - t <= keep_us}
         state.update((list(last.keys()), list(last.values())))
-        state.setTimeoutTimestamp(max(last.values()) // 1000 + horizon_us // 1000 + 1)
         out = rows[keep]
         if len(out):
             yield out[["arrival", "idempotency_key", "received_at"]]
@@ -55,7 +51,7 @@ def _dedupe_bucket(horizon_us: int):
     return fn
 
 
-def deduplicate_stream(keyed: DataFrame, horizon_seconds: int = 600, key: str = "idempotency_key", buckets: int = 64) -> DataFrame:
+def deduplicate_stream(keyed: DataFrame, horizon_seconds: int = 600, key: str = "idempotency_key", buckets: int = 512, lateness_seconds: int = 86_400) -> DataFrame:
     """Kept rows of a stream with ``arrival``, ``key`` and ``received_at`` columns."""
     horizon_us = horizon_seconds * 1_000_000
     base = keyed.select("arrival", F.col(key).alias("idempotency_key"), "received_at")
@@ -63,10 +59,9 @@ def deduplicate_stream(keyed: DataFrame, horizon_seconds: int = 600, key: str =
         base.filter(F.col("idempotency_key").isNotNull())
         .withColumn("received_us", F.unix_micros("received_at"))
         .withColumn("_bucket", F.pmod(F.xxhash64("idempotency_key"), F.lit(buckets)))
-        .withWatermark("received_at", f"{horizon_seconds} seconds")
     )
     kept = with_key.groupBy("_bucket").applyInPandasWithState(
-        _dedupe_bucket(horizon_us), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _dedupe_bucket(horizon_us, horizon_us + lateness_seconds * 1_000_000), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     no_key = base.filter(F.col("idempotency_key").isNull())
     return kept.unionByName(no_key)

@@ -4,9 +4,9 @@
 
 1. the prepared batch is checkpointed once, so both writes see the same rows even if an executor is
    lost and the batch is recomputed (clocks and nonces would otherwise change);
-2. dead letters are written to the batch's own folder (rewriting a batch replaces it);
-3. accepted rows with a stream position are merged into the keyed table, last arrival winning, and the
-   new version is published atomically with the batch id.
+2. dead letters are appended to their table;
+3. accepted rows with a stream position are added to the event table, last arrival winning.
+Both writes are committed under the batch id.
 A stream's offsets are committed by Spark only after ``run_batch`` returns, so a failure replays the
 batch and the batch-id checks make the replay harmless.  With no dead-letter target a batch holding
 rejected rows fails instead of skipping them.
@@ -18,24 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventledger.operators.gates import dead_letter_records
-from eventledger.operators.merge import last_per_key
 from eventledger.operators.pipeline import IngestConfig, prepare
 from eventledger.sinks.event_rows import to_event_rows
-from eventledger.sinks.table import AppendTable, KeyedTable
-from eventledger.sources.tables import EVENT_COLUMNS, STORED_EVENTS
-
-KEYS = ["stream_name", "stream_sequence"]
-
-
-def merge_last_arrival(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keys with incoming rows take the last arrival's row; other keys keep the current row."""
-    last = last_per_key(incoming, KEYS, ["arrival"], EVENT_COLUMNS)
-    kept = current.join(incoming.select(*KEYS).distinct(), KEYS, "left_anti")
-    return kept.select(*EVENT_COLUMNS).unionByName(last.select(*EVENT_COLUMNS))
+from eventledger.sinks.event_table import EventTable
+from eventledger.sinks.table import AppendTable
 
 
 class IngestJob:
-    def __init__(self, spark: SparkSession, table: KeyedTable, dead_letters: AppendTable | None, keyring: DataFrame, cfg: IngestConfig):
+    def __init__(self, spark: SparkSession, table: EventTable, dead_letters: AppendTable | None, keyring: DataFrame, cfg: IngestConfig):
         self.spark = spark
         self.table = table
         self.dead_letters = dead_letters
@@ -61,26 +51,8 @@ class IngestJob:
         if n_rejected:
             self.dead_letters.append_batch(batch_id, dead_letter_records(rejected, dead_lettered_at=F.col("received_at")))
         rows = to_event_rows(accepted, F.col("received_at") + F.expr(f"INTERVAL {int(self.cfg.store_delay_seconds)} SECONDS"))
-        applied = self.table.merge_batch(batch_id, rows, merge_last_arrival)
+        applied = self.table.apply_batch(batch_id, rows)
         return {"batch_id": batch_id, "rejected": n_rejected, "applied": applied}
 
     def for_each_batch(self):
         return lambda df, batch_id: self.run_batch(df, int(batch_id))
-
-
-def event_table(spark: SparkSession, root: str, buckets: int = 64, sequence_range: int = 1_000_000) -> KeyedTable:
-    """The event table, placed by stream hash and by ranges of ``sequence_range`` stream positions.
-
-    New messages have the newest positions of their stream, so an ingest batch rewrites only the newest
-    range of each stream it touches; redeliveries and backfills touch older ranges only when they occur.
-    """
-    return KeyedTable(spark, root, STORED_EVENTS, KEYS, buckets, bucket_keys=["stream_name"],
-                      range_key="stream_sequence", range_size=sequence_range)
-
-
-def load_initial(table: KeyedTable, stored: DataFrame) -> None:
-    """Start a table from existing event rows (one row per key: the first write), as batch -1."""
-    from eventledger.operators.merge import compact_event_table
-
-    compacted = compact_event_table(stored).filter(F.col("stream_name").isNotNull() & F.col("stream_sequence").isNotNull())
-    table.merge_batch(-1, compacted, lambda current, inc: inc)

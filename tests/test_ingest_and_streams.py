@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventledger.plans import settings
+from eventledger.sinks.event_table import EventTable
 from eventledger.sinks.table import AppendTable, KeyedTable
 from eventledger.sources.ordered import read_log_stream
 from eventledger.sources.tables import BROKER_MESSAGES, read_table, table_path
 from eventledger.streaming.dedup import deduplicate_stream
-from eventledger.streaming.ingest import IngestJob, event_table, load_initial
+from eventledger.streaming.ingest import IngestJob
 from eventledger.streaming.run import drain
 from eventledger.operators.envelope import normalize_messages, with_payload_presence
 from eventledger.operators.keys import with_idempotency_key
@@ -39,8 +40,7 @@ def test_keyed_table_batches_are_idempotent(spark):
 
 
 def _job(spark, small, root):
-    tbl = event_table(spark, f"{root}/events", buckets=8)
-    load_initial(tbl, read_table(spark, small, "stored_events"))
+    tbl = EventTable(spark, f"{root}/events", read_table(spark, small, "stored_events"))
     dl = AppendTable(spark, f"{root}/dl")
     return IngestJob(spark, tbl, dl, read_table(spark, small, "keyring"), settings.INGEST), tbl, dl
 
@@ -67,10 +67,10 @@ def test_ingest_law_and_rerun(spark, small, batch_result):
     assert merged + n_dead == raw.count()
     # target keys without accepted rows are kept
     assert stored_keys.join(events, ["stream_name", "stream_sequence"], "left_anti").count() == 0
-    before = sorted(tuple(r) for r in events.select(*COMPARED).collect())
+    before = sorted((tuple(r) for r in events.select(*COMPARED).collect()), key=str)
     job = IngestJob(spark, tbl, dl, read_table(spark, small, "keyring"), settings.INGEST)
     assert job.run_batch(raw, 0)["applied"] is False
-    assert sorted(tuple(r) for r in tbl.read().select(*COMPARED).collect()) == before
+    assert sorted((tuple(r) for r in tbl.read().select(*COMPARED).collect()), key=str) == before
 
 
 def test_stream_equals_batch_across_a_failure(spark, small, batch_result):
@@ -92,14 +92,14 @@ def test_stream_equals_batch_across_a_failure(spark, small, batch_result):
     with pytest.raises(Exception):
         drain(stream(), flaky, f"{root}/ckpt")
     drain(stream(), job.for_each_batch(), f"{root}/ckpt")
-    got = sorted(tuple(r) for r in tbl.read().select(*COMPARED).collect())
-    want = sorted(tuple(r) for r in tbl_batch.read().select(*COMPARED).collect())
+    got = sorted((tuple(r) for r in tbl.read().select(*COMPARED).collect()), key=str)
+    want = sorted((tuple(r) for r in tbl_batch.read().select(*COMPARED).collect()), key=str)
     assert got == want
 
 
 def test_missing_dead_letter_target_fails_the_batch(spark, small):
     root = fresh("nodl")
-    tbl = event_table(spark, f"{root}/events", buckets=4)
+    tbl = EventTable(spark, f"{root}/events")
     job = IngestJob(spark, tbl, None, read_table(spark, small, "keyring"), settings.INGEST)
     with pytest.raises(RuntimeError):
         job.run_batch(read_table(spark, small, "broker_messages"), 0)
@@ -194,3 +194,46 @@ def test_keyed_table_keeps_its_bucket_count(spark):
     reopened.merge_batch(1, spark.createDataFrame([(3, 1)], schema), add)
     got = {r["k"]: r["v"] for r in reopened.read().collect()}
     assert reopened.buckets == 4 and got[3] == 2 and len(got) == 20
+
+
+def _folder_bytes(folder):
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+
+def test_batches_write_what_they_bring_and_compaction_changes_nothing(spark, small):
+    root = fresh("small-batch")
+    job, tbl, _ = _job(spark, small, root)
+    raw = read_table(spark, small, "broker_messages")
+    job.run_batch(raw, 0)
+    whole = _folder_bytes(f"{root}/events")
+    job.run_batch(raw.where("arrival % 100 = 0"), 1)
+    assert _folder_bytes(f"{root}/events") - whole < whole / 8
+    before = sorted((tuple(r) for r in tbl.read().collect()), key=str)
+    tbl.compact()
+    assert tbl.compacted.batches() == [1] and sorted((tuple(r) for r in tbl.read().collect()), key=str) == before
+
+
+def test_stored_rows_without_a_position_survive(spark, odd):
+    stored = read_table(spark, odd, "stored_events")
+    job = IngestJob(spark, tbl := EventTable(spark, f"{fresh('null-position')}/events", stored), AppendTable(spark, fresh("null-dl")), read_table(spark, odd, "keyring"), settings.INGEST)
+    job.run_batch(read_table(spark, odd, "broker_messages"), 0)
+    no_position = "stream_name is null or stream_sequence is null"
+    expected = stored.where(no_position).distinct()
+    assert expected.count() > 0 and tbl.read().where(no_position).exceptAll(expected).count() == 0 == expected.exceptAll(tbl.read()).count()
+
+
+def test_late_rows_with_new_keys_are_kept(spark):
+    import datetime as dt
+
+    from tests.helpers import T0, frame, message
+
+    log = fresh("late-log")
+    rows = [message(i, seq=i, received_at=T0 + dt.timedelta(minutes=m)) for i, m in enumerate([0, 200, 201, 115, 116, 203, 0])]
+    rows += [message(7, seq=0, received_at=T0 + dt.timedelta(minutes=5)), message(8, seq=3, received_at=T0 + dt.timedelta(minutes=126))]
+    frame(spark, rows).repartition(1).sortWithinPartitions("arrival").write.mode("append").parquet(log)
+    for per_batch in (1, 4, 100):
+        root = fresh("late")
+        keyed = with_idempotency_key(with_payload_presence(normalize_messages(read_log_stream(spark, log, BROKER_MESSAGES, rows_per_batch=per_batch, progress_path=f"{root}/progress"))))
+        out = AppendTable(spark, f"{root}/out")
+        drain(deduplicate_stream(keyed, 600), lambda df, bid, out=out: out.append_batch(int(bid), df), f"{root}/ckpt")
+        assert sorted(r["arrival"] for r in out.read().collect()) == [0, 1, 2, 3, 4, 5, 6, 8]

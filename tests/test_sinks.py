@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventledger.sinks.documents import DirectoryStore, sanitize_component, write_documents
+from eventledger.sinks.documents import FolderStore, sanitize_component, write_documents
 from eventledger.sinks.remote import chunk_records, write_batches, write_http
 
 
@@ -27,19 +27,19 @@ def test_sanitized_names_are_safe_and_bounded(spark):
 def test_documents_written_once_and_rerun_writes_nothing(spark):
     root = fresh("docs")
     recs = spark.createDataFrame([("a/1.json", 3, "v3"), ("a/1.json", 1, "v1"), ("b/2.json", 2, "v2")], "key string, arrival bigint, value string")
-    out = {(r["key"], r["arrival"]): r["outcome"] for r in write_documents(recs, lambda: DirectoryStore(root)).collect()}
+    out = {(r["key"], r["arrival"]): r["outcome"] for r in write_documents(recs, lambda: FolderStore(root)).collect()}
     assert out == {("a/1.json", 1): "written", ("a/1.json", 3): "duplicate", ("b/2.json", 2): "written"}
     assert open(os.path.join(root, "a/1.json")).read() == "v1"
-    again = {r["outcome"] for r in write_documents(recs, lambda: DirectoryStore(root)).collect()}
+    again = {r["outcome"] for r in write_documents(recs, lambda: FolderStore(root)).collect()}
     assert again == {"skipped", "duplicate"}
 
 
 def test_missing_sidecar_is_repaired(spark):
     root = fresh("side")
     recs = spark.createDataFrame([("o.json", 1, "obj", "o.meta.json", "meta")], "key string, arrival bigint, value string, sk string, sv string")
-    write_documents(recs, lambda: DirectoryStore(root), sidecar_key="sk", sidecar_value="sv").collect()
+    write_documents(recs, lambda: FolderStore(root), sidecar_key="sk", sidecar_value="sv").collect()
     os.unlink(os.path.join(root, "o.meta.json"))
-    out = write_documents(recs, lambda: DirectoryStore(root), sidecar_key="sk", sidecar_value="sv").collect()
+    out = write_documents(recs, lambda: FolderStore(root), sidecar_key="sk", sidecar_value="sv").collect()
     assert out[0]["outcome"] == "sidecar_repaired" and os.path.exists(os.path.join(root, "o.meta.json"))
 
 
