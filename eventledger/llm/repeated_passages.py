@@ -1,10 +1,10 @@
 """Removal of passages that an earlier document already holds, by a sparse, distributed suffix array.
 
 Every window of ``length`` bytes picks one suffix that starts inside it, by its content alone, so equal windows of two
-documents pick equal suffixes and about one suffix in ``length / 3`` bytes is enough.  Splitters sampled from the
-suffixes' leading bytes deal them into ranges; each range is sorted by multikey quicksort, and windows around equal
-suffixes are compared.  A suffix so frequent that it fills several ranges is compared within each of them first, and
-what is left of it across them.
+documents pick equal suffixes and about one suffix in ``length / 3`` bytes is enough.  Only suffixes whose hash
+several documents share go on.  Splitters sampled from the suffixes' leading bytes deal those into ranges; each range is
+sorted by multikey quicksort, and windows around equal suffixes are compared.  A suffix so frequent that it fills several
+ranges is compared within each of them first, and what is left of it across them.
 """
 
 from __future__ import annotations
@@ -15,19 +15,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventledger.llm.tables import read, stored
-from eventledger.llm.text_arrays import buffers, mix, slices
+from eventledger.llm.text_arrays import buffers, mix, slices, span_hashes
 
 LENGTH = 50
 #: Bytes of text behind one range of suffixes, and behind one group of documents when passages are cut out.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 #: About how many documents the splitters are drawn from, and the longest text among them.
 SAMPLED_DOCUMENTS, SAMPLED_LENGTH = 1500, 20_000
 
+_ZSTD = pa.Codec("zstd", compression_level=3)
+_RUN = ("i8", "i8", "i8")  # document, first window, number of windows
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 
 
@@ -112,13 +115,85 @@ def window_hashes(contexts: np.ndarray, low: np.ndarray, count: np.ndarray, leng
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    return pa.compress(b"".join(a.tobytes() for a in arrays), codec="zstd", asbytes=True)
+    """Arrays of one length, compressed byte position by byte position."""
+    planes = (np.ascontiguousarray(a).view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() if a.dtype.kind != "V" else a.tobytes() for a in arrays)
+    return _ZSTD.compress(b"".join(planes), asbytes=True)
 
 
 def _unpack(raw: bytes, n: int, *kinds: str) -> list[np.ndarray]:
-    sizes = [np.dtype(k).itemsize * n for k in kinds]
-    data = pa.decompress(raw, decompressed_size=sum(sizes), codec="zstd", asbytes=True)
-    return [np.frombuffer(data, k, n, sum(sizes[:i])) for i, k in enumerate(kinds)]
+    sizes = [np.dtype(k).itemsize for k in kinds]
+    data = np.frombuffer(_ZSTD.decompress(raw, decompressed_size=sum(sizes) * n, asbytes=True), np.uint8)
+    out, start = [], 0
+    for kind, size in zip(kinds, sizes, strict=True):
+        part = data[start : start + size * n]
+        out.append(part.view(kind) if kind[0] == "V" else np.ascontiguousarray(part.reshape(size, n).T).view(kind).ravel())
+        start += size * n
+    return out
+
+
+def _unpack_all(rows: list[dict], *kinds: str) -> list[np.ndarray]:
+    parts = [_unpack(r["packed"], r["n"], *kinds) for r in rows]
+    return [np.concatenate([np.zeros(0, k), *(p[i] for p in parts)]) for i, k in enumerate(kinds)]
+
+
+def _cuts(part: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal values."""
+    if not len(part):
+        return []
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist()
+    return list(zip(starts, [*starts[1:], len(part)], strict=True))
+
+
+def shared_suffixes(texts: DataFrame, shape: Shape, groups: int) -> DataFrame:
+    """Places of the suffixes whose heads several documents hold, packed by ``doc_group``.
+
+    Heads are compared by hash.  What a slice of documents already shares is settled there, so a head costs each slice
+    one row at most however many documents hold it.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, 1):
+                data, offsets = buffers(piece.column(1))
+                suffix, begin, _ = pick_suffixes(data, offsets, shape)
+                row = np.searchsorted(offsets, begin, "right") - 1
+                doc, place = piece.column(0).to_numpy()[row], suffix - offsets[row]
+                key = span_hashes(data, suffix, suffix + shape.head)
+                order = np.argsort(key)
+                key, doc, place = key[order], doc[order], place[order]
+                shared, first = _in_several(key, doc)
+                known = pack_places(doc[shared], place[shared], groups)
+                yield pa.RecordBatch.from_arrays([pc.subtract(-1, known[0]), known[1], known[2]], names=["part", "n", "packed"])
+                ask = ~shared | first
+                key, doc, place = key[ask], doc[ask], place[ask]
+                order = np.argsort(key % np.uint64(groups), kind="stable")
+                part, key, doc, place = (key % np.uint64(groups))[order].astype(np.int64), key[order], doc[order], place[order]
+                cuts = _cuts(part)
+                packed = [_pack(key[a:b] >> np.uint64(16), doc[a:b], place[a:b]) for a, b in cuts]
+                sizes = [b - a for a, b in cuts]
+                yield pa.RecordBatch.from_arrays([pa.array(part[[a for a, _ in cuts]]), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], names=["part", "n", "packed"])
+
+    def answer(table: pa.Table) -> pa.Table:
+        names = ["doc_group", "n", "packed"]
+        if table.column("part")[0].as_py() < 0:  # settled already
+            return pa.table([pc.subtract(-1, table.column("part")), table.column("n"), table.column("packed")], names=names)
+        key, doc, place = _unpack_all(table.to_pylist(), "u8", "i8", "i8")
+        order = np.argsort(key)
+        shared = order[_in_several(key[order], doc[order])[0]]
+        return pa.table(pack_places(doc[shared], place[shared], groups), names=names)
+
+    asked = texts.mapInArrow(deal, "part long, n long, packed binary")
+    return asked.groupBy("part").applyInArrow(answer, "doc_group long, n long, packed binary")
+
+
+def _in_several(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted keys: which of them several documents hold, and which are the first of their kind."""
+    first = np.append(True, key[1:] != key[:-1])[: len(key)]
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return np.zeros(0, bool), first
+    several = np.minimum.reduceat(doc, starts) < np.maximum.reduceat(doc, starts)
+    return np.repeat(several, np.diff(np.append(starts, len(key)))), first
 
 
 def sample_splitters(texts: DataFrame, ranges: int, rows: int, shape: Shape) -> np.ndarray:
@@ -131,37 +206,53 @@ def sample_splitters(texts: DataFrame, ranges: int, rows: int, shape: Shape) ->
     return sample[np.arange(1, ranges) * len(sample) // ranges] if len(sample) else sample
 
 
-def deal_suffixes(texts: DataFrame, splitters: np.ndarray, shape: Shape) -> DataFrame:
-    """Rows of ``part`` (a range) and packed suffixes with their surroundings, document and place."""
+def deal_suffixes(grouped: DataFrame, places: DataFrame, splitters: np.ndarray, shape: Shape) -> DataFrame:
+    """Rows of ``part`` (a range) and packed suffixes with their surroundings, document and place.
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    ``grouped`` has the texts and ``places`` the suffixes that are dealt, both by ``doc_group``.
+    """
+
+    def deal(texts: pa.Table, places: pa.Table) -> pa.Table:
+        doc, start, count = _unpack_all(places.to_pylist(), *_RUN)
+        by_doc = np.argsort(doc, kind="stable")
+        doc, start, count = doc[by_doc], start[by_doc], count[by_doc]
+        wanted_doc = np.repeat(doc, count)
+        wanted_place = np.repeat(start - np.cumsum(count) + count, count) + np.arange(len(wanted_doc))
+        found: list[tuple[np.ndarray, ...]] = []
+        for batch in texts.select(["doc_id", "text"]).combine_chunks().to_batches():
             for piece in slices(batch, 1):
                 data, offsets = buffers(piece.column(1))
                 suffix, begin, count = pick_suffixes(data, offsets, shape)
-                if not len(suffix):
-                    continue
-                row = np.searchsorted(offsets, begin, "right") - 1
-                doc = piece.column(0).to_numpy()[row]
-                head = heads(data, suffix, shape)
-                first, last = np.searchsorted(splitters, head), np.searchsorted(splitters, head, "right")
-                wide = last - first > 1  # ranges that one suffix fills are shared out by document
-                part = np.where(wide, first + 1 + (mix(doc.view(np.uint64)) % np.maximum(1, last - first).astype(np.uint64)).astype(np.int64), last)
-                order = np.lexsort((head, part))
-                padded = np.concatenate([np.zeros(shape.before, np.uint8), data, np.zeros(shape.length, np.uint8)])
-                contexts = np.lib.stride_tricks.sliding_window_view(padded, shape.width)
-                cuts = np.flatnonzero(np.diff(part[order], prepend=-1))
-                parts, sizes, packed = part[order][cuts], [], []
-                for low, high in zip(cuts, [*cuts[1:], len(order)], strict=True):
-                    own = order[low:high]
-                    sizes.append(len(own))
-                    place = (suffix - offsets[row])[own]
-                    packed.append(
-                        _pack(contexts[suffix[own]], doc[own], place, (begin - suffix)[own].astype(np.int16) + shape.before, count[own].astype(np.int16), wide[own])
-                    )
-                yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())], names=["part", "n", "packed"])
-
-    return texts.mapInArrow(deal, "part long, n long, packed binary")
+                ids = piece.column(0).to_numpy()
+                low, high = np.searchsorted(wanted_doc, ids), np.searchsorted(wanted_doc, ids, "right")
+                wanted = np.zeros(len(data) + 1, bool)
+                for i in np.flatnonzero(high > low):
+                    wanted[offsets[i] + wanted_place[low[i] : high[i]]] = True
+                use = wanted[suffix]
+                suffix, begin, count = suffix[use], begin[use], count[use]
+                if len(suffix):
+                    row = np.searchsorted(offsets, begin, "right") - 1
+                    padded = np.concatenate([np.zeros(shape.before, np.uint8), data, np.zeros(shape.length, np.uint8)])
+                    contexts = np.lib.stride_tricks.sliding_window_view(padded, shape.width)[suffix].copy()
+                    low, column = (begin - suffix + shape.before)[:, None], np.arange(shape.width)
+                    contexts[(column < low) | (column >= low + count[:, None] + shape.length - 1)] = 0  # outside its windows
+                    found.append((contexts, heads(data, suffix, shape), ids[row], suffix - offsets[row], low.ravel(), count))
+        if not found:
+            return pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.binary())], names=["part", "n", "packed"])
+        contexts, head, doc, place, low, count = (np.concatenate(x) for x in zip(*found, strict=True))
+        first, last = np.searchsorted(splitters, head), np.searchsorted(splitters, head, "right")
+        wide = last - first > 1  # ranges that one suffix fills are shared out by document
+        part = np.where(wide, first + 1 + (mix(doc.view(np.uint64)) % np.maximum(1, last - first).astype(np.uint64)).astype(np.int64), last)
+        order = np.lexsort((head, part))
+        cuts = _cuts(part[order])
+        packed = []
+        for a, b in cuts:
+            own = order[a:b]
+            rows = contexts[own].view(f"V{shape.width}").ravel()
+            packed.append(_pack(rows, doc[own], place[own], low[own].astype(np.int16), count[own].astype(np.int16), wide[own]))
+        return pa.table([pa.array(part[order][[a for a, _ in cuts]]), pa.array([b - a for a, b in cuts], pa.int64()), pa.array(packed, pa.binary())], names=["part", "n", "packed"])
+
+    return grouped.groupBy("doc_group").cogroup(places.groupBy("doc_group")).applyInArrow(deal, "part long, n long, packed binary")
 
 
 def compare_ranges(dealt: DataFrame, shape: Shape, groups: int) -> DataFrame:
@@ -172,10 +263,7 @@ def compare_ranges(dealt: DataFrame, shape: Shape, groups: int) -> DataFrame:
     schema = "doc_group long, n long, packed binary, hash long, doc_id long, place long"
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        kinds = (f"V{shape.width}", "i8", "i8", "i2", "i2", "?")
-        columns = list(zip(*(_unpack(r["packed"], r["n"], *kinds) for r in rows), strict=True))
-        contexts, doc, place, low, count, wide = (np.concatenate(c) for c in columns)
+        contexts, doc, place, low, count, wide = _unpack_all(table.to_pylist(), f"V{shape.width}", "i8", "i8", "i2", "i2", "?")
         contexts = contexts.view(np.uint8).reshape(len(doc), shape.width)
         order, group = multikey_order(contexts[:, shape.before : shape.before + shape.head])
         starts = np.flatnonzero(np.diff(group, prepend=-1))
@@ -218,10 +306,9 @@ def pack_places(doc: np.ndarray, start: np.ndarray, groups: int) -> list[pa.Arra
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(doc)) - 1 if len(first) else first
     doc, start, count = doc[first], start[first], start[last] - start[first] + 1
-    cuts = np.flatnonzero(np.diff(doc % groups, prepend=-1))
-    ends = [*cuts[1:], len(doc)] if len(cuts) else []
-    packed = [_pack(doc[a:b], start[a:b], count[a:b]) for a, b in zip(cuts, ends, strict=True)]
-    return [pa.array((doc % groups)[cuts], pa.int64()), pa.array([b - a for a, b in zip(cuts, ends, strict=True)], pa.int64()), pa.array(packed, pa.binary())]
+    cuts = _cuts(doc % groups)
+    packed = [_pack(doc[a:b], start[a:b], count[a:b]) for a, b in cuts]
+    return [pa.array((doc % groups)[[a for a, _ in cuts]], pa.int64()), pa.array([b - a for a, b in cuts], pa.int64()), pa.array(packed, pa.binary())]
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH, range_bytes: int = RANGE_BYTES, cut_text: bool = False) -> DataFrame:
@@ -237,7 +324,9 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, range_bytes: int
     size = texts.agg(F.sum(F.octet_length("text").cast("long")).alias("bytes"), F.count("*").alias("rows")).first()
     groups = max(1, math.ceil((size["bytes"] or 0) / range_bytes))
     splitters = sample_splitters(texts, groups, size["rows"], shape)
-    found = stored(compare_ranges(deal_suffixes(texts, splitters, shape), shape, groups), "repeated-windows")
+    shared = stored(shared_suffixes(texts, shape, groups), "shared-suffixes")
+    by_group = texts.withColumn("doc_group", F.expr(f"pmod(doc_id, {groups})"))
+    found = stored(compare_ranges(deal_suffixes(by_group, shared, splitters, shape), shape, groups), "repeated-windows")
     places = found.where("doc_group is not null").select("doc_group", "n", "packed")
     if len(np.unique(splitters)) < len(splitters):
         left = found.where("doc_group is null").select("hash", "doc_id", "place")
@@ -269,8 +358,7 @@ def _single_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def cut_places(rows: pa.Table, places: pa.Table, length: int, cut_text: bool, names: list[str]) -> pa.Table:
     """The documents of one group without the bytes of the given windows."""
-    unpacked = [_unpack(p["packed"], p["n"], "i8", "i8", "i8") for p in places.select(["n", "packed"]).to_pylist()]
-    doc, start, count = (np.concatenate([*c, np.zeros(0, np.int64)]).astype(np.int64) for c in (zip(*unpacked, strict=True) if unpacked else ((), (), ())))
+    doc, start, count = _unpack_all(places.select(["n", "packed"]).to_pylist(), *_RUN)
     order = np.argsort(doc, kind="stable")
     doc, start, end = doc[order], start[order], (start + count + length - 1)[order]
     texts, ids = rows.column("text"), rows.column("doc_id")
