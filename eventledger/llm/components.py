@@ -14,15 +14,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round ties each node's larger neighbours, then its smaller ones, to the smallest neighbour, until only stars
     are left.  A node with very many links costs partial minima and a join that Spark can split, not one task.
     """
-    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "links")
     before = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
-        down = larger.union(least.where("a > least")).distinct()
-        low = down.groupBy("a").agg(F.min("b").alias("least"))
-        links = stored(down.join(low, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).union(low).distinct(), "links")
+        low = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(low, "a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        links = stored(smaller.union(low).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -13,24 +13,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventledger.llm.components import connected_components
 from eventledger.llm.tables import read, stored
 from eventledger.llm.text_arrays import Words, map_texts, mix, repeated
 
-REGISTERS = 128
+REGISTERS = 256
 #: Spacing of the register values, rate of the exponential draws, and largest value.
 SPACING, RATE, TOP = 1.001, 20.0, 65_535
 BAND_ROWS = 8
-#: Each grouping deals all registers into bands of its own.
-GROUPINGS = 2
 #: Pairs whose estimate lies more than so many standard errors below the limit are not verified.
-MARGIN = 4.0
+MARGIN = 3.0
+#: Likeliest partners of each document that are verified before components are formed.
+NEAREST = 3
 
 _FACTORS = np.random.default_rng(23).integers(1, 2**63, REGISTERS, dtype=np.uint64) | np.uint64(1)
-_DEALT = np.concatenate([np.random.default_rng(g).permutation(REGISTERS).reshape(-1, BAND_ROWS) for g in range(GROUPINGS)])
+BANDS = REGISTERS // BAND_ROWS
+#: Documents outside a bucket's main component that one task compares with the bucket at a time.
+BLOCK = 2048
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,17 +113,21 @@ def band_keys(sketches: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _matrix(batch.column(1))
-            keys = np.full((len(rows), len(_DEALT)), np.arange(len(_DEALT)), np.uint64)
-            for k in range(BAND_ROWS):
-                keys = mix(keys + rows[:, _DEALT[:, k]].astype(np.uint64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(np.repeat(np.arange(len(rows)), len(_DEALT))))], names=["bucket", "doc_id"]
-            )
+            keys = _bands(_matrix(batch.column(1)))
+            doc = np.repeat(np.arange(len(keys)), BANDS)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(doc))], names=["bucket", "doc_id"])
 
     return sketches.select("doc_id", "registers").mapInArrow(deal, "bucket long, doc_id long")
 
 
+def _bands(rows: np.ndarray) -> np.ndarray:
+    """A hash of each band of registers, one row per document."""
+    keys = np.full((len(rows), BANDS), np.arange(BANDS), np.uint64)
+    for k in range(BAND_ROWS):
+        keys = mix(keys + rows[:, k::BAND_ROWS].astype(np.uint64))
+    return keys
+
+
 def _matrix(registers: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(registers.to_pylist()), np.uint16).reshape(len(registers), REGISTERS)
 
@@ -189,18 +195,83 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, similarity:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "_a", "_b").mapInArrow(confirm, "a long, b long")
 
 
-def _outside_main(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of each document outside its bucket's main component with the bucket's documents of other components."""
-    placed = buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
+def _marks(sketches: DataFrame) -> DataFrame:
+    """``doc_id`` with a short form of its registers: the band hashes in 32 bits, and four bits of every register."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = _matrix(batch.column(1))
+            low = (mix(rows.astype(np.uint64)) & np.uint64(15)).reshape(len(rows), REGISTERS // 16, 16)
+            bits = np.bitwise_or.reduce(low << np.arange(0, 64, 4, dtype=np.uint64), axis=2)
+            short = np.concatenate([_bands(rows).astype(np.uint32).view(np.uint8), bits.view(np.uint8)], axis=1) if len(rows) else []
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in short], pa.binary())], names=["doc_id", "marks"])
+
+    return sketches.select("doc_id", "registers").mapInArrow(shorten, "doc_id long, marks binary")
+
+
+def _outside_main(buckets: DataFrame, sketches: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each document outside its bucket's main component with similar ones of other components in the bucket.
+
+    Such documents are held in blocks, past which their bucket streams, so a task's memory is bounded and only pairs
+    that look similar leave it, each from the first bucket that it shares.
+    """
+    placed = buckets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    several = placed.groupBy("bucket").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low < _high")
+    placed = stored(placed.join(several.select("bucket"), "bucket"), "open-buckets")  # few of all buckets
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("_parts")).where("_parts > 1")
-    open_rows = stored(placed.join(main, "bucket").select("bucket", "doc_id", "component", F.col("_main.component").alias("main")), "open-buckets")
-    outside = open_rows.where("component <> main").select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("_of_a"))
-    rest = open_rows.select("bucket", F.col("doc_id").alias("b"), F.col("component").alias("_of_b"))
-    pairs = outside.join(rest, "bucket").where("_of_a <> _of_b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("_main"), F.sum("n").alias("_all"))
+    blocks = F.ceil((F.col("_all") - F.col("_main.n")) / BLOCK).cast("int")
+    rows = placed.join(main.select("bucket", F.col("_main.component").alias("_main"), blocks.alias("_blocks")), "bucket").join(_marks(sketches), "doc_id")
+    rows = rows.withColumn("outside", F.col("component") != F.col("_main"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int")
+    held = rows.where("outside").select("bucket", own.alias("block"), F.lit(0).alias("streamed"), "doc_id", "component", "outside", "marks")
+    streamed = rows.select("bucket", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("block"), F.lit(1).alias("streamed"), "doc_id", "component", "outside", "marks")
+    differ = 15 / 16 * (1 - similarity)
+    most = REGISTERS * (differ + MARGIN * math.sqrt(differ * (1 - differ) / REGISTERS))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, block = None, []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            bucket, part, kind, doc, component = (batch.column(i).to_numpy() for i in range(5))
+            outside = batch.column(5).to_numpy(zero_copy_only=False)
+            marks = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+            starts = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1]) | (kind[1:] != kind[:-1])))
+            found = [np.zeros((0, 2), np.int64)]
+            for a, b in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+                if now != (bucket[a], part[a]):
+                    now, block = (bucket[a], part[a]), []
+                rows = doc[a:b], component[a:b], outside[a:b], marks[a:b]
+                if kind[a] == 0:
+                    block.append(rows)
+                elif block:
+                    held = [np.concatenate(x) for x in zip(*block, strict=True)]
+                    for c in range(0, b - a, 512):
+                        found.append(_similar(held, [x[c : c + 512] for x in rows], np.uint64(bucket[a] & 0xFFFFFFFF), most))
+            pairs = np.concatenate(found)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.min(1)), pa.array(pairs.max(1))], names=["a", "b"])
+
+    ordered = held.union(streamed).repartition("bucket", "block").sortWithinPartitions("bucket", "block", "streamed")
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
+
+
+def _similar(held: list[np.ndarray], rows: list[np.ndarray], bucket: np.uint64, most: float) -> np.ndarray:
+    """Pairs of held and streamed documents whose marks differ in at most ``most`` registers."""
+    (doc_a, component_a, _, marks_a), (doc_b, component_b, outside_b, marks_b) = held, rows
+    short = 4 * BANDS
+    bits_a, bits_b = (np.ascontiguousarray(m[:, short:]).view(np.uint64) for m in (marks_a, marks_b))
+    different = np.zeros((len(doc_a), len(doc_b)), np.uint16)
+    for k in range(bits_a.shape[1]):
+        x = bits_a[:, k : k + 1] ^ bits_b[None, :, k]
+        x |= x >> np.uint64(2)
+        different += np.bitwise_count((x | (x >> np.uint64(1))) & np.uint64(0x1111111111111111))
+    once = ~outside_b[None] | (doc_a[:, None] < doc_b[None])  # two held documents meet twice
+    i, j = np.nonzero((different <= most) & (component_a[:, None] != component_b[None]) & once)
+    bands_a, bands_b = (np.ascontiguousarray(m[:, :short]).view(np.uint32) for m in (marks_a, marks_b))
+    first = (bands_a[i] == bands_b[j]).argmax(1)
+    here = bands_a[i, first] == bucket
+    return np.stack([doc_a[i[here]], doc_b[j[here]]], 1)
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -218,20 +289,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
 
     buckets = band_keys(different)
     likely = stored(likely_pairs(neighbour_pairs(buckets), different, similarity), "likely-pairs")
-    sides = likely.select(F.explode(F.array(F.struct("a", "b", "estimate"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))).alias("_"))
-    nearest = sides.groupBy("_.a").agg(F.max(F.struct("_.estimate", "_.b")).alias("_best"))
-    first = nearest.select(F.least("a", "_best.b").alias("a"), F.greatest("a", "_best.b").alias("b")).distinct()
+    sides = likely.union(likely.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
+    # a document has at most two neighbours in each of its buckets, so these windows are small
+    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("estimate"), "b"))
+    nearest = sides.withColumn("_rank", rank).where(F.col("_rank") <= NEAREST)
+    first = stored(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "nearest-pairs")
     links = stored(confirmed_links(first, documents, width, similarity), "confirmed")
     components = stored(connected_components(links), "components")
 
-    of_a, of_b = (components.select(F.col("node").alias(n), F.col("component").alias(f"_{n}")) for n in "ab")
-    apart = likely.join(first, ["a", "b"], "left_anti").join(of_a, "a", "left").join(of_b, "b", "left")
-    apart = apart.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
-    links = stored(links.union(confirmed_links(apart, documents, width, similarity)), "confirmed")
-    components = stored(connected_components(links), "components")
-
-    rest = likely_pairs(_outside_main(buckets, components), different, similarity).select("a", "b").join(likely, ["a", "b"], "left_anti")
-    links = links.union(confirmed_links(rest, documents, width, similarity))
+    rest = likely_pairs(_outside_main(buckets, different, components, similarity), different, similarity).select("a", "b").join(first, ["a", "b"], "left_anti")
+    links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(confirmed_links(rest, documents, width, similarity))
     components = connected_components(links)
 
     named = sketches.join(classes.withColumnRenamed("doc_id", "_first"), ["set_a", "set_b"], "left")

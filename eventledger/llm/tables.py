@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from eventledger.session import ensure_checkpoint_dir, ship_package
+from eventledger.session import scratch_path, ship_package
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,9 +14,8 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """URI of a new folder below the session's checkpoint folder, which executors and the driver share."""
-    base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base if ':' in base else 'file://' + base}/{name}-{uuid.uuid4().hex}"
+    """URI of a new folder that executors and the driver share."""
+    return scratch_path(spark, name)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
