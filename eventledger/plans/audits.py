@@ -129,7 +129,7 @@ def destination_dead_letters(spark: SparkSession, base: str, root: str | None =
         .when((F.col("sink") == "kv_cache") & (F.octet_length("kv_key") > 512), "key_too_long")
     )
     refused = each.withColumns({"stage": F.concat(F.lit("sink:"), "sink"), "reason": reason}).where(F.col("reason").isNotNull()).checkpoint()
-    AppendTable(spark, f"{root or scratch_path(spark, 'destination-rejects')}/dead_letters").append_batch(0, dead_letter_records(refused))
+    AppendTable(spark, f"{root or scratch_path(spark, 'destination-rejects')}/dead_letters").append_new(dead_letter_records(refused), ["arrival", "stage"])
     return refused.select("arrival", "sink", "required", "reason", "idempotency_key")
 
 
@@ -165,5 +165,5 @@ def handling_policy_gate(spark: SparkSession, base: str, root: str | None = None
     )
     judged = judged.withColumns({"reason": reason, "stage": F.lit("handling")}).checkpoint()
     rejected = judged.where(F.col("reason").isNotNull())
-    AppendTable(spark, f"{root or scratch_path(spark, 'handling-policy')}/dead_letters").append_batch(0, dead_letter_records(rejected))
+    AppendTable(spark, f"{root or scratch_path(spark, 'handling-policy')}/dead_letters").append_new(dead_letter_records(rejected), ["arrival"])
     return judged.select("arrival", F.col("reason").isNull().alias("accepted"), "reason", *[F.col(f"_{n}").alias(n) for n in ("context", *fields)])

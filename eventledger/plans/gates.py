@@ -35,9 +35,9 @@ def dead_letter_split(spark: SparkSession, base: str, root: str | None = None) -
     root = root or scratch_path(spark, "split")
     rows = gated(spark, base).checkpoint()
     accepted = AppendTable(spark, f"{root}/accepted")
-    accepted.append_batch(0, rows.filter(F.col("stage").isNull()).drop("header_index"))
+    accepted.append_new(rows.filter(F.col("stage").isNull()).drop("header_index"), ["arrival"])
     letters = dead_letter_records(rows.filter(F.col("stage").isNotNull()))
-    AppendTable(spark, f"{root}/dead_letters").append_batch(0, letters)
+    AppendTable(spark, f"{root}/dead_letters").append_new(letters, ["arrival"])
     return letters.select(
         "arrival", "stage", "reason", "subject", "stream", "stream_sequence", "message_id",
         "idempotency_key", "idempotency_key_unavailable_reason", "payload_present", "payload_omitted",

@@ -39,7 +39,9 @@ def _log_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
 def message_log_read(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The message log read with its declared schema; rows missing required fields are stored in a quarantine table."""
     good, broken = read_messages(spark, table_path(base, "broker_messages"))
-    AppendTable(spark, f"{root or scratch_path(spark, 'log-read')}/quarantine").append_batch(0, broken)
+    quarantine = AppendTable(spark, f"{root or scratch_path(spark, 'log-read')}/quarantine")
+    # any field of a broken row may be null, so whole rows are compared
+    quarantine.append_next(broken.exceptAll(quarantine.read(broken.schema).select(*broken.columns)))
     return good.select(
         "arrival", "subject", "data", "headers", "stream", "stream_sequence", "consumer_sequence", "num_delivered", "received_at"
     )

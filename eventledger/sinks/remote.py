@@ -12,11 +12,16 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventledger.sinks.documents import envelope_document
 
 SUCCESS = (200, 201, 202, 204)
 RETRY = (408, 425, 429, 500, 502, 503, 504)
+OUTCOMES = T.StructType([
+    T.StructField("arrival", T.LongType()), T.StructField("idempotency_key", T.StringType()), T.StructField("status", T.IntegerType()),
+    T.StructField("attempts", T.IntegerType()), T.StructField("outcome", T.StringType()),
+])
 
 
 def to_requests(df: DataFrame, max_body_bytes: int = 1024 * 1024, label_separator: str = ",") -> DataFrame:
@@ -67,7 +72,7 @@ def write_http(requests: DataFrame, client_factory: Callable[[], object], max_at
                 out.append((int(row.arrival), row.idempotency_key, status, attempts, outcome))
             yield pd.DataFrame(out, columns=["arrival", "idempotency_key", "status", "attempts", "outcome"])
 
-    return reqs.mapInPandas(send, "arrival bigint, idempotency_key string, status int, attempts int, outcome string").checkpoint()
+    return reqs.mapInPandas(send, OUTCOMES).checkpoint()
 
 
 def chunk_records(records: DataFrame, max_records: int = 100, max_bytes: int = 4 * 1024 * 1024, rows_per_group: int = 5_000) -> DataFrame:

@@ -182,6 +182,18 @@ class AppendTable:
         self.fs.publish(tmp, marker)
         return True
 
+    def append_next(self, rows: DataFrame) -> None:
+        """Append ``rows`` as the next free batch; without rows, only a new table gets one, which holds its columns."""
+        batches = self.batches()
+        if not batches or not rows.isEmpty():
+            self.append_batch(max(batches, default=-1) + 1, rows)
+
+    def append_new(self, rows: DataFrame, keys: list[str]) -> None:
+        """Append the rows whose ``keys``, never null, no earlier batch holds: a repeated run adds nothing."""
+        if self.batches():
+            rows = rows.join(self.read(rows.select(*keys).schema).select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+        self.append_next(rows)
+
     def batches(self) -> list[int]:
         return sorted(int(n) for n in self.fs.list_names(f"{self.root}/_committed", "") if n.isdigit())
 
