@@ -42,35 +42,36 @@ def classify_status(status: int | None) -> str:
     return "permanent"
 
 
-def write_http(requests: DataFrame, client_factory: Callable[[], object], max_attempts: int = 5, backoff_s: float = 0.0) -> DataFrame:
+def write_http(requests: DataFrame, client_factory: Callable[[], object], max_attempts: int = 5, backoff_s: float = 1.0) -> DataFrame:
     """Send each request (``client.send(body, headers) -> status``), retrying retryable statuses.
 
-    Returns ``arrival, idempotency_key, status, attempts, outcome`` where outcome is ``success``,
-    ``retry_exhausted`` or ``permanent`` (a dead-letter candidate).
+    The requests of a batch that are to be retried wait together, twice as long each time, so a short outage is
+    waited out once and not for every request.  Returns ``arrival, idempotency_key, status, attempts, outcome`` where
+    outcome is ``success``, ``retry_exhausted`` (due again) or ``permanent`` (a dead-letter candidate).
     """
     reqs = requests.select("arrival", "idempotency_key", "body")
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                headers = {"Idempotency-Key": row.idempotency_key, "Content-Type": "application/json"}
-                status, attempts, cls = None, 0, "retry"
-                while attempts < max_attempts:
-                    attempts += 1
+            rows = list(pdf.itertuples(index=False))
+            out, waiting = {}, range(len(rows))
+            for attempt in range(1, max_attempts + 1):
+                for i in waiting:
+                    row = rows[i]
+                    headers = {"Idempotency-Key": row.idempotency_key, "Content-Type": "application/json"}
                     try:
                         status = client.send(row.body.encode("utf-8"), headers)
                     except OSError:
                         status = None
                     cls = classify_status(status)
-                    if cls != "retry":
-                        break
-                    if backoff_s:
-                        time.sleep(backoff_s * attempts)
-                outcome = {"success": "success", "permanent": "permanent"}.get(cls, "retry_exhausted")
-                out.append((int(row.arrival), row.idempotency_key, status, attempts, outcome))
-            yield pd.DataFrame(out, columns=["arrival", "idempotency_key", "status", "attempts", "outcome"])
+                    out[i] = (int(row.arrival), row.idempotency_key, status, attempt, "retry_exhausted" if cls == "retry" else cls)
+                waiting = [i for i in waiting if out[i][-1] == "retry_exhausted"]
+                if not waiting:
+                    break
+                if attempt < max_attempts:
+                    time.sleep(backoff_s * 2 ** (attempt - 1))
+            yield pd.DataFrame([out[i] for i in range(len(rows))], columns=["arrival", "idempotency_key", "status", "attempts", "outcome"])
 
     return reqs.mapInPandas(send, OUTCOMES).checkpoint()
 
