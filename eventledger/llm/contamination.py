@@ -3,7 +3,8 @@
 A random walk over a word sequence (the CGK embedding) turns edit distance into Hamming distance, so sampling places
 of the walk hashes similar sequences alike.  Item-sized windows of every document are embedded with the same random
 bits as the items; walks and samples are repeated until items with the allowed edits are found at the target rate,
-and an exact alignment decides about each candidate.  Texts never leave their task.
+and an exact alignment decides about each candidate.  Long items are searched for by their segments, of which at least
+one has no more than its share of the edits.  Texts never leave their task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ EDIT_SHARE = 0.15
 TARGET_RECALL = 0.98
 SAMPLED_PLACES = 5
 MOST_WALKS = 64
+#: Longest sequence, in words, that so many walks find at the target rate; longer items are cut into equal segments.
+LONGEST_SEGMENT = 60
 #: Items are searched for in windows of the shortest item of their size class; sizes in a class differ by this factor.
 SIZE_STEP = 1.25
 #: Shortest item, in words: shorter ones occur by chance.
@@ -66,14 +69,14 @@ def walks(words: np.ndarray, start: np.ndarray, stop: np.ndarray, sampled: np.nd
 
 
 def alignment(items: np.ndarray, regions: np.ndarray) -> np.ndarray:
-    """Fewest word edits that turn each row of ``items`` into some part of the same row of ``regions``."""
+    """Fewest word edits that turn each row of ``items`` into a part of the same row of ``regions``, by where it ends."""
     column = np.arange(regions.shape[1] + 1)
     best = np.zeros((len(items), len(column)), np.int64)
     for i in range(items.shape[1]):
         step = best + 1
         step[:, 1:] = np.minimum(step[:, 1:], best[:, :-1] + (regions != items[:, i : i + 1]))
         best = np.minimum.accumulate(step - column, axis=1) + column
-    return best.min(axis=1)
+    return best
 
 
 def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,9 +94,13 @@ class Benchmark:
         self.ids = [ids[i] for i in rows]
         self.items = [hashes[words.first[i] : words.first[i + 1]] for i in rows]
         self.pairs = np.unique(np.concatenate([*(word_pairs(x) for x in self.items), np.zeros(0, np.uint64)]))
+        cut = [np.array_split(x, math.ceil(len(x) / LONGEST_SEGMENT)) for x in self.items]
+        self.segments = [part for parts in cut for part in parts]
+        self.owner = np.repeat(np.arange(len(cut)), [len(parts) for parts in cut])
+        self.offset = np.array([at for parts in cut for at in _joined(parts)[1]], np.int64)
         by_size: dict[int, list[int]] = {}
-        for i, item in enumerate(self.items):
-            by_size.setdefault(int(math.log(len(item) / LEAST_WORDS, SIZE_STEP)), []).append(i)
+        for i, segment in enumerate(self.segments):
+            by_size.setdefault(int(math.log(len(segment) / LEAST_WORDS, SIZE_STEP)), []).append(i)
         self.tables = [self._table(which) for _, which in sorted(by_size.items())]
 
     @staticmethod
@@ -101,26 +108,26 @@ class Benchmark:
         return int(length * EDIT_SHARE)
 
     def _table(self, which: list[int]) -> tuple[int, int, np.ndarray, list[np.ndarray], list[np.ndarray]]:
-        """Window size, word pairs it must hold, sampled steps, and each walk's sorted hashes with their items.
+        """Window size, word pairs it must hold, sampled steps, and each walk's sorted hashes with their segments.
 
         There are as many walks as it takes to find the target share of copies with the allowed edits.
         """
-        size = min(len(self.items[i]) for i in which)
+        size = min(len(self.segments[i]) for i in which)
         random = np.random.default_rng(size)
         sampled = np.zeros((MOST_WALKS, 2 * size), bool)
         for row in sampled:
             row[random.choice(2 * size, SAMPLED_PLACES, replace=False)] = True
-        flat, start = _joined([self.items[i][:size] for i in which])
+        flat, start = _joined([self.segments[i][:size] for i in which])
         keys = walks(flat, start, start + size, sampled)
         trials = np.resize(np.arange(len(which)), 200)
-        copies = [self._edited(self.items[which[t]], random)[:size] for t in trials]
+        copies = [self._edited(self.segments[which[t]], random)[:size] for t in trials]
         flat, start = _joined(copies)
         found = walks(flat, start, start + [len(x) for x in copies], sampled) == keys[:, trials]
         recall = np.logical_or.accumulate(found).mean(axis=1)
         n = min(int(np.searchsorted(recall, TARGET_RECALL)) + 1, MOST_WALKS)
         order = np.argsort(keys[:n], axis=1, kind="stable")
-        # k edits leave at least size - 1 - 2k of the item's word pairs in the window; few other windows have as many
-        least = size - 1 - 2 * max(self.edits(len(self.items[i])) for i in which)
+        # k edits leave at least size - 1 - 2k of the segment's word pairs in the window; few other windows have as many
+        least = size - 1 - 2 * max(self.edits(len(self.segments[i])) for i in which)
         return size, least, sampled[:n], np.take_along_axis(keys[:n], order, 1), np.array(which)[order]
 
     def _edited(self, item: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -140,26 +147,28 @@ class Benchmark:
             known = np.zeros(len(hashes) + 1, np.int64)
             np.cumsum(member(self.pairs, word_pairs(hashes)), out=known[1:-1])
             known[-1] = known[-2]
-            begin, stop = words.first[words.doc], words.first[words.doc + 1]
+            stop = words.first[words.doc + 1]
             every = np.arange(len(hashes))
-            for size, least, sampled, keys, items in self.tables:
+            for size, least, sampled, keys, segments in self.tables:
                 end = np.minimum(every + size, stop)
                 start = every[known[end - 1] - known[:-1] >= least]
                 pairs = [np.zeros((0, 2), np.int64)]
                 for part in range(0, len(start), 4096):
                     at = start[part : part + 4096]
-                    for own, key, item in zip(walks(hashes, at, end[at], sampled), keys, items, strict=True):
+                    for own, key, segment in zip(walks(hashes, at, end[at], sampled), keys, segments, strict=True):
                         low, high = np.searchsorted(key, own), np.searchsorted(key, own, "right")
                         count = high - low
                         which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                        pairs.append(np.stack([np.repeat(at, count), item[which]], 1))
-                at, item = np.unique(np.concatenate(pairs), axis=0).T
+                        pairs.append(np.stack([np.repeat(at, count), segment[which]], 1))
+                at, segment = np.unique(np.concatenate(pairs), axis=0).T
+                doc, at, item = np.unique(np.stack([words.doc[at], at - self.offset[segment], self.owner[segment]], 1), axis=0).T
                 length = np.array([len(x) for x in self.items])[item]
                 for n in np.unique(length):
                     same = np.flatnonzero(length == n)
-                    for part in range(0, len(same), 4096):
-                        rows = same[part : part + 4096]
-                        found.append(self._verify(hashes, begin, stop, words.doc, at[rows], item[rows], int(n)))
+                    step = max(1, min(4096, (1 << 18) // int(n)))
+                    for part in range(0, len(same), step):
+                        rows = same[part : part + step]
+                        found.append(self._verify(hashes, words.first, doc[rows], at[rows], item[rows], int(n)))
         if not found:
             return tuple(np.zeros(0, np.int64) for _ in range(4))
         doc, item, edits, at = (np.concatenate(x) for x in zip(*found, strict=True))
@@ -169,14 +178,18 @@ class Benchmark:
         best[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
         return doc[best], item[best], edits[best], (at - words.first[doc])[best]
 
-    def _verify(self, hashes, begin, stop, doc, at, item, n) -> tuple[np.ndarray, ...]:
+    def _verify(self, hashes, first, doc, at, item, n) -> tuple[np.ndarray, ...]:
         slack = self.edits(n)
         place = at[:, None] + np.arange(-slack, n + slack)
-        inside = (place >= begin[at][:, None]) & (place < stop[at][:, None])
+        inside = (place >= first[doc][:, None]) & (place < first[doc + 1][:, None])
         regions = np.where(inside, hashes[np.clip(place, 0, len(hashes) - 1)], _PAD)
-        edits = alignment(np.stack([self.items[i] for i in item]), regions)
+        items = np.stack([self.items[i] for i in item])
+        edits = alignment(items, regions).min(axis=1)
         good = edits <= slack
-        return doc[at[good]], item[good], edits[good], at[good]
+        doc, at, item, edits = doc[good], at[good], item[good], edits[good]
+        if n > LONGEST_SEGMENT and len(at):  # edits before the segment move the start, which the way back finds
+            at = at + n + slack - alignment(items[good, ::-1], regions[good, ::-1]).argmin(axis=1)
+        return doc, item, edits, at
 
 
 def benchmarks(items: DataFrame) -> Iterator[Benchmark]:

@@ -126,3 +126,18 @@ def test_leaks_are_found_with_edits(spark):
     assert clean.columns == frame(spark, []).columns and {r["doc_id"] for r in clean.collect()} >= set(range(start))
     assert contamination.find_leaks(frame(spark, []), benchmark).count() == 0
     assert contamination.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_long_items_are_found_with_edits():
+    random = np.random.default_rng(4)
+    items = [prose(500 + i, 100 * (1 + i % 5), 10**6) for i in range(40)]
+    texts = []
+    for i, item in enumerate(items):
+        words = item.split(" ")
+        for at in sorted(random.choice(len(words), int(len(words) * contamination.EDIT_SHARE), replace=False), reverse=True):
+            words[at : at + 1] = [[], ["new"], [words[at], "new"]][at % 3]
+        texts.append(" ".join([prose(600 + i, 70), *words, prose(700 + i, 70)]))
+    doc, item, _, first = contamination.Benchmark(list(range(40)), items).search(contamination.pa.array(texts + items))
+    found = {(d, i): at for d, i, at in zip(doc, item, first, strict=True)}
+    assert all(d % 40 == i for d, i in found) and sum(d >= 40 for d, _ in found) == 40 and sum(d < 40 for d, _ in found) >= 39
+    assert all(abs(at - (70 if d < 40 else 0)) <= 2 for (d, _), at in found.items())
