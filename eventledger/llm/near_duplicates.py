@@ -23,18 +23,24 @@ from eventledger.llm.text_arrays import Words, map_texts, mix, repeated
 REGISTERS = 256
 #: Spacing of the register values, rate of the exponential draws, and largest value.
 SPACING, RATE, TOP = 1.001, 20.0, 65_535
-BAND_ROWS = 8
+#: Largest share of pairs at the limit that may share no band.
+MOST_MISSED = 1e-4
 #: Pairs whose estimate lies more than so many standard errors below the limit are not verified.
 MARGIN = 3.0
 #: Likeliest partners of each document that are verified before components are formed.
 NEAREST = 3
 
 _FACTORS = np.random.default_rng(23).integers(1, 2**63, REGISTERS, dtype=np.uint64) | np.uint64(1)
-BANDS = REGISTERS // BAND_ROWS
 #: Documents outside a bucket's main component that one task compares with the bucket at a time.
 BLOCK = 2048
 
 
+def band_rows(similarity: float) -> int:
+    """Most registers a band can have for pairs of that similarity to be missed rarely enough."""
+    missed = {n: (1 - similarity**n) ** (REGISTERS // n) for n in range(1, REGISTERS + 1)}
+    return max((n for n in missed if missed[n] <= MOST_MISSED), default=1) if similarity < 1 else REGISTERS
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every text's distinct shingles of ``width`` words, and the n + 1 offsets of the texts in them.
 
@@ -108,23 +114,24 @@ def sketch_documents(documents: DataFrame, width: int, text: str = "text") -> Da
     return map_texts(documents, text, sketch, "n_shingles long, set_a long, set_b long, registers binary", ["doc_id"])
 
 
-def band_keys(sketches: DataFrame) -> DataFrame:
-    """``bucket`` and ``doc_id``: a row per band of each document's registers."""
+def band_keys(sketches: DataFrame, width: int) -> DataFrame:
+    """``bucket`` and ``doc_id``: a row per band of ``width`` of each document's registers."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = _bands(_matrix(batch.column(1)))
-            doc = np.repeat(np.arange(len(keys)), BANDS)
+            keys = _bands(_matrix(batch.column(1)), width)
+            doc = np.repeat(np.arange(len(keys)), keys.shape[1])
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), batch.column(0).take(pa.array(doc))], names=["bucket", "doc_id"])
 
     return sketches.select("doc_id", "registers").mapInArrow(deal, "bucket long, doc_id long")
 
 
-def _bands(rows: np.ndarray) -> np.ndarray:
-    """A hash of each band of registers, one row per document."""
-    keys = np.full((len(rows), BANDS), np.arange(BANDS), np.uint64)
-    for k in range(BAND_ROWS):
-        keys = mix(keys + rows[:, k::BAND_ROWS].astype(np.uint64))
+def _bands(rows: np.ndarray, width: int) -> np.ndarray:
+    """A hash of each band of ``width`` registers, one row per document; registers that fill no band are left over."""
+    bands = REGISTERS // width
+    keys = np.full((len(rows), bands), np.arange(bands), np.uint64)
+    for k in range(width):
+        keys = mix(keys + rows[:, k : bands * width : width].astype(np.uint64))
     return keys
 
 
@@ -195,7 +202,7 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, similarity:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "_a", "_b").mapInArrow(confirm, "a long, b long")
 
 
-def _marks(sketches: DataFrame) -> DataFrame:
+def _marks(sketches: DataFrame, width: int) -> DataFrame:
     """``doc_id`` with a short form of its registers: the band hashes in 32 bits, and four bits of every register."""
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +210,7 @@ def _marks(sketches: DataFrame) -> DataFrame:
             rows = _matrix(batch.column(1))
             low = (mix(rows.astype(np.uint64)) & np.uint64(15)).reshape(len(rows), REGISTERS // 16, 16)
             bits = np.bitwise_or.reduce(low << np.arange(0, 64, 4, dtype=np.uint64), axis=2)
-            short = np.concatenate([_bands(rows).astype(np.uint32).view(np.uint8), bits.view(np.uint8)], axis=1) if len(rows) else []
+            short = np.concatenate([_bands(rows, width).astype(np.uint32).view(np.uint8), bits.view(np.uint8)], axis=1) if len(rows) else []
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in short], pa.binary())], names=["doc_id", "marks"])
 
     return sketches.select("doc_id", "registers").mapInArrow(shorten, "doc_id long, marks binary")
@@ -221,7 +228,7 @@ def _outside_main(buckets: DataFrame, sketches: DataFrame, components: DataFrame
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("_main"), F.sum("n").alias("_all"))
     blocks = F.ceil((F.col("_all") - F.col("_main.n")) / BLOCK).cast("int")
-    rows = placed.join(main.select("bucket", F.col("_main.component").alias("_main"), blocks.alias("_blocks")), "bucket").join(_marks(sketches), "doc_id")
+    rows = placed.join(main.select("bucket", F.col("_main.component").alias("_main"), blocks.alias("_blocks")), "bucket").join(_marks(sketches, band_rows(similarity)), "doc_id")
     rows = rows.withColumn("outside", F.col("component") != F.col("_main"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int")
     held = rows.where("outside").select("bucket", own.alias("block"), F.lit(0).alias("streamed"), "doc_id", "component", "outside", "marks")
@@ -259,7 +266,7 @@ def _outside_main(buckets: DataFrame, sketches: DataFrame, components: DataFrame
 def _similar(held: list[np.ndarray], rows: list[np.ndarray], bucket: np.uint64, most: float) -> np.ndarray:
     """Pairs of held and streamed documents whose marks differ in at most ``most`` registers."""
     (doc_a, component_a, _, marks_a), (doc_b, component_b, outside_b, marks_b) = held, rows
-    short = 4 * BANDS
+    short = marks_a.shape[1] - REGISTERS // 2  # the band hashes, before four bits of every register
     bits_a, bits_b = (np.ascontiguousarray(m[:, short:]).view(np.uint64) for m in (marks_a, marks_b))
     different = np.zeros((len(doc_a), len(doc_b)), np.uint16)
     for k in range(bits_a.shape[1]):
@@ -287,7 +294,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, similarity: float = 0.
     classes = usable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
     different = stored(usable.join(classes, ["set_a", "set_b", "doc_id"], "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "n_shingles", "registers"), "different")
 
-    buckets = band_keys(different)
+    buckets = band_keys(different, band_rows(similarity))
     likely = stored(likely_pairs(neighbour_pairs(buckets), different, similarity), "likely-pairs")
     sides = likely.union(likely.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
     # a document has at most two neighbours in each of its buckets, so these windows are small

@@ -141,3 +141,13 @@ def test_long_items_are_found_with_edits():
     found = {(d, i): at for d, i, at in zip(doc, item, first, strict=True)}
     assert all(d % 40 == i for d, i in found) and sum(d >= 40 for d, _ in found) == 40 and sum(d < 40 for d, _ in found) >= 39
     assert all(abs(at - (70 if d < 40 else 0)) <= 2 for (d, _), at in found.items())
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.6, 0.7, 0.8, 0.85, 0.95])
+def test_pairs_at_the_limit_share_a_band(similarity):
+    random = np.random.default_rng(5)
+    one = random.integers(0, 2**16, (20_000, near_duplicates.REGISTERS), dtype=np.uint16)
+    two = np.where(random.random(one.shape) < similarity, one, one + np.uint16(1))
+    width = near_duplicates.band_rows(similarity)
+    shared = (near_duplicates._bands(one, width) == near_duplicates._bands(two, width)).any(axis=1)
+    assert (~shared).sum() <= 8  # two are expected at most
