@@ -29,7 +29,7 @@ MOST_WALKS = 64
 LONGEST_SEGMENT = 60
 #: Items are searched for in windows of the shortest item of their size class; sizes in a class differ by this factor.
 SIZE_STEP = 1.25
-#: Shortest item, in words: shorter ones occur by chance.
+#: Shortest item, in words, that is searched for with edits; shorter ones are phrases that must occur word for word.
 LEAST_WORDS = 8
 #: Items that are searched for in one pass over the documents; more are searched in further passes.
 ITEMS_PER_PASS = 20_000
@@ -42,6 +42,14 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * np.uint64(3) + words[1:])
 
 
+def phrase_keys(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` words."""
+    keys = np.zeros(max(0, len(words) - length + 1), np.uint64)
+    for k in range(length):
+        keys = mix(keys + words[k : k + len(keys)] + np.uint64(1))
+    return keys
+
+
 def member(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which ``values`` are among the sorted ``known`` ones; a small table of leading bits settles most of them."""
     table = np.zeros(1 << 16, bool)
@@ -84,6 +92,11 @@ def _joined(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(parts), np.cumsum([0, *map(len, parts[:-1])])
 
 
+def _between(low: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The ``count`` places from each ``low`` on, one after another."""
+    return np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class Benchmark:
     """Benchmark items as word hashes, and the walks whose samples find them."""
 
@@ -91,9 +104,17 @@ class Benchmark:
         words = Words(pa.array([t or "" for t in texts], pa.string()), lower=True)
         hashes = words.hashes()
         rows = [i for i in range(len(ids)) if words.count[i] >= LEAST_WORDS]
-        self.ids = [ids[i] for i in rows]
+        phrases = [i for i in range(len(ids)) if 0 < words.count[i] < LEAST_WORDS]
+        self.ids = [ids[i] for i in rows + phrases]
         self.items = [hashes[words.first[i] : words.first[i + 1]] for i in rows]
         self.pairs = np.unique(np.concatenate([*(word_pairs(x) for x in self.items), np.zeros(0, np.uint64)]))
+        #: sorted hashes of the phrases of each length, and their items
+        self.phrases: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for n in sorted({int(words.count[i]) for i in phrases}):
+            which = np.array([k for k, i in enumerate(phrases) if words.count[i] == n])
+            keys = np.concatenate([phrase_keys(hashes[words.first[phrases[k]] :][:n], n) for k in which])
+            order = np.argsort(keys, kind="stable")
+            self.phrases[n] = keys[order], len(rows) + which[order]
         cut = [np.array_split(x, math.ceil(len(x) / LONGEST_SEGMENT)) for x in self.items]
         self.segments = [part for parts in cut for part in parts]
         self.owner = np.repeat(np.arange(len(cut)), [len(parts) for parts in cut])
@@ -138,11 +159,11 @@ class Benchmark:
             words[at : at + (kind != 0)] = [] if kind == 1 else [int(random.integers(2, 2**63))]
         return np.array(words, np.uint64)
 
-    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def search(self, texts: pa.Array, phrases: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text row, item, edits and first word of the best place of each item in each text that holds it."""
         words = Words(texts, lower=True)
         hashes = words.hashes()
-        found: list[tuple[np.ndarray, ...]] = []
+        found = [self._phrases(hashes, words, n) for n in self.phrases] if phrases else []
         if len(hashes) > 1 and len(self.pairs):
             known = np.zeros(len(hashes) + 1, np.int64)
             np.cumsum(member(self.pairs, word_pairs(hashes)), out=known[1:-1])
@@ -158,8 +179,7 @@ class Benchmark:
                     for own, key, segment in zip(walks(hashes, at, end[at], sampled), keys, segments, strict=True):
                         low, high = np.searchsorted(key, own), np.searchsorted(key, own, "right")
                         count = high - low
-                        which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-                        pairs.append(np.stack([np.repeat(at, count), segment[which]], 1))
+                        pairs.append(np.stack([np.repeat(at, count), segment[_between(low, count)]], 1))
                 at, segment = np.unique(np.concatenate(pairs), axis=0).T
                 doc, at, item = np.unique(np.stack([words.doc[at], at - self.offset[segment], self.owner[segment]], 1), axis=0).T
                 length = np.array([len(x) for x in self.items])[item]
@@ -178,6 +198,18 @@ class Benchmark:
         best[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1])
         return doc[best], item[best], edits[best], (at - words.first[doc])[best]
 
+    def _phrases(self, hashes: np.ndarray, words: Words, n: int) -> tuple[np.ndarray, ...]:
+        """The first place of each phrase of ``n`` words in each text."""
+        keys, items = self.phrases[n]
+        own = phrase_keys(hashes, n)
+        at = np.flatnonzero(member(keys, own))
+        at = at[at + n <= words.first[words.doc[at] + 1]]
+        at = at[np.unique(np.stack([words.doc[at].astype(np.uint64), own[at]], 1), axis=0, return_index=True)[1]]
+        low = np.searchsorted(keys, own[at])
+        count = np.searchsorted(keys, own[at], "right") - low
+        at, item = np.repeat(at, count), items[_between(low, count)]
+        return words.doc[at], item, np.zeros(len(at), np.int64), at
+
     def _verify(self, hashes, first, doc, at, item, n) -> tuple[np.ndarray, ...]:
         slack = self.edits(n)
         place = at[:, None] + np.arange(-slack, n + slack)
@@ -204,8 +236,8 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of ``doc_id`` and ``item_id`` with the fewest ``edits`` and the ``first_word`` of that place.
 
     A document holds an item when some part of it equals the item but for ``EDIT_SHARE`` of its words; ASCII case is
-    ignored.  Null and empty texts, and items of under ``LEAST_WORDS`` words, match nothing.  Repeated rows of documents
-    or items give repeated pairs.
+    ignored.  Items of under ``LEAST_WORDS`` words must occur word for word.  Null and empty texts match nothing.
+    Repeated rows of documents or items give repeated pairs.
     """
     spark = documents.sparkSession
     schema = "doc_id long, item_id long, edits long, first_word long"
@@ -226,15 +258,18 @@ def find_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
     return found
 
 
-def drop_leaks(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+def drop_leaks(documents: DataFrame, items: DataFrame, phrases: bool = False) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns.
+
+    Items of under ``LEAST_WORDS`` words also occur by chance; they remove a document only if ``phrases`` says so.
+    """
     clean = documents
     for benchmark in benchmarks(items):
         shared = documents.sparkSession.sparkContext.broadcast(benchmark)
 
         def holds(texts: pa.Array, shared=shared) -> dict[str, np.ndarray]:
             out = np.zeros(len(texts), bool)
-            out[shared.value.search(texts)[0]] = True
+            out[shared.value.search(texts, phrases)[0]] = True
             return {"_holds": out}
 
         clean = map_texts(clean, "text", holds, "_holds boolean").where(~F.col("_holds")).drop("_holds")

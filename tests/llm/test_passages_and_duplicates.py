@@ -151,3 +151,12 @@ def test_pairs_at_the_limit_share_a_band(similarity):
     width = near_duplicates.band_rows(similarity)
     shared = (near_duplicates._bands(one, width) == near_duplicates._bands(two, width)).any(axis=1)
     assert (~shared).sum() <= 8  # two are expected at most
+
+
+def test_short_items_are_found_word_for_word(spark):
+    texts = ["Who wrote Hamlet and who wrote hamlet", "who wrote", "hamlet who", "who wrote a hamlet", "Yes", None]
+    items = spark.createDataFrame([(1, "who wrote hamlet"), (2, "yes"), (3, "YES"), (4, ""), (5, "hamlet")], "item_id long, text string")
+    found = sorted(tuple(r) for r in contamination.find_leaks(frame(spark, texts), items).collect())
+    assert found == [(0, 1, 0, 0), (0, 5, 0, 2), (2, 5, 0, 0), (3, 5, 0, 3), (4, 2, 0, 0), (4, 3, 0, 0)]
+    assert contamination.drop_leaks(frame(spark, texts), items).count() == 6
+    assert {r["doc_id"] for r in contamination.drop_leaks(frame(spark, texts), items, phrases=True).collect()} == {1, 5}
