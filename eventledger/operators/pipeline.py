@@ -1,6 +1,6 @@
 """The ingest stages in order, as one lazy plan over a batch (or micro-batch) of raw deliveries.
 
-normalize -> metadata -> presence and keys -> context -> signatures -> size -> content -> verdict, then
+normalize -> metadata -> presence and keys -> context -> signatures -> encryption -> size -> content -> verdict, then
 payload normalization, freshness, security labels, audit snapshot and custody hashes.  Optional user
 stages run on the normalized envelopes (``before_gates``) or on accepted rows (``after_gates``).
 """
@@ -30,6 +30,7 @@ from eventledger.operators.gates import (
 from eventledger.operators.keys import with_idempotency_key
 from eventledger.operators.metadata import MetadataPolicy, with_message_metadata
 from eventledger.operators.payload import with_normalized_payload
+from eventledger.operators.protect import EncryptionPolicy, with_sealed_bodies
 from eventledger.operators.snapshot import with_metadata_snapshot
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -42,14 +43,15 @@ class IngestConfig:
     size: SizeLimits
     content: ContentPolicy
     custody: CustodyOptions = CustodyOptions()
+    encryption: EncryptionPolicy | None = None  # None: bodies stay as they are
     payload_mode: str = "json_or_envelope"
     store_delay_seconds: int = 0
     before_gates: tuple[Stage, ...] = field(default=())
     after_gates: tuple[Stage, ...] = field(default=())
 
-
-def stored_at_column(cfg: IngestConfig) -> Column:
-    return F.col("received_at") + F.expr(f"INTERVAL {int(cfg.store_delay_seconds)} SECONDS")
+    def stored_at(self) -> Column:
+        """When a row counts as stored."""
+        return F.col("received_at") + F.expr(f"INTERVAL {int(self.store_delay_seconds)} SECONDS")
 
 
 def prepare(raw: DataFrame, keyring: DataFrame, cfg: IngestConfig, envelopes: bool = False) -> DataFrame:
@@ -63,16 +65,23 @@ def prepare(raw: DataFrame, keyring: DataFrame, cfg: IngestConfig, envelopes: bo
     df = df.withColumn("_checks", message_checks(F.col("raw_headers"), F.col("data"), CONTEXT_HEADER, SECURITY_LABELS_HEADER))
     df = with_context(df, checked=F.col("_checks.context"))
     df = verify_signatures(df, keyring, cfg.signatures)
+    payload, unsealed = F.col("_checks.payload"), F.lit(None).cast("string")
+    if cfg.encryption:  # before anything that is stored is derived from the body
+        df = with_sealed_bodies(df, keyring, cfg.encryption)
+        sealed = F.struct(F.lit("json").alias("format"), F.col("sealed").alias("value_json"))
+        payload, unsealed = F.when(F.col("sealed").isNotNull(), sealed).when(F.col("encryption_reason").isNull(), payload), F.col("encryption_reason")
     df = apply_size_policy(df, cfg.size)
     df = apply_content_policy(df, cfg.content)
     df = with_gate_verdict(df)
-    df = with_normalized_payload(df, cfg.payload_mode, checked=F.col("_checks.payload"))
+    df = df.withColumn("reason", F.when(F.col("stage").isNull(), unsealed).otherwise(F.col("reason")))
+    df = df.withColumn("stage", F.when(F.col("stage").isNull() & unsealed.isNotNull(), F.lit("encryption")).otherwise(F.col("stage")))
+    df = with_normalized_payload(df, cfg.payload_mode, checked=payload)
     df = df.withColumn("stage", F.when(F.col("stage").isNull() & F.col("payload_reason").isNotNull(), F.lit("payload")).otherwise(F.col("stage")))
     df = df.withColumn("reason", F.when(F.col("reason").isNull() & F.col("payload_reason").isNotNull(), F.col("payload_reason")).otherwise(F.col("reason")))
-    stored = stored_at_column(cfg)
+    stored = cfg.stored_at()
     df = with_freshness(df, stored)
     df = with_security_labels(df, checked=F.col("_checks.security"))
-    df = with_metadata_snapshot(df, stored).drop("_checks")
+    df = with_metadata_snapshot(df, stored).drop("_checks", "sealed", "encryption_reason")
     df = with_custody(df, cfg.custody)
     for st in cfg.after_gates:
         df = st(df)

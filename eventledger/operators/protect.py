@@ -100,6 +100,22 @@ def encrypt_payloads(df: DataFrame, keyring: DataFrame, policy: EncryptionPolicy
     )
 
 
+def with_sealed_bodies(df: DataFrame, keyring: DataFrame, policy: EncryptionPolicy) -> DataFrame:
+    """Put the encrypted document (canonical JSON, also in ``sealed``) in the place of every covered body.
+
+    ``original_sha256`` keeps the digest of the body as it came.  A covered body whose key is missing is removed, and
+    ``encryption_reason`` says so.
+    """
+    plain = F.coalesce(F.col("data"), F.lit(b"").cast("binary"))
+    df = encrypt_payloads(df.withColumn("original_sha256", F.sha2(plain, 256)), keyring, policy)
+    fields = sorted(f.split(" ")[0] for f in CIPHER_SCHEMA.split(", "))
+    document = F.when(F.col("encrypted"), F.to_json(F.struct(*[F.col(f"cipher.{f}").alias(f) for f in fields])))
+    # A generator's output is computed once for each row, so every later column sees the same nonce.
+    df = df.select("*", F.inline(F.array(F.struct(document.alias("sealed"))))).drop("cipher")
+    body = F.when(F.col("sealed").isNotNull(), F.encode("sealed", "UTF-8")).when(F.col("encryption_reason").isNull(), F.col("data"))
+    return df.withColumn("data", body)
+
+
 CIPHER_SCHEMA = (
     "schema string, version int, algorithm string, key_id string, nonce string, nonce_size_bytes int, "
     "ciphertext string, ciphertext_encoding string, tag_length int, plaintext_sha256 string, plaintext_size_bytes bigint"

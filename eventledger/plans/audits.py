@@ -104,7 +104,7 @@ def fan_out_outcomes(spark: SparkSession, base: str, root: str | None = None) ->
         F.filter("targets", lambda t: ~t["required"]), F.struct(start.alias("clock"), F.create_map().cast("map<bigint,string>").alias("ended")), wait_for
     )
     judged = batches.withColumns({"broken": broken, "waited": waited}).checkpoint()
-    AppendTable(spark, f"{root or scratch_path(spark, 'fan-out-outcomes')}/due").append_batch(0, judged.where("broken is not null").select("batch_id"))
+    AppendTable(spark, f"{root or scratch_path(spark, 'fan-out-outcomes')}/due").append_new(judged.where("broken is not null").select("batch_id"), ["batch_id"])
     each = judged.select("batch_id", "broken", "waited", F.explode("targets").alias("t"))
     status = (
         F.when(F.col("broken") == F.col("t.run_id"), "failed")

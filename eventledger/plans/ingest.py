@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from eventledger.operators.envelope import MESSAGE_ID_HEADERS
 from eventledger.operators.ordering import replay_selection
-from eventledger.operators.pipeline import prepare
+from eventledger.operators.pipeline import IngestConfig, prepare
 from eventledger.plans import settings
 from eventledger.plans.common import envelopes, table
 from eventledger.session import scratch_path
 from eventledger.sinks.event_rows import to_event_rows
 from eventledger.sinks.event_table import EventTable
+from eventledger.sinks.newest_state import NewestPerKey
+from eventledger.sinks.routed_tables import RoutedTables
 from eventledger.sinks.table import AppendTable
 from eventledger.sources.tables import BROKER_MESSAGES
-from eventledger.streaming.ingest import IngestJob
+from eventledger.streaming.ingest import Destination, EventDestination, IngestJob
 
 COMPARED = ["stream_name", "stream_sequence", "subject", "message_id", "priority", "classification", "labels", "received_at_epoch_ns"]
 
@@ -45,8 +47,7 @@ def metadata_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def event_row_projection(spark: SparkSession, base: str) -> DataFrame:
     """Messages mapped to the 16 columns of the event table."""
-    stored = F.col("received_at") + F.expr(f"INTERVAL {settings.STORE_DELAY_SECONDS} SECONDS")
-    return to_event_rows(prepared(spark, base), stored)
+    return to_event_rows(prepared(spark, base), settings.INGEST.stored_at(), custody=settings.INGEST.custody)
 
 
 def run_ingest(spark: SparkSession, base: str, raw: DataFrame, name: str, cfg=None, batches: list | None = None) -> tuple[DataFrame, DataFrame, IngestJob]:
@@ -73,10 +74,11 @@ def range_backfill(spark: SparkSession, base: str, start_time: str = "2026-03-10
     """A bounded range of the log, from one start time, replayed through the normal ingest."""
     raw = table(spark, base, "broker_messages")
     _cand, selected = replay_selection(envelopes(spark, base), ["orders.>"], start_time=start_time, max_messages=max_messages)
-    keys = selected.select("stream", "stream_sequence")
-    rows = raw.join(F.broadcast(keys), ["stream", "stream_sequence"], "left_semi")  # at most max_messages keys
-    events, _dl, job = run_ingest(spark, base, rows, "backfill")
-    return events.join(job.last_accepted_keys, ["stream_name", "stream_sequence"], "left_semi").select(*COMPARED)
+    keys = selected.select(F.col("stream").alias("_stream"), F.col("stream_sequence").alias("_sequence"))  # at most max_messages
+    same = F.col("stream").eqNullSafe(F.col("_stream")) & (F.col("stream_sequence") == F.col("_sequence"))
+    events, _dl, job = run_ingest(spark, base, raw.join(F.broadcast(keys), same, "left_semi"), "backfill")
+    done = job.last_rows.filter(F.col("stage").isNull()).select(F.col("stream").alias("stream_name"), "stream_sequence").distinct()
+    return events.join(done, ["stream_name", "stream_sequence"], "left_semi").select(*COMPARED)
 
 
 def rebuild_dead_letters(dead_letters: DataFrame) -> DataFrame:
@@ -135,3 +137,43 @@ def custom_stage_ingest(spark: SparkSession, base: str) -> DataFrame:
     cfg = replace(settings.INGEST, before_gates=(trim_body_whitespace,))
     events, _dl, _job = run_ingest(spark, base, table(spark, base, "broker_messages"), "custom-ingest", cfg=cfg)
     return events.select(*COMPARED)
+
+
+def ingest_into(spark: SparkSession, base: str, destination: Destination, root: str, cfg: IngestConfig = settings.INGEST, batch_id: int = 0,
+                raw: DataFrame | None = None) -> IngestJob:
+    """Ingest the message log (or ``raw``) into any destination, with dead letters below ``root``."""
+    job = IngestJob(spark, destination, AppendTable(spark, f"{root}/dead_letters"), table(spark, base, "keyring"), cfg)
+    job.run_batch(table(spark, base, "broker_messages") if raw is None else raw, batch_id)
+    return job
+
+
+def encrypted_ingest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Full ingest into a restricted event table: bodies of sensitive subjects are only stored encrypted, dead letters too.
+
+    Returns what became of each message: ``stored``, ``replaced`` by a later delivery of its position, or ``dead_letter``.
+    """
+    root = root or scratch_path(spark, "encrypted-ingest")
+    cfg = settings.ENCRYPTED_INGEST
+    job = ingest_into(spark, base, EventDestination(EventTable(spark, f"{root}/events"), cfg), root, cfg)
+    rows = job.last_rows
+    last = rows.filter(F.col("stage").isNull()).groupBy("stream", "stream_sequence").agg(F.max("arrival").alias("arrival")).select("arrival", F.lit(True).alias("_last"))
+    outcome = F.when(F.col("stage").isNotNull(), F.lit("dead_letter")).when(F.col("_last"), F.lit("stored")).otherwise(F.lit("replaced"))
+    return rows.join(last, "arrival", "left").select(
+        "arrival", outcome.alias("outcome"), "reason", "encrypted", F.col("original_sha256").alias("payload_sha256")
+    )
+
+
+def routed_event_tables(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The log ingested into several event tables at once, each chosen by subject and keyed in its own way."""
+    root = root or scratch_path(spark, "routed-tables")
+    tables = RoutedTables(spark, f"{root}/tables", settings.TABLE_ROUTES, settings.DEFAULT_TABLE_ROUTE, settings.INGEST)
+    ingest_into(spark, base, tables, root, batch_id=tables.next_batch())
+    return tables.read().select("target_table", "arrival", "subject", "stream_name", "stream_sequence", "message_id", "deliveries")
+
+
+def order_state_table(spark: SparkSession, base: str, root: str | None = None, destination: Destination | None = None) -> DataFrame:
+    """The newest accepted message of every order, kept by a destination that a user supplies in the event table's place."""
+    root = root or scratch_path(spark, "order-state")
+    state = destination or NewestPerKey(spark, f"{root}/state", "orders.>", "order_id")
+    ingest_into(spark, base, state, root, batch_id=state.next_batch())
+    return state.read()

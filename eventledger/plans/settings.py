@@ -6,6 +6,8 @@ operators instead.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from eventledger.operators.gates import ContentPolicy, ContentRule, SignaturePolicy, SignatureRule, SizeLimits
 from eventledger.operators.custody import CustodyOptions
 from eventledger.operators.metadata import MetadataPolicy, SubjectRule
@@ -117,5 +119,12 @@ INGEST = IngestConfig(
     store_delay_seconds=STORE_DELAY_SECONDS,
 )
 
+# The same ingest into a restricted table: sensitive bodies are encrypted first, and the content gate sees to it.
+ENCRYPTED_INGEST = replace(
+    INGEST,
+    encryption=ENCRYPTION_POLICY,
+    content=ContentPolicy(CONTENT_POLICY.rules + tuple(ContentRule(r.pattern, require_encrypted=True) for r in ENCRYPTION_POLICY.rules)),
+)
+
 SPOOL_KEY_ID = "enc-2026-b"
 SPOOL_LIMITS = SpoolLimits(max_records=None, max_bytes=None)

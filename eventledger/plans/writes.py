@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventledger.operators.keys import with_idempotency_key
-from eventledger.operators.merge import insert_ignore, merge_rows, reconcile, resolve_duplicates
-from eventledger.plans.common import envelopes, rewritten, table, with_metadata, with_presence
+from eventledger.operators.merge import first_per_key, reconcile, resolve_duplicates
+from eventledger.plans.common import envelopes, table, with_metadata, with_presence
 from eventledger.plans.routing import routed
+from eventledger.session import scratch_path
+from eventledger.sinks.event_table import EventTable
 
 KEY = ["stream_name", "stream_sequence"]
 
@@ -21,18 +23,29 @@ def _incoming(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def insert_ignore_events(spark: SparkSession, base: str) -> DataFrame:
+def _applied(spark: SparkSession, base: str, root: str, cols: list[str], update: list[str]) -> DataFrame:
+    """``cols`` of the event table after the incoming messages, and the ``outcome`` of each position (null: not changed)."""
+    events = EventTable(spark, f"{root}/events", table(spark, base, "stored_events"))
+    batch = events.next_batch()
+    events.apply_columns(batch, _incoming(spark, base).select("arrival", *cols), update)
+    rows = events.read().select(*cols)
+    no_position = F.col("stream_name").isNull() | F.col("stream_sequence").isNull()
+    alike = first_per_key(rows.where(no_position), KEY, [c for c in cols if c not in KEY], cols)
+    return rows.where(~no_position).unionByName(alike.select(*cols)).join(events.outcome_of(batch), KEY, "left")
+
+
+def insert_ignore_events(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """New stream positions added to the event table; stored rows and first arrivals win."""
     cols = KEY + ["subject", "message_id", "received_at_epoch_ns"]
-    target = table(spark, base, "stored_events").select(*cols)
-    return rewritten(insert_ignore(target, _incoming(spark, base), KEY, cols), "insert-ignore")
+    rows = _applied(spark, base, root or scratch_path(spark, "insert-ignore"), cols, [])
+    return rows.select(*cols, F.when(F.col("outcome") == "inserted", F.lit("incoming")).otherwise(F.lit("stored")).alias("source"))
 
 
-def merge_events(spark: SparkSession, base: str) -> DataFrame:
-    """Upsert of incoming messages updating only priority and receive time."""
+def merge_events(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Upsert of incoming messages updating only priority and receive time; only what changes is written."""
     cols = KEY + ["subject", "message_id", "priority", "received_at_epoch_ns"]
-    target = table(spark, base, "stored_events").select(*cols)
-    return rewritten(merge_rows(target, _incoming(spark, base), KEY, cols, ["priority", "received_at_epoch_ns"]), "merge")
+    rows = _applied(spark, base, root or scratch_path(spark, "merge"), cols, ["priority", "received_at_epoch_ns"])
+    return rows.select(*cols, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"))
 
 
 def duplicate_resolution(spark: SparkSession, base: str) -> DataFrame:

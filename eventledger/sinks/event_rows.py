@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventledger.functions.text import canonical_json
+from eventledger.operators.custody import CustodyOptions
 from eventledger.operators.snapshot import sorted_header_map
 from eventledger.sources.tables import EVENT_COLUMNS
 
 
-def custody_struct(algorithm: str = "sha256", key_id: str = "custody-2026") -> Column:
+def custody_struct(custody: CustodyOptions) -> Column:
     return F.struct(
-        F.lit(algorithm).alias("algorithm"),
-        F.lit(key_id).alias("key_id"),
+        F.lit(custody.algorithm).alias("algorithm"),
+        F.lit(custody.key_id).alias("key_id"),
         F.col("metadata_hash").alias("metadata_hash"),
         F.col("original_format").alias("payload_format"),
         F.col("payload_hash").alias("payload_hash"),
@@ -44,11 +45,15 @@ def _security_json() -> Column:
     return F.when(s["present"] & s["valid"], canonical_json(doc))
 
 
-def to_event_rows(df: DataFrame, stored_at: Column, label_separator: str = ";", with_custody: bool = True, keep: tuple[str, ...] = ("arrival",)) -> DataFrame:
-    """Project prepared messages to event rows (plus the ``keep`` columns)."""
+def to_event_rows(df: DataFrame, stored_at: Column, label_separator: str = ";", custody: CustodyOptions | None = CustodyOptions(),
+                  keep: tuple[str, ...] = ("arrival",)) -> DataFrame:
+    """Project prepared messages to event rows (plus the ``keep`` columns).
+
+    ``custody`` are the options that the rows' hashes were made with; None leaves the hashes out.
+    """
     snap = F.col("metadata_snapshot")
-    if with_custody:
-        snap = snap.withField("custody", custody_struct())
+    if custody:
+        snap = snap.withField("custody", custody_struct(custody))
     has_sec = "security_labels" in df.columns
     stored = F.greatest(stored_at, F.col("received_at"))
     cols = {

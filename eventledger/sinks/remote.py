@@ -59,7 +59,9 @@ def write_http(requests: DataFrame, client_factory: Callable[[], object], max_at
             for attempt in range(1, max_attempts + 1):
                 for i in waiting:
                     row = rows[i]
-                    headers = {"Idempotency-Key": row.idempotency_key, "Content-Type": "application/json"}
+                    headers = {"Content-Type": "application/json"}
+                    if row.idempotency_key is not None:
+                        headers["Idempotency-Key"] = row.idempotency_key
                     try:
                         status = client.send(row.body.encode("utf-8"), headers)
                     except OSError:

@@ -25,14 +25,21 @@ RECORD_TYPE = T.StructType([
     T.StructField("data", T.StructType([
         T.StructField("format", T.StringType()), T.StructField("text", T.StringType()), T.StructField("base64", T.StringType()),
     ])),
+    T.StructField("consumer", T.StringType()),
+    T.StructField("consumer_sequence", T.LongType()),
+    T.StructField("domain", T.StringType()),
     T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
     T.StructField("idempotency_key", T.StringType()),
     T.StructField("message_id", T.StringType()),
+    T.StructField("num_delivered", T.LongType()),
+    T.StructField("pending", T.LongType()),
     T.StructField("priority", T.StringType()),
     T.StructField("received_at_epoch_ns", T.LongType()),
+    T.StructField("reply", T.StringType()),
     T.StructField("stream", T.StringType()),
     T.StructField("stream_sequence", T.LongType()),
     T.StructField("subject", T.StringType()),
+    T.StructField("timestamp_epoch_ns", T.LongType()),
 ])
 
 
@@ -46,14 +53,17 @@ class SpoolLimits:
     max_bytes: int | None = None
 
 
-def record_json() -> Column:
-    """The spooled record (clear form) as JSON: envelope identity, headers and the body."""
+def record_json(columns: list[str]) -> Column:
+    """The spooled record (clear form) as JSON: every field of the envelope, of which some may be left out of ``columns``."""
     data = F.when(
         F.is_valid_utf8(F.col("data")),
         F.struct(F.lit("utf8").alias("format"), F.col("data").cast("string").alias("text"), F.lit(None).cast("string").alias("base64")),
     ).otherwise(F.struct(F.lit("base64").alias("format"), F.lit(None).cast("string").alias("text"), b64(F.col("data")).alias("base64")))
     rec = F.struct(
+        F.col("consumer").alias("consumer"),
+        F.col("consumer_sequence").alias("consumer_sequence"),
         data.alias("data"),
+        *[F.col(c).alias(c) for c in ("domain", "num_delivered", "pending", "reply") if c in columns],
         F.map_from_entries(F.array_sort(F.col("header_entries"))).alias("headers"),
         F.col("idempotency_key").alias("idempotency_key"),
         F.col("message_id").alias("message_id"),
@@ -62,6 +72,7 @@ def record_json() -> Column:
         F.col("stream").alias("stream"),
         F.col("stream_sequence").alias("stream_sequence"),
         F.col("subject").alias("subject"),
+        (F.unix_micros("timestamp") * 1000).alias("timestamp_epoch_ns"),
     )
     return F.to_json(rec)
 
@@ -72,7 +83,7 @@ def new_spool_records(df: DataFrame, existing: DataFrame, keyring: DataFrame, ke
     firsts = keyed.groupBy("idempotency_key_sha256").agg(F.min("arrival").alias("_first"))
     keyed = keyed.join(firsts, "idempotency_key_sha256").filter(F.col("arrival") == F.col("_first")).drop("_first")
     new = keyed.join(existing.select("idempotency_key_sha256").distinct(), "idempotency_key_sha256", "left_anti")
-    new = new.withColumn("_record", F.encode(record_json(), "UTF-8"))
+    new = new.withColumn("_record", F.encode(record_json(new.columns), "UTF-8"))
     if encrypt:
         new = encrypt_payloads(new, keyring, EncryptionPolicy(key_id=key_id, encrypt_unmatched=True), plaintext="_record")
         body = F.to_json("cipher")
@@ -134,22 +145,25 @@ def rebuild_messages(opened: DataFrame) -> DataFrame:
     """Raw-message rows (broker log schema) of replayable spool records; ``arrival`` is the drain position."""
     r = F.col("rec")
     data = F.when(r["data"]["format"] == "base64", F.unbase64(r["data"]["base64"])).otherwise(F.encode(r["data"]["text"], "UTF-8"))
-    ts = F.timestamp_micros(F.floor(r["received_at_epoch_ns"] / 1000).cast("long"))
+
+    def at(ns: Column) -> Column:
+        return F.timestamp_micros(F.floor(ns / 1000).cast("long"))
+
     return opened.select(
         F.col("position").alias("arrival"),
         r["subject"].alias("subject"),
         data.alias("data"),
         F.transform(F.map_entries(F.coalesce(r["headers"], F.create_map().cast("map<string,string>"))), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value"))).alias("headers"),
         r["stream"].alias("stream"),
-        F.lit(None).cast("string").alias("consumer"),
+        r["consumer"].alias("consumer"),
         r["stream_sequence"].alias("stream_sequence"),
-        F.lit(None).cast("long").alias("consumer_sequence"),
-        F.lit(None).cast("long").alias("num_delivered"),
-        F.lit(None).cast("long").alias("pending"),
-        F.lit(None).cast("timestamp").alias("timestamp"),
-        F.lit(None).cast("string").alias("reply"),
-        F.lit(None).cast("string").alias("domain"),
-        ts.alias("received_at"),
+        r["consumer_sequence"].alias("consumer_sequence"),
+        r["num_delivered"].alias("num_delivered"),
+        r["pending"].alias("pending"),
+        at(r["timestamp_epoch_ns"]).alias("timestamp"),
+        r["reply"].alias("reply"),
+        r["domain"].alias("domain"),
+        at(r["received_at_epoch_ns"]).alias("received_at"),
         "record_name",
     )
 

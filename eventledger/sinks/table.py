@@ -170,13 +170,16 @@ class AppendTable:
     def has(self, batch_id: int) -> bool:
         return self.fs.exists(f"{self.root}/_committed/{batch_id:020d}")
 
-    def append_batch(self, batch_id: int, rows: DataFrame) -> bool:
-        """Write and commit one batch; False when it was committed before."""
+    def append_batch(self, batch_id: int, rows: DataFrame, kind: str = "", partition_by: tuple[str, ...] = ()) -> bool:
+        """Write and commit one batch; False when it was committed before.
+
+        ``kind``, a word that names what the rows are, can be told from ``kinds`` without reading them.
+        """
         marker = f"{self.root}/_committed/{batch_id:020d}"
         if self.has(batch_id):
             return False
-        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/attempts/{attempt}")
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}{kind and '-'}{kind}"
+        rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{self.root}/attempts/{attempt}")
         tmp = f"{self.root}/_committed/.{batch_id:020d}-{uuid.uuid4().hex}.tmp"
         self.fs.write_text(tmp, attempt)
         self.fs.publish(tmp, marker)
@@ -197,9 +200,17 @@ class AppendTable:
     def batches(self) -> list[int]:
         return sorted(int(n) for n in self.fs.list_names(f"{self.root}/_committed", "") if n.isdigit())
 
+    def attempts(self, only: list[int] | None = None) -> dict[int, str]:
+        """The folder of each committed batch, or of those in ``only``."""
+        return {b: self.fs.read_text(f"{self.root}/_committed/{b:020d}").strip() for b in (self.batches() if only is None else only)}
+
+    def kinds(self, only: list[int] | None = None) -> dict[int, str]:
+        """The ``kind`` that each batch was written with."""
+        return {b: "".join(a.split("-", 2)[2:]) for b, a in self.attempts(only).items()}
+
     def read(self, schema: T.StructType | None = None, only: list[int] | None = None) -> DataFrame:
         """The rows of all committed batches, or of those in ``only``, with their ``batch_id``."""
-        attempts = [self.fs.read_text(f"{self.root}/_committed/{b:020d}").strip() for b in (self.batches() if only is None else only)]
+        attempts = self.attempts(only).values()
         if not attempts:
             empty = T.StructType(list((schema or T.StructType()).fields) + [T.StructField("batch_id", T.LongType())])
             return self.spark.createDataFrame([], empty)

@@ -5,8 +5,11 @@ was received at most ``horizon`` before it.  Rows without a key are always kept.
 
 State is keyed by a hash bucket of the idempotency key (``buckets`` groups, fixed when the stream first
 starts), so one Python call handles every key of a bucket in a micro-batch.  A bucket's state maps keys to the
-receive time of their last kept row.  No watermark stands before the state, so late rows are judged like all others;
-a key is forgotten once it lies ``horizon`` plus ``lateness`` behind the newest row of its bucket.  State is thus
+receive time of their last kept row.  No watermark stands before the state, so late rows are judged like all others.
+
+A bucket's clock is the median receive time of its latest ``CLOCK_ROWS`` rows.  So a few rows with a wrong receive time,
+however far in the future, can't move it.  A key is forgotten once the clock is ``horizon`` plus
+``lateness`` past the time at which the key's last row was kept, whatever time that row itself names.  State is thus
 bounded by the keys of that time; for rows still later, keyed writes (insert-ignore) remain the guarantee.
 """
 
@@ -20,30 +23,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OUT_SCHEMA = "arrival bigint, idempotency_key string, received_at timestamp"
-STATE_SCHEMA = "keys array<string>, last_kept_us array<bigint>"
+STATE_SCHEMA = "keys array<string>, last_kept_us array<bigint>, kept_at_clock array<bigint>, latest_us array<bigint>"
+CLOCK_ROWS = 25
 
 
 def _dedupe_bucket(horizon_us: int, keep_us: int):
     def fn(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last: dict[str, int] = {}
-        if state.exists:
-            keys, times = state.get
-            last = dict(zip(keys, times))
         frames = [p for p in pdfs if len(p)]
         if not frames:
             return
+        last: dict[str, tuple[int, int]] = {}
+        latest: list[int] = []
+        if state.exists:
+            keys, times, clocks, latest = state.get
+            last = dict(zip(keys, zip(times, clocks)))
         rows = pd.concat(frames).sort_values("arrival")
+        received = [int(t) for t in rows["received_us"]]
+        latest = [*latest, *received][-CLOCK_ROWS:]
+        clock = sorted(latest)[(len(latest) - 1) // 2]
         keep = []
-        for key, rec_us in zip(rows["idempotency_key"], rows["received_us"]):
+        for key, rec_us in zip(rows["idempotency_key"], received):
             prev = last.get(key)
-            if prev is not None and rec_us - prev <= horizon_us:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last[key] = int(rec_us)
-        newest = max(int(rows["received_us"].max()), *last.values())
-        last = {k: t for k, t in last.items() if newest - t <= keep_us}
-        state.update((list(last.keys()), list(last.values())))
+            keep.append(prev is None or rec_us - prev[0] > horizon_us)
+            if keep[-1]:
+                last[key] = (rec_us, clock)
+        last = {k: (t, min(c, clock)) for k, (t, c) in last.items() if clock - c <= keep_us}
+        state.update((list(last), [t for t, _ in last.values()], [c for _, c in last.values()], latest))
         out = rows[keep]
         if len(out):
             yield out[["arrival", "idempotency_key", "received_at"]]

@@ -1,11 +1,11 @@
-"""Ingest of message batches into the event table and the dead-letter table.
+"""Ingest of message batches into a destination and the dead-letter table.
 
 ``IngestJob.run_batch`` is the unit of work for both the batch run and ``foreachBatch`` of a stream:
 
 1. the prepared batch is checkpointed once, so both writes see the same rows even if an executor is
    lost and the batch is recomputed (clocks and nonces would otherwise change);
 2. dead letters are appended to their table;
-3. accepted rows with a stream position are added to the event table, last arrival winning.
+3. the other rows go to the destination: by default the event table, last arrival winning.
 Both writes are committed under the batch id.
 A stream's offsets are committed by Spark only after ``run_batch`` returns, so a failure replays the
 batch and the batch-id checks make the replay harmless.  With no dead-letter target a batch holding
@@ -14,6 +14,8 @@ rejected rows fails instead of skipping them.
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,34 +26,63 @@ from eventledger.sinks.event_table import EventTable
 from eventledger.sinks.table import AppendTable
 
 
+class Destination(Protocol):
+    """Where accepted messages go; a user's own class with these two methods can take the event table's place."""
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add ``sink_reason``, why a row can't be stored here (null: it can), and columns that ``write`` needs."""
+
+    def write(self, batch_id: int, rows: DataFrame) -> bool:
+        """Store the rows of one batch, all or none; False, and no change, when the batch was stored before."""
+
+
+def position_missing() -> "F.Column":
+    """The reason to refuse a row without a stream position, else null."""
+    return F.when(F.col("stream").isNull() | F.col("stream_sequence").isNull(), F.lit("stream_metadata_missing"))
+
+
+class EventDestination:
+    """Accepted messages as rows of an event table."""
+
+    def __init__(self, table: EventTable, cfg: IngestConfig):
+        self.table, self.cfg = table, cfg
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sink_reason", position_missing())
+
+    def write(self, batch_id: int, rows: DataFrame) -> bool:
+        return self.table.apply_batch(batch_id, to_event_rows(rows, self.cfg.stored_at(), custody=self.cfg.custody))
+
+
 class IngestJob:
-    def __init__(self, spark: SparkSession, table: EventTable, dead_letters: AppendTable | None, keyring: DataFrame, cfg: IngestConfig):
+    def __init__(self, spark: SparkSession, target: EventTable | Destination, dead_letters: AppendTable | None, keyring: DataFrame, cfg: IngestConfig):
         self.spark = spark
-        self.table = table
+        self.destination = EventDestination(target, cfg) if isinstance(target, EventTable) else target
         self.dead_letters = dead_letters
         self.keyring = keyring
         self.cfg = cfg
 
     def run_batch(self, raw: DataFrame, batch_id: int, apply_gates: bool = True) -> dict:
-        """Ingest one batch; ``apply_gates=False`` stores every positioned row (for replays of rows that
-        already passed the gates, such as spool records)."""
+        """Ingest one batch; ``apply_gates=False`` stores every row that the destination takes (for replays of rows that
+        already passed the gates, such as spool records).
+
+        ``last_rows`` then holds the prepared rows, with ``stage`` and ``reason`` of those that were dead-lettered.
+        """
         prepared = prepare(raw, self.keyring, self.cfg)
         if not apply_gates:
             prepared = prepared.withColumn("stage", F.lit(None).cast("string")).withColumn("reason", F.lit(None).cast("string"))
-        prepared = prepared.checkpoint(eager=True)
-        no_position = F.col("stream").isNull() | F.col("stream_sequence").isNull()
-        rejected = prepared.filter(F.col("stage").isNotNull() | no_position).withColumn(
-            "stage", F.coalesce(F.col("stage"), F.lit("sink"))
-        ).withColumn("reason", F.coalesce(F.col("reason"), F.lit("stream_metadata_missing")))
-        accepted = prepared.filter(F.col("stage").isNull() & ~no_position)
-        self.last_accepted_keys = accepted.select(F.col("stream").alias("stream_name"), "stream_sequence").distinct()
+        judged = self.destination.judge(prepared)
+        accepted = F.col("stage").isNull()
+        judged = judged.withColumn("reason", F.when(accepted, F.col("sink_reason")).otherwise(F.col("reason")))
+        judged = judged.withColumn("stage", F.when(accepted & F.col("sink_reason").isNotNull(), F.lit("sink")).otherwise(F.col("stage")))
+        self.last_rows = judged.drop("sink_reason").checkpoint()
+        rejected = self.last_rows.filter(F.col("stage").isNotNull())
         n_rejected = rejected.count()
         if n_rejected and self.dead_letters is None:
             raise RuntimeError(f"batch {batch_id}: {n_rejected} rejected rows and no dead-letter target")
         if n_rejected:
             self.dead_letters.append_batch(batch_id, dead_letter_records(rejected, dead_lettered_at=F.col("received_at")))
-        rows = to_event_rows(accepted, F.col("received_at") + F.expr(f"INTERVAL {int(self.cfg.store_delay_seconds)} SECONDS"))
-        applied = self.table.apply_batch(batch_id, rows)
+        applied = self.destination.write(batch_id, self.last_rows.filter(F.col("stage").isNull()))
         return {"batch_id": batch_id, "rejected": n_rejected, "applied": applied}
 
     def for_each_batch(self):
