@@ -1,6 +1,6 @@
 """Several event tables that one commit changes together, each keyed in its own way.
 
-The rows of a batch lie in one folder, split by table, and one marker commits them: they appear in all tables or in
+The rows of a batch lie in one folder, ordered by table, and one marker commits them: they appear in all tables or in
 none, wherever a run stops.  Each delivery is stored once, whatever batches the log is cut into and however often it is
 read; readers keep the last one of every key.  ``compact`` folds the deliveries into one row per key.
 """
@@ -64,7 +64,7 @@ class RoutedTables:
             if first is not None:  # the range lets Parquet skip the files of other batches
                 known = self.deliveries.read(_DELIVERIES).where(F.col("arrival").between(first, last)).select("arrival")
                 made = made.join(known, "arrival", "left_anti")
-        stored = self.deliveries.append_batch(batch_id, made, partition_by=("target_table",))
+        stored = self.deliveries.append_batch(batch_id, made.sortWithinPartitions("target_table"))
         if len(self._newer()) >= self.compact_every:
             self.compact()
         return stored
@@ -80,7 +80,7 @@ class RoutedTables:
         base = self.folded.read(_ROWS, only=[max(folded)] if folded else [])
         newer = self._newer()
         new = self.deliveries.read(_DELIVERIES, only=newer)
-        if target_table is not None:  # only this table's folders are read
+        if target_table is not None:  # the files are ordered by table, so Parquet skips most of the rest
             base, new = base.where(F.col("target_table") == target_table), new.where(F.col("target_table") == target_table)
         rest = ["arrival", *EVENT_COLUMNS]
         new = new.groupBy(*_PLACE).agg(F.max_by(F.struct(*rest), "arrival").alias("_new"), F.count("*").alias("_many"))
@@ -97,4 +97,4 @@ class RoutedTables:
         """Store the tables as they read now, so that readers only aggregate what comes later."""
         batches = self.deliveries.batches()
         if batches:
-            self.folded.append_batch(max(batches), self.read(), partition_by=("target_table",))
+            self.folded.append_batch(max(batches), self.read().sortWithinPartitions("target_table"))

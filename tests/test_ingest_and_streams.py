@@ -237,3 +237,46 @@ def test_late_rows_with_new_keys_are_kept(spark):
         out = AppendTable(spark, f"{root}/out")
         drain(deduplicate_stream(keyed, 600), lambda df, bid, out=out: out.append_batch(int(bid), df), f"{root}/ckpt")
         assert sorted(r["arrival"] for r in out.read().collect()) == [0, 1, 2, 3, 4, 5, 6, 8]
+
+
+def test_a_wrong_clock_affects_its_own_row_only(spark):
+    import datetime as dt
+
+    from tests.helpers import T0, frame, message
+
+    log, day = fresh("clock-log"), dt.timedelta(days=1)
+    rows = [message(i, seq=i, received_at=T0 + dt.timedelta(seconds=i)) for i in range(20)]
+    rows.append(message(20, seq=100, received_at=dt.datetime(2099, 1, 1)))
+    rows += [message(21 + i, seq=i, received_at=T0 + dt.timedelta(seconds=60 + i)) for i in range(20)]  # redeliveries
+    rows += [message(41 + i, seq=200 + i, received_at=T0 + 3 * day + dt.timedelta(seconds=i)) for i in range(30)]
+    frame(spark, rows).repartition(1).sortWithinPartitions("arrival").write.mode("append").parquet(log)
+    for per_batch in (7, 100):
+        root = fresh("clock")
+        keyed = with_idempotency_key(with_payload_presence(normalize_messages(read_log_stream(spark, log, BROKER_MESSAGES, rows_per_batch=per_batch, progress_path=f"{root}/progress"))))
+        out = AppendTable(spark, f"{root}/out")
+        drain(deduplicate_stream(keyed, 600, buckets=1), lambda df, bid, out=out: out.append_batch(int(bid), df), f"{root}/ckpt")
+        assert sorted(r["arrival"] for r in out.read().collect()) == [*range(21), *range(41, 71)]
+
+
+def test_keys_are_forgotten_after_the_horizon():
+    import pandas as pd
+
+    from eventledger.streaming.dedup import _dedupe_bucket
+
+    class State:
+        exists, held = False, None
+
+        @property
+        def get(self):
+            return self.held
+
+        def update(self, value):
+            self.exists, self.held = True, value
+
+    state, judge = State(), _dedupe_bucket(600, 1000)
+    for batch in range(40):
+        start = batch * 100
+        times = [start + i for i in range(30)] + [10**15]  # one wrong clock in every batch
+        rows = pd.DataFrame({"arrival": range(start, start + 31), "idempotency_key": [f"{batch}-{i}" for i in range(31)], "received_us": times, "received_at": pd.to_datetime(times, unit="us")})
+        assert len(pd.concat(judge(("b",), iter([rows]), state))) == 31
+    assert len(state.held[0]) < 31 * 13
