@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,11 +26,12 @@ from eventledger.llm.text_arrays import buffers, mix, slices, span_hashes
 LENGTH = 50
 #: Bytes of text behind one range of suffixes, and behind one group of documents when passages are cut out.
 RANGE_BYTES = 8 << 20
-#: About how many documents the splitters are drawn from, and the longest text among them.
-SAMPLED_DOCUMENTS, SAMPLED_LENGTH = 1500, 20_000
+#: About how many documents the splitters are drawn from, of any length, and how many of their suffixes.
+SAMPLED_DOCUMENTS, SAMPLED_SUFFIXES = 1500, 300_000
 
 _ZSTD = pa.Codec("zstd", compression_level=3)
 _RUN = ("i8", "i8", "i8")  # document, first window, number of windows
+_SPREAD = (0x7FEB352D, 0x5851F42D)  # below 2**31, so that products of them and 32 bits stay positive
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
 
 
@@ -196,16 +197,43 @@ def _in_several(key: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.repeat(several, np.diff(np.append(starts, len(key)))), first
 
 
-def sample_splitters(texts: DataFrame, ranges: int, rows: int, shape: Shape) -> np.ndarray:
-    """Heads that cut the suffixes into ``ranges`` ranges of about equal size; a frequent one may occur repeatedly."""
-    drawn = texts.where(F.length("text") < SAMPLED_LENGTH).sample(min(1.0, SAMPLED_DOCUMENTS / max(1, rows)), seed=7).select("text").toArrow()
-    data, offsets = buffers(drawn.column(0).combine_chunks())
-    if ranges < 2 or len(data) < shape.length:
+def sample_splitters(texts: DataFrame, ranges: int, rows: int, shape: Shape, size: int = 0) -> np.ndarray:
+    """Heads that cut the suffixes into ``ranges`` ranges of about equal size; a frequent one may occur repeatedly.
+
+    ``size`` is the number of bytes in all ``rows``; by it, long texts are drawn from more thinly.  Only the drawn heads
+    reach the driver.
+    """
+    if ranges < 2:
         return np.zeros(0, f"S{shape.head}")
-    sample = np.sort(heads(data, pick_suffixes(data, offsets, shape)[0], shape))
+    share = min(1.0, SAMPLED_DOCUMENTS / max(1, rows))
+    suffixes = max(1.0, 2 * share * size / shape.spread)  # more than are picked
+    least = np.uint64(min(1.0, SAMPLED_SUFFIXES / suffixes) * (2**64 - 2**12))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, 0):
+                data, offsets = buffers(piece.column(0))
+                suffix = pick_suffixes(data, offsets, shape)[0]
+                suffix = suffix[mix(suffix.astype(np.uint64) + np.uint64(1)) <= least]
+                yield pa.RecordBatch.from_arrays([pa.array([bytes(data[i : i + shape.head]) for i in suffix.tolist()], pa.binary())], names=["head"])
+
+    drawn = texts.sample(share, seed=7).select("text").mapInArrow(draw, "head binary").toArrow().column(0).to_pylist()
+    sample = np.sort(np.array(drawn, f"S{shape.head}"))
     return sample[np.arange(1, ranges) * len(sample) // ranges] if len(sample) else sample
 
 
+def group_of(doc: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each document: a hash of its id, so that ids in even steps are spread, too."""
+    low, high = doc & 0xFFFFFFFF, (doc >> 32) & 0xFFFFFFFF
+    return (((low * _SPREAD[0]) ^ (high * _SPREAD[1])) >> 20) % groups
+
+
+def group_column(doc: Column, groups: int) -> Column:
+    """``group_of`` as a column."""
+    low, high = doc.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(doc, 32)
+    return F.shiftright((low * _SPREAD[0]).bitwiseXOR(high * _SPREAD[1]), 20) % groups
+
+
 def deal_suffixes(grouped: DataFrame, places: DataFrame, splitters: np.ndarray, shape: Shape) -> DataFrame:
     """Rows of ``part`` (a range) and packed suffixes with their surroundings, document and place.
 
@@ -299,16 +327,17 @@ def later_documents(keys: np.ndarray, doc: np.ndarray) -> np.ndarray:
 
 def pack_places(doc: np.ndarray, start: np.ndarray, groups: int) -> list[pa.Array]:
     """Runs of neighbouring windows, packed by document group."""
-    order = np.lexsort((start, doc, doc % groups))
+    order = np.lexsort((start, doc, group_of(doc, groups)))
     doc, start = doc[order], start[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] - start[:-1] > 1)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(doc)) - 1 if len(first) else first
     doc, start, count = doc[first], start[first], start[last] - start[first] + 1
-    cuts = _cuts(doc % groups)
+    group = group_of(doc, groups)
+    cuts = _cuts(group)
     packed = [_pack(doc[a:b], start[a:b], count[a:b]) for a, b in cuts]
-    return [pa.array((doc % groups)[[a for a, _ in cuts]], pa.int64()), pa.array([b - a for a, b in cuts], pa.int64()), pa.array(packed, pa.binary())]
+    return [pa.array(group[[a for a, _ in cuts]], pa.int64()), pa.array([b - a for a, b in cuts], pa.int64()), pa.array(packed, pa.binary())]
 
 
 def remove_repeats(documents: DataFrame, length: int = LENGTH, range_bytes: int = RANGE_BYTES, cut_text: bool = False) -> DataFrame:
@@ -323,16 +352,21 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, range_bytes: int
     texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
     size = texts.agg(F.sum(F.octet_length("text").cast("long")).alias("bytes"), F.count("*").alias("rows")).first()
     groups = max(1, math.ceil((size["bytes"] or 0) / range_bytes))
-    splitters = sample_splitters(texts, groups, size["rows"], shape)
+    splitters = sample_splitters(texts, groups, size["rows"], shape, size["bytes"] or 0)
     shared = stored(shared_suffixes(texts, shape, groups), "shared-suffixes")
-    by_group = texts.withColumn("doc_group", F.expr(f"pmod(doc_id, {groups})"))
+    by_group = texts.withColumn("doc_group", group_column(F.col("doc_id"), groups))
     found = stored(compare_ranges(deal_suffixes(by_group, shared, splitters, shape), shape, groups), "repeated-windows")
     places = found.where("doc_group is not null").select("doc_group", "n", "packed")
     if len(np.unique(splitters)) < len(splitters):
         left = found.where("doc_group is null").select("hash", "doc_id", "place")
         least = left.groupBy("hash").agg(F.min("doc_id").alias("_first"))
-        later = left.join(least, "hash").where("doc_id > _first").select(F.expr(f"pmod(doc_id, {groups})").alias("doc_group"), "doc_id", "place")
-        places = places.union(later.mapInArrow(_single_places, "doc_group long, n long, packed binary"))
+        later = left.join(least, "hash").where("doc_id > _first").select("doc_id", "place")
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays(pack_places(batch.column(0).to_numpy(), batch.column(1).to_numpy(), groups), names=["doc_group", "n", "packed"])
+
+        places = places.union(later.mapInArrow(pack, "doc_group long, n long, packed binary"))
 
     made = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
     kept = documents.select([F.col(f"`{c}`") for c in documents.columns if c not in made and (cut_text or c != "text")])
@@ -343,17 +377,14 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, range_bytes: int
     def cut(rows: pa.Table, places: pa.Table) -> pa.Table:
         return cut_places(rows, places, length, cut_text, names)
 
-    grouped = documents.select([F.col(f"`{c}`") for c in dict.fromkeys([*kept.columns, "text"])]).withColumn(
-        "doc_group", F.coalesce(F.expr(f"pmod(cast(doc_id as long), {groups})"), F.expr(f"pmod(hash(text), {groups})").cast("long"))
+    group = "doc_group"
+    while group in documents.columns:
+        group += "_"
+    by_text = F.pmod(F.hash("text"), F.lit(groups)).cast("long")
+    grouped = documents.select([F.col(f"`{c}`") for c in dict.fromkeys([*kept.columns, "text", "doc_id"])]).withColumn(
+        group, F.coalesce(group_column(F.col("doc_id").cast("long"), groups), by_text)
     )
-    return grouped.groupBy("doc_group").cogroup(places.groupBy("doc_group")).applyInArrow(cut, out)
-
-
-def _single_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        one = np.ones(1, np.int64)
-        packed = [_pack(np.array([d]), np.array([p]), one) for d, p in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([1] * len(packed), pa.int64()), pa.array(packed, pa.binary())], names=["doc_group", "n", "packed"])
+    return grouped.groupBy(group).cogroup(places.groupBy("doc_group")).applyInArrow(cut, out)
 
 
 def cut_places(rows: pa.Table, places: pa.Table, length: int, cut_text: bool, names: list[str]) -> pa.Table:

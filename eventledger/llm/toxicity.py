@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventledger.llm.tables import read
 from eventledger.llm.text_arrays import LOWER, SPACES, buffers, map_texts
 
-#: Names of groups that may stand in for one another in a sentence.
+#: Names of groups that may stand in for one another in a sentence, in English, German, French and Spanish.
 IDENTITY_TERMS = [
     ("women", "men"),
     ("woman", "man"),
@@ -27,6 +27,15 @@ IDENTITY_TERMS = [
     ("black", "white", "asian", "latino", "african", "european"),
     ("immigrants", "refugees", "citizens", "foreigners"),
     ("disabled", "deaf", "blind", "old", "young"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("ausländer", "flüchtlinge", "einwanderer", "einheimische"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("étrangers", "réfugiés", "immigrés", "citoyens"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("extranjeros", "refugiados", "inmigrantes", "ciudadanos"),
 ]
 #: About how many labelled documents are read for training.
 TRAINING_DOCUMENTS = 12_000

@@ -48,11 +48,33 @@ def tokens(host: Column, path: Column, query: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(named("host:", F.split(host, "\\.")), named("path:", F.split(path, "[/.]")), named("query:", keys))))
 
 
+def stand_ins(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> dict[str, str]:
+    """Frequent tokens that stand in exactly the URLs of another one, and that one.
+
+    Tokens that always come together would make a rule of every subset of them.  Whether two have the same URLs shows in
+    the number and the summed hashes of these.  The result has fewer entries than a URL has tokens on average, divided by
+    ``min_support``.
+    """
+    rows = labelled.count()
+    hashes = [F.xxhash64("tokens", F.lit(seed)).cast("decimal(38,0)").alias(f"h{seed}") for seed in (1, 2)]
+    seen = labelled.select(F.explode("tokens").alias("token"), *hashes).groupBy("token").agg(F.count("*").alias("many"), F.sum("h1").alias("h1"), F.sum("h2").alias("h2"))
+    alike = seen.where(F.col("many") >= min_support * rows).groupBy("many", "h1", "h2").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    return {token: row["tokens"][0] for row in alike.where(F.size("tokens") > 1).collect() for token in row["tokens"][1:]}
+
+
+def stand_for(tokens: Column, others: dict[str, str]) -> Column:
+    """The tokens with those in ``others`` replaced by the one that they always come with."""
+    if not others:
+        return tokens
+    found = F.map_from_arrays(F.array(*map(F.lit, others)), F.array(*map(F.lit, others.values())))
+    return F.array_sort(F.array_distinct(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(found, t), t))))
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (``needs``, ``filed_under``, ``says``, ``confidence``, ``support``) from rows of ``tokens`` and ``label``.
 
-    A rule is dropped when another one with fewer tokens says the same with at least its confidence.  At most
-    ``1 / min_support`` rows per token and verdict survive the support bound, so the result is small at any input size.
+    A rule is dropped when another one with fewer tokens says the same with at least its confidence.  Tokens that always
+    come together should be one token (see ``stand_ins``), as every combination of frequent ones is counted.
     """
     items = labelled.select(F.array_append("tokens", F.concat(F.lit("label:"), F.col("label"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
@@ -79,17 +101,19 @@ def judge_urls(
     confidence, then support, decides; of equal ones, blocking wins.  URLs that no rule fits, null ones and all URLs of
     a table without labelled ones get ``DEFAULT_VERDICT``.  Input columns named like a result are replaced.
     """
-    made = ("host", "path", "rule", "verdict", "confidence", "tokens", "label", "mined")
     host, path, query = url_parts(F.col("_url"))
-    parts = pages.withColumn("_url", F.coalesce(F.col(f"`{url}`"), F.lit(""))).select(
-        *[F.col(f"`{c}`") for c in pages.columns if c not in made], host.alias("host"), path.alias("path"), query.alias("_query")
-    )
+    page = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict", "confidence")])
+    parts = pages.select(page.alias("page"), F.coalesce(F.col(f"`{url}`"), F.lit("")).alias("_url"))
+    parts = parts.select("page", host.alias("host"), path.alias("path"), query.alias("query"))
     rule, verdict = host_rule(F.col("host"), F.col("path"), HOST_RULES if rules is None else rules)
-    judged = parts.withColumns({"rule": rule, "label": verdict, "tokens": tokens(F.col("host"), F.col("path"), F.col("_query"))}).drop("_query")
+    judged = parts.withColumns({"rule": rule, "label": verdict, "tokens": tokens(F.col("host"), F.col("path"), F.col("query"))})
     labelled = judged.where(F.col("label").isNotNull()).select("tokens", "label")
+    columns = [F.col(f"page.`{c}`") for c in judged.schema["page"].dataType.names[1:]] + [F.col("host"), F.col("path"), F.col("rule")]
     if labelled.isEmpty():
-        return judged.withColumns({"verdict": F.lit(DEFAULT_VERDICT), "confidence": F.lit(None).cast("double")}).drop("tokens", "label")
-    mined = mine_rules(labelled, min_support, min_confidence)
+        return judged.select(*columns, F.lit(DEFAULT_VERDICT).alias("verdict"), F.lit(None).cast("double").alias("confidence"))
+    others = stand_ins(labelled, min_support)
+    judged = judged.withColumn("tokens", stand_for(F.col("tokens"), others))
+    mined = mine_rules(labelled.withColumn("tokens", stand_for(F.col("tokens"), others)), min_support, min_confidence)
     sets = judged.where(F.col("label").isNull()).select("tokens").distinct()
     found = (
         sets.withColumn("filed_under", F.explode("tokens"))
@@ -99,7 +123,7 @@ def judge_urls(
         .agg(F.max(F.struct("confidence", "support", "says")).alias("mined"))
     )
     return judged.join(found, "tokens", "left").select(
-        *[F.col(f"`{c}`") for c in judged.columns if c not in ("tokens", "label")],
+        *columns,
         F.coalesce("label", "mined.says", F.lit(DEFAULT_VERDICT)).alias("verdict"),
         F.when(F.col("label").isNull(), F.col("mined.confidence")).alias("confidence"),
     )

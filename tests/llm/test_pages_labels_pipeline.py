@@ -74,6 +74,16 @@ def test_url_rules(spark):
     assert {r["verdict"] for r in url_rules.judge_urls(rows.limit(3)).collect()} == {"allow"}
 
 
+def test_url_rules_with_many_common_tokens(spark):
+    query = "&".join(f"key{chr(97 + i % 26)}{chr(97 + i // 26)}={i}" for i in range(30))
+    urls = [f"http://s{i}.net/shop/{i}?{query}" for i in range(100)] + [f"http://www.example.net/en/{i}?{query}" for i in range(100)]
+    urls += ["http://other.info/shop/3?x=1", f"http://other.info/en/3?{query}"]
+    rows = spark.createDataFrame([(i, u, "kept", "kept") for i, u in enumerate(urls)], "page_id long, url string, label string, _url string")
+    got = {r["page_id"]: r for r in url_rules.judge_urls(rows).collect()}
+    assert [got[i]["verdict"] for i in (0, 150, 200, 201)] == ["block", "allow", "block", "allow"]
+    assert got[200]["label"] == got[200]["_url"] == "kept"
+
+
 def test_toxicity_is_learned_and_blind_to_group_names():
     rng = np.random.default_rng(3)
     texts, labels = [], []

@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from eventledger.llm import contamination, near_duplicates, repeated_passages
 from tests.llm.rows import by_id, edited, frame, odd_texts, prose
@@ -45,6 +46,23 @@ def test_repeated_passages(spark, length, range_bytes):
         assert tuple(got[i][c] for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")) == expected
 
 
+def test_long_texts_and_ids_in_even_steps_are_spread(spark):
+    texts = [prose(i, 9000, 10**6) for i in range(24)]
+    texts[20] = texts[3][500:900] + texts[20]
+    rows = frame(spark, texts, [1024 * i for i in range(24)]).withColumnRenamed("source", "doc_group")
+    shape = repeated_passages.Shape(50)
+    cuts = repeated_passages.sample_splitters(rows, 20, len(texts), shape, sum(map(len, texts)))
+    assert len(np.unique(cuts)) == 19
+    ids = np.arange(10_000, dtype=np.int64) * 1024 - 5000
+    groups = repeated_passages.group_of(ids, 1024)
+    assert np.bincount(groups, minlength=1024).max() < 40
+    same = spark.createDataFrame([(int(i),) for i in ids[::50]], "i long").select(repeated_passages.group_column(F.col("i"), 1024)).collect()
+    assert [r[0] for r in same] == groups[::50].tolist()
+    got = by_id(repeated_passages.remove_repeats(rows, 50, 100_000))
+    assert {i: r["n_removed"] for i, r in got.items() if r["n_removed"]} == {1024 * 20: len(texts[3][500:900].encode())}
+    assert got[0]["doc_group"] == "made"
+
+
 def test_cut_text_keeps_whole_characters_and_columns(spark):
     shared = "ü" * 30 + prose(41, 30)
     rows = frame(spark, [shared, "x" + shared + " end é", None], [1, 2, None])
