@@ -137,6 +137,10 @@ class SizeLimits:
     label_count: int | None = 64
     label_bytes: int | None = 128
     labels_total_bytes: int | None = 4 * 1024
+    # opt-in limits on what is derived from a message: its context, its audit snapshot, and both with the normalized payload
+    context_bytes: int | None = None
+    snapshot_bytes: int | None = None
+    record_bytes: int | None = None
     batch_messages: int | None = None  # opt-in: refuse a whole batch over this many rows
 
 
@@ -176,6 +180,20 @@ def apply_size_policy(env: DataFrame, limits: SizeLimits) -> DataFrame:
     return df
 
 
+def apply_record_limits(prepared: DataFrame, limits: SizeLimits) -> DataFrame:
+    """Reject accepted rows whose context, snapshot or whole record is over its limit, at stage ``size``.
+
+    Runs after the snapshot is made, since that is what is measured.
+    """
+    size = {"context_bytes": F.coalesce(F.octet_length("context"), F.lit(0)), "snapshot_bytes": F.octet_length("metadata_for_hash")}
+    size["record_bytes"] = size["context_bytes"] + size["snapshot_bytes"] + F.coalesce(F.octet_length("value_json"), F.lit(0))
+    over = [F.when(actual > getattr(limits, name), F.lit(name)) for name, actual in size.items() if getattr(limits, name) is not None]
+    if not over:
+        return prepared
+    found = F.when(F.col("stage").isNull(), F.coalesce(*over))
+    return prepared.withColumns({"stage": F.when(found.isNotNull(), F.lit("size")).otherwise(F.col("stage")), "reason": F.coalesce(found, F.col("reason"))})
+
+
 # ---------------------------------------------------------------- content policy
 
 CONTENT_REASON_ORDER = (

@@ -23,6 +23,7 @@ from eventledger.operators.gates import (
     SignaturePolicy,
     SizeLimits,
     apply_content_policy,
+    apply_record_limits,
     apply_size_policy,
     verify_signatures,
     with_gate_verdict,
@@ -82,7 +83,7 @@ def prepare(raw: DataFrame, keyring: DataFrame, cfg: IngestConfig, envelopes: bo
     df = with_freshness(df, stored)
     df = with_security_labels(df, checked=F.col("_checks.security"))
     df = with_metadata_snapshot(df, stored).drop("_checks", "sealed", "encryption_reason")
-    df = with_custody(df, cfg.custody)
+    df = with_custody(apply_record_limits(df, cfg.size), cfg.custody)
     for st in cfg.after_gates:
         df = st(df)
     return df

@@ -50,4 +50,5 @@ class WindowedSummary:
         self.combine = merge_partials(table.keys, combiners)
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge_batch(int(batch_id), self.partials(batch), self.combine)
+        # the small partial sums are kept, as the merge reads them more than once
+        self.table.merge_batch(int(batch_id), self.partials(batch).checkpoint(), self.combine)

@@ -169,3 +169,15 @@ def test_batches_of_an_append_table_name_their_kind(spark, tmp_path):
     for i, kind in enumerate(("", "columns")):
         table.append_batch(i, spark.range(2), kind)
     assert table.kinds() == {0: "", 1: "columns"} and {r["batch_id"] for r in table.read().collect()} == {0, 1}
+
+
+def test_limits_on_context_snapshot_and_record(spark, folder):
+    from eventledger.operators.pipeline import prepare
+
+    keyring = spark.read.parquet(f"{folder}/keyring.parquet")
+    context = json.dumps({"correlation_id": "c" * 60})
+    rows = [message(0), message(1, headers=[("Nats-Msg-Id", "m"), ("X-Context", context)]), message(2, data=b'"' + b"x" * 3000 + b'"'), message(3, headers=[("Nats-Msg-Id", "m" * 400)])]
+    for limits, wanted in (({}, {}), ({"context_bytes": 50}, {1: "context_bytes"}), ({"snapshot_bytes": 1500}, {3: "snapshot_bytes"}), ({"record_bytes": 3000}, {2: "record_bytes"})):
+        cfg = replace(CFG, size=replace(CFG.size, **limits))
+        got = prepare(frame(spark, rows), keyring, cfg).where("stage is not null").select("arrival", "stage", "reason").collect()
+        assert {r["arrival"]: r["reason"] for r in got} == wanted and all(r["stage"] == "size" for r in got)
