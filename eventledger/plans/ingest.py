@@ -18,6 +18,7 @@ from eventledger.plans.common import envelopes, table
 from eventledger.session import scratch_path
 from eventledger.sinks.event_rows import to_event_rows
 from eventledger.sinks.event_table import EventTable
+from eventledger.sinks.lineage_index import LineageIndex
 from eventledger.sinks.newest_state import NewestPerKey
 from eventledger.sinks.routed_tables import RoutedTables
 from eventledger.sinks.table import AppendTable
@@ -70,6 +71,18 @@ def ingest_event_table(spark: SparkSession, base: str) -> DataFrame:
     return events.select(*COMPARED)
 
 
+def indexed_lineage(spark: SparkSession, base: str, field: str = "correlation_id", value: str = "corr-s0001", limit: int = 50,
+                    root: str | None = None) -> DataFrame:
+    """Ingest into an event table that is indexed by id, then the events of one flow, oldest first, from the index alone."""
+    root = root or scratch_path(spark, "indexed-ingest")
+    index = LineageIndex(spark, f"{root}/lineage")
+    events = EventTable(spark, f"{root}/events", table(spark, base, "stored_events"), index=index)
+    ingest_into(spark, base, EventDestination(events, settings.INGEST), root, batch_id=events.next_batch())
+    return index.find(field, value, limit).select(
+        "position", "stream_name", "stream_sequence", "subject", "message_id", "received_at_epoch_ns", "context_keys"
+    )
+
+
 def range_backfill(spark: SparkSession, base: str, start_time: str = "2026-03-10T00:00:00Z", max_messages: int = 500) -> DataFrame:
     """A bounded range of the log, from one start time, replayed through the normal ingest."""
     raw = table(spark, base, "broker_messages")

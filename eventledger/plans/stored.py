@@ -127,11 +127,12 @@ WITH m AS (
   WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.correlation_id') = 'VARCHAR'
     AND json_extract_string(j, '$.correlation_id') = 'corr-s0001'
   ORDER BY received_at_epoch_ns NULLS LAST, stream_sequence NULLS LAST, stored_at_epoch_ns NULLS LAST,
-           stream_name NULLS LAST, metadata_json NULLS LAST
+           stream_name NULLS LAST, message_id NULLS LAST, subject, list_sort(json_keys(j)), metadata_json NULLS LAST
   LIMIT 50
 )
 SELECT row_number() OVER (ORDER BY received_at_epoch_ns NULLS LAST, stream_sequence NULLS LAST, stored_at_epoch_ns NULLS LAST,
-                                   stream_name NULLS LAST, metadata_json NULLS LAST)::INTEGER AS position,
+                                   stream_name NULLS LAST, message_id NULLS LAST, subject, list_sort(json_keys(j)),
+                                   metadata_json NULLS LAST)::INTEGER AS position,
        stream_name, stream_sequence, subject, message_id, received_at_epoch_ns,
        list_sort(json_keys(j)) AS context_keys
 FROM hits

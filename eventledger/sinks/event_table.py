@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventledger.operators.merge import compact_event_table, last_per_key
+from eventledger.sinks.lineage_index import LineageIndex
 from eventledger.sinks.table import AppendTable
 from eventledger.sources.tables import EVENT_COLUMNS, STORED_EVENTS
 
@@ -29,10 +30,14 @@ _CHANGES = T.StructType([
 
 
 class EventTable:
-    """Event rows under ``root``, keyed by stream position, on top of the rows of ``base`` (none by default)."""
+    """Event rows under ``root``, keyed by stream position, on top of the rows of ``base`` (none by default).
 
-    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None, compact_every: int = 100):
+    With an ``index``, every write also enters its events there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: DataFrame | None = None, compact_every: int = 100, index: LineageIndex | None = None):
         self.base = base
+        self.index = index
         self.empty = spark.createDataFrame([], STORED_EVENTS)
         self.adopted = AppendTable(spark, f"{root}/adopted")
         self.changes = AppendTable(spark, f"{root}/changes")
@@ -42,6 +47,7 @@ class EventTable:
     def apply_batch(self, batch_id: int, rows: DataFrame) -> bool:
         """Store the last arrival of each position in ``rows``; False when the batch was applied before."""
         if self.changes.has(batch_id):
+            self._index(batch_id)
             return False
         return self._store(batch_id, last_per_key(rows, KEYS, ["arrival"], [*EVENT_COLUMNS, "arrival"]))
 
@@ -53,6 +59,7 @@ class EventTable:
         did.  False when the batch was applied before.
         """
         if self.changes.has(batch_id):
+            self._index(batch_id)
             return False
         if bad := [c for c in update if c in KEYS]:
             raise ValueError(f"key columns cannot be updated: {bad}")
@@ -90,6 +97,7 @@ class EventTable:
     def _store(self, batch_id: int, rows: DataFrame, kind: str = "") -> bool:
         self._adopt()
         stored = self.changes.append_batch(batch_id, rows, kind)
+        self._index(batch_id)
         if len(self._newer()) >= self.compact_every:
             self.compact()
         return stored
@@ -97,6 +105,17 @@ class EventTable:
     def _adopt(self) -> None:
         if self.base is not None and not self.adopted.batches():
             self.adopted.append_batch(0, compact_event_table(self.base))
+        if self.index and self.adopted.batches() and not self.index.has(0):
+            self.index.apply_batch(0, self.adopted.read(STORED_EVENTS).select(*EVENT_COLUMNS))
+
+    def _index(self, batch_id: int) -> None:
+        """Enter a stored batch in the index, where the adopted base is batch 0; a repeated run makes up for a missed one."""
+        if self.index is None or self.index.has(batch_id + 1):
+            return
+        rows = self.changes.read(_CHANGES, only=[batch_id])
+        if self.changes.kinds([batch_id])[batch_id] == COLUMNS:  # the other columns are in the table
+            rows = self.read().join(rows.select(*KEYS), KEYS, "left_semi")
+        self.index.apply_batch(batch_id + 1, rows.select(*EVENT_COLUMNS))
 
     def _newer(self) -> list[int]:
         folded = max(self.compacted.batches(), default=-1)

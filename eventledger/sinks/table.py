@@ -170,16 +170,17 @@ class AppendTable:
     def has(self, batch_id: int) -> bool:
         return self.fs.exists(f"{self.root}/_committed/{batch_id:020d}")
 
-    def append_batch(self, batch_id: int, rows: DataFrame, kind: str = "") -> bool:
+    def append_batch(self, batch_id: int, rows: DataFrame, kind: str = "", options: dict[str, str] | None = None) -> bool:
         """Write and commit one batch; False when it was committed before.
 
-        ``kind``, a word that names what the rows are, can be told from ``kinds`` without reading them.
+        ``kind``, a word that names what the rows are, can be told from ``kinds`` without reading them.  ``options`` are
+        those of the Parquet writer.
         """
         marker = f"{self.root}/_committed/{batch_id:020d}"
         if self.has(batch_id):
             return False
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}{kind and '-'}{kind}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/attempts/{attempt}")
+        rows.write.mode("errorifexists").options(**(options or {})).parquet(f"{self.root}/attempts/{attempt}")
         tmp = f"{self.root}/_committed/.{batch_id:020d}-{uuid.uuid4().hex}.tmp"
         self.fs.write_text(tmp, attempt)
         self.fs.publish(tmp, marker)
