@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 from eventledger.functions.subjects import subject_matches
 
 GATE_STAGES = ("context", "authenticity", "size", "content")
+INGEST_STAGES = (*GATE_STAGES, "encryption", "payload", "sink")
+
+
+def outcome_counts() -> list[Column]:
+    """Fetched, accepted and dead-lettered rows, and rejected ones per stage of an ingest, as plain aggregates: they can be
+    observed while a batch is computed."""
+    return [
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if(F.col("stage").isNull()).alias("accepted"),
+        F.count_if(F.col("stage").isNotNull()).alias("dead_lettered"),
+        *[F.count_if(F.col("stage").eqNullSafe(F.lit(s))).alias(f"rejected.{s}") for s in INGEST_STAGES],
+    ]
 
 
 def _long_format(wide: DataFrame, by: list[str], metrics: list[str]) -> DataFrame:

@@ -24,10 +24,14 @@ def poison_message_report(spark: SparkSession, base: str) -> DataFrame:
     return A.poison_report(table(spark, base, "advisories"), msgs, dl)
 
 
-def causation_chains(spark: SparkSession, base: str) -> DataFrame:
-    """Each message id's root cause and depth, following causation links of valid contexts."""
+def causes(spark: SparkSession, base: str) -> DataFrame:
+    """Each ``message_id`` of the log with the id that its first delivery names as its cause (``parent``, or null)."""
     env = with_context(envelopes(spark, base)).filter(F.col("message_id").isNotNull())
     env = env.withColumn("causation_id", context_string(F.col("context"), "causation_id"))
-    nodes = env.groupBy("message_id").agg(F.min_by("causation_id", "arrival").alias("parent"))
-    walked = walk_to_start(nodes.select(F.col("message_id").alias("node"), "parent"), missing_parent_kind="root")
+    return env.groupBy("message_id").agg(F.min_by("causation_id", "arrival").alias("parent"))
+
+
+def causation_chains(spark: SparkSession, base: str) -> DataFrame:
+    """Each message id's root cause and depth, following causation links of valid contexts."""
+    walked = walk_to_start(causes(spark, base).select(F.col("message_id").alias("node"), "parent"), missing_parent_kind="root")
     return walked.select(F.col("node").alias("message_id"), F.col("start").alias("root_id"), F.col("distance").alias("depth"))

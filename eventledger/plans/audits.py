@@ -116,8 +116,8 @@ def fan_out_outcomes(spark: SparkSession, base: str, root: str | None = None) ->
     )
 
 
-def destination_dead_letters(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Accepted messages that one of their routed destinations can't take, dead-lettered with the reason per destination."""
+def by_destination(spark: SparkSession, base: str) -> DataFrame:
+    """A row per accepted message and routed destination, with ``reason`` where the destination can't take the message."""
     routed = select_routes(accepted(spark, base), routes_from_table(table(spark, base, "route_rules")))
     keyed = to_key_values(to_objects(routed).drop("sink_reason")).drop("sink_reason")
     each = keyed.withColumn("_target", F.explode("targets")).withColumns({"sink": F.col("_target.sink"), "required": F.col("_target.required")})
@@ -128,7 +128,12 @@ def destination_dead_letters(spark: SparkSession, base: str, root: str | None =
         .when((F.col("sink") == "object_store") & (F.greatest(F.octet_length("object_key"), F.octet_length("sidecar_key")) > 1_024), "key_too_long")
         .when((F.col("sink") == "kv_cache") & (F.octet_length("kv_key") > 512), "key_too_long")
     )
-    refused = each.withColumns({"stage": F.concat(F.lit("sink:"), "sink"), "reason": reason}).where(F.col("reason").isNotNull()).checkpoint()
+    return each.withColumns({"stage": F.concat(F.lit("sink:"), "sink"), "reason": reason})
+
+
+def destination_dead_letters(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Accepted messages that one of their routed destinations can't take, dead-lettered with the reason per destination."""
+    refused = by_destination(spark, base).where(F.col("reason").isNotNull()).checkpoint()
     AppendTable(spark, f"{root or scratch_path(spark, 'destination-rejects')}/dead_letters").append_new(dead_letter_records(refused), ["arrival", "stage"])
     return refused.select("arrival", "sink", "required", "reason", "idempotency_key")
 

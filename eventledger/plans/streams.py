@@ -29,10 +29,10 @@ from eventledger.streaming.windows import SUM, WindowedSummary, window_start
 ROWS_PER_CORE = 50_000  # positions that a micro-batch holds for each core of the cluster
 
 
-def _log_stream(spark: SparkSession, base: str, root: str) -> DataFrame:
+def _log_stream(spark: SparkSession, base: str, root: str, rows_per_batch: int | None = None) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     return read_log_stream(
-        spark, table_path(base, "broker_messages"), BROKER_MESSAGES, "arrival", cores * ROWS_PER_CORE, cores, f"{root}/progress"
+        spark, table_path(base, "broker_messages"), BROKER_MESSAGES, "arrival", rows_per_batch or cores * ROWS_PER_CORE, cores, f"{root}/progress"
     )
 
 
@@ -66,6 +66,19 @@ def ingest_event_stream(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def live_ingest_counts(spark: SparkSession, base: str, root: str | None = None, rows_per_batch: int | None = None) -> DataFrame:
+    """Fetched, accepted, dead-lettered and rejected messages of a running ingest, counted while it computes each batch.
+
+    The totals can be read from ``counts`` at any time while the stream runs.
+    """
+    root = root or scratch_path(spark, "live-counts")
+    counts = AppendTable(spark, f"{root}/counts")
+    dead_letters, keyring = AppendTable(spark, f"{root}/dead_letters"), table(spark, base, "keyring")
+    job = IngestJob(spark, EventTable(spark, f"{root}/events"), dead_letters, keyring, settings.INGEST, counts)
+    drain(_log_stream(spark, base, root, rows_per_batch), job.for_each_batch(), f"{root}/checkpoint")
+    return counts.read(T.StructType().add("metric", "string").add("value", "long")).groupBy("metric").agg(F.sum("value").alias("value"))
+
+
 def stream_deduplication(spark: SparkSession, base: str, horizon_seconds: int = 600) -> DataFrame:
     """Redeliveries dropped before the sink within a ten-minute horizon on receive time."""
     root = scratch_path(spark, "dedup")

@@ -6,7 +6,8 @@
    lost and the batch is recomputed (clocks and nonces would otherwise change);
 2. dead letters are appended to their table;
 3. the other rows go to the destination: by default the event table, last arrival winning.
-Both writes are committed under the batch id.
+Both writes are committed under the batch id, and so are the batch's counts, which Spark observes in step 1 at no extra
+pass: summed over batches they are the running totals of a stream, whatever was repeated after failures.
 A stream's offsets are committed by Spark only after ``run_batch`` returns, so a failure replays the
 batch and the batch-id checks make the replay harmless.  With no dead-letter target a batch holding
 rejected rows fails instead of skipping them.
@@ -16,11 +17,12 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventledger.operators.gates import dead_letter_records
 from eventledger.operators.pipeline import IngestConfig, prepare
+from eventledger.operators.reports import outcome_counts
 from eventledger.sinks.event_rows import to_event_rows
 from eventledger.sinks.event_table import EventTable
 from eventledger.sinks.table import AppendTable
@@ -55,12 +57,14 @@ class EventDestination:
 
 
 class IngestJob:
-    def __init__(self, spark: SparkSession, target: EventTable | Destination, dead_letters: AppendTable | None, keyring: DataFrame, cfg: IngestConfig):
+    def __init__(self, spark: SparkSession, target: EventTable | Destination, dead_letters: AppendTable | None, keyring: DataFrame, cfg: IngestConfig,
+                 counts: AppendTable | None = None):
         self.spark = spark
         self.destination = EventDestination(target, cfg) if isinstance(target, EventTable) else target
         self.dead_letters = dead_letters
         self.keyring = keyring
         self.cfg = cfg
+        self.counts = counts
 
     def run_batch(self, raw: DataFrame, batch_id: int, apply_gates: bool = True) -> dict:
         """Ingest one batch; ``apply_gates=False`` stores every row that the destination takes (for replays of rows that
@@ -75,14 +79,18 @@ class IngestJob:
         accepted = F.col("stage").isNull()
         judged = judged.withColumn("reason", F.when(accepted, F.col("sink_reason")).otherwise(F.col("reason")))
         judged = judged.withColumn("stage", F.when(accepted & F.col("sink_reason").isNotNull(), F.lit("sink")).otherwise(F.col("stage")))
-        self.last_rows = judged.drop("sink_reason").checkpoint()
-        rejected = self.last_rows.filter(F.col("stage").isNotNull())
-        n_rejected = rejected.count()
+        seen = Observation()
+        self.last_rows = judged.drop("sink_reason").observe(seen, *outcome_counts()).checkpoint()
+        # Spark observes nothing when it finds that a batch has no rows
+        counts = seen.get or self.last_rows.agg(*outcome_counts()).first().asDict()
+        rejected, n_rejected = self.last_rows.filter(F.col("stage").isNotNull()), counts["dead_lettered"]
         if n_rejected and self.dead_letters is None:
             raise RuntimeError(f"batch {batch_id}: {n_rejected} rejected rows and no dead-letter target")
         if n_rejected:
             self.dead_letters.append_batch(batch_id, dead_letter_records(rejected, dead_lettered_at=F.col("received_at")))
         applied = self.destination.write(batch_id, self.last_rows.filter(F.col("stage").isNull()))
+        if self.counts:
+            self.counts.append_batch(batch_id, self.spark.createDataFrame(list(counts.items()), "metric string, value long"))
         return {"batch_id": batch_id, "rejected": n_rejected, "applied": applied}
 
     def for_each_batch(self):
