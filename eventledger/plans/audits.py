@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventledger.functions.subjects import subject_matches
-from eventledger.operators.context import CONTEXT_HEADER, SECURITY_LABELS_HEADER, with_context, with_security_labels
-from eventledger.operators.envelope import header
+from eventledger.operators.context import with_context, with_security_labels
 from eventledger.operators.gates import dead_letter_records
+from eventledger.operators.handling import HandlingPolicy, judge_handling
 from eventledger.operators.keys import with_idempotency_key
 from eventledger.operators.ordering import global_position
 from eventledger.operators.routing import routes_from_table, select_routes
+from eventledger.plans import settings
 from eventledger.plans.common import envelopes, table, with_metadata, with_presence
 from eventledger.plans.exports import accepted
 from eventledger.session import scratch_path
@@ -138,37 +138,11 @@ def destination_dead_letters(spark: SparkSession, base: str, root: str | None =
     return refused.select("arrival", "sink", "required", "reason", "idempotency_key")
 
 
-ALLOWED_CLASSIFICATIONS, ALLOWED_RELEASABILITY, ALLOWED_CAVEATS = ("public", "internal", "restricted"), ("team-a",), ("c-ops", "c-log")
-
-
-def handling_policy_gate(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def handling_policy_gate(spark: SparkSession, base: str, root: str | None = None, policy: HandlingPolicy = settings.HANDLING_POLICY) -> DataFrame:
     """Context and security labels of every message from header, subject rule or default, judged by the allow-lists."""
     rows = with_security_labels(with_context(with_idempotency_key(with_presence(with_metadata(envelopes(spark, base))))))
-    subject, label = F.col("subject"), F.col("security_labels")
-    own_context, own_labels = header(CONTEXT_HEADER).isNotNull(), header(SECURITY_LABELS_HEADER).isNotNull()
-    context = F.when(own_context, F.col("context")).when(subject_matches(subject, "telemetry.>"), '{"profile":"sensor"}').otherwise('{"profile":"feed"}')
-    bad_labels = own_labels & (~label["valid"] | F.coalesce(label["profile"] != "security-labels", F.lit(False)))
-    none = F.when(own_labels, ~label["present"] | bad_labels).otherwise(subject_matches(subject, "telemetry.>"))
-    empty = F.array().cast("array<string>")
-    released = F.when(subject_matches(subject, "payments.>"), F.array(F.lit("team-a"))).otherwise(empty)
-    fields = {
-        "classification": F.when(own_labels, label["classification"]).otherwise(F.col("classification")),
-        "releasability": F.when(own_labels, label["releasability"]).otherwise(released),
-        "handling_caveats": F.when(own_labels, label["handling_caveats"]).otherwise(empty),
-    }
-    judged = rows.withColumns({f"_{n}": F.when(~none, c) for n, c in fields.items()} | {"_context": context})
-
-    def outside(name: str, allowed: tuple[str, ...]) -> Column:
-        return F.exists(name, lambda x: ~x.isin(*allowed))
-
-    reason = (
-        F.when(own_context & F.col("context_reason").isNotNull(), "context_invalid")
-        .when(bad_labels, "labels_invalid")
-        .when(~F.col("_classification").isin(*ALLOWED_CLASSIFICATIONS), "classification_not_allowed")
-        .when(outside("_releasability", ALLOWED_RELEASABILITY), "releasability_not_allowed")
-        .when(outside("_handling_caveats", ALLOWED_CAVEATS), "caveat_not_allowed")
-    )
-    judged = judged.withColumns({"reason": reason, "stage": F.lit("handling")}).checkpoint()
+    judged = judge_handling(rows, policy).withColumns({"reason": F.col("handling_reason"), "stage": F.lit("handling")}).checkpoint()
     rejected = judged.where(F.col("reason").isNotNull())
     AppendTable(spark, f"{root or scratch_path(spark, 'handling-policy')}/dead_letters").append_new(dead_letter_records(rejected), ["arrival"])
-    return judged.select("arrival", F.col("reason").isNull().alias("accepted"), "reason", *[F.col(f"_{n}").alias(n) for n in ("context", *fields)])
+    labels = [F.col(f"handling.{n}").alias(n) for n in ("classification", "releasability", "handling_caveats")]
+    return judged.select("arrival", F.col("reason").isNull().alias("accepted"), "reason", F.col("handling_context").alias("context"), *labels)

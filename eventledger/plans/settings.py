@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from eventledger.operators.handling import HandlingPolicy, Labels
 from eventledger.operators.gates import ContentPolicy, ContentRule, SignaturePolicy, SignatureRule, SizeLimits
 from eventledger.operators.custody import CustodyOptions
 from eventledger.operators.metadata import MetadataPolicy, SubjectRule
@@ -128,3 +129,14 @@ ENCRYPTED_INGEST = replace(
 
 SPOOL_KEY_ID = "enc-2026-b"
 SPOOL_LIMITS = SpoolLimits(max_records=None, max_bytes=None)
+
+# Context and labels of messages that bring none, and what the handling gate allows.
+HANDLING_POLICY = HandlingPolicy(
+    context_rules=(("telemetry.>", '{"profile":"sensor"}'),),
+    default_context='{"profile":"feed"}',
+    label_rules=(("telemetry.>", None), ("payments.>", Labels(releasability=("team-a",)))),
+    default_labels=Labels(),
+    allowed_classifications=("public", "internal", "restricted"),
+    allowed_releasability=("team-a",),
+    allowed_caveats=("c-ops", "c-log"),
+)
