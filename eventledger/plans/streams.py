@@ -142,12 +142,8 @@ def stream_gate_rates_hourly(spark: SparkSession, base: str) -> DataFrame:
 def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     """Worker metric rows combined into hourly summaries, continuously."""
     root = scratch_path(spark, "metric-hourly")
-    # copies of a sample share its recording time, so seen ids are placed by hour, 16 buckets to an hour, and a batch
-    # reads and rewrites only the hours it touches
-    seen_schema = T.StructType([
-        T.StructField("hour", T.LongType()), T.StructField("sample_id", T.LongType()), T.StructField("first_batch", T.LongType())
-    ])
-    seen = KeyedTable(spark, f"{root}/seen", seen_schema, ["hour", "sample_id"], buckets=16, bucket_keys=["sample_id"], range_key="hour", range_size=1)
+    # copies of a sample share its recording time, so a batch looks for its ids only among those of its own hours
+    seen, ids = AppendTable(spark, f"{root}/seen"), T.StructType().add("hour", "long").add("sample_id", "long")
     schema = T.StructType([
         T.StructField("window_start", T.TimestampType()), T.StructField("name", T.StringType()), T.StructField("kind", T.StringType()),
         T.StructField("sum", T.DoubleType()), T.StructField("count", T.LongType()), T.StructField("min", T.DoubleType()),
@@ -160,10 +156,10 @@ def metric_summary_hourly_stream(spark: SparkSession, base: str) -> DataFrame:
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         batch_id = int(batch_id)
         rows = batch.dropDuplicates(["sample_id"]).withColumn("hour", F.floor(F.unix_seconds("recorded_at") / 3600).cast("long")).checkpoint()
-        ids = rows.select("hour", "sample_id").withColumn("first_batch", F.lit(batch_id).cast("long"))
-        before = seen.read(seen.buckets_of(ids))
-        new = rows.join(before.filter(F.col("first_batch") != batch_id), ["hour", "sample_id"], "left_anti").drop("hour")
-        seen.merge_batch(batch_id, ids, lambda cur, inc: cur.unionByName(inc).groupBy("hour", "sample_id").agg(F.min("first_batch").alias("first_batch")))
+        first, last = rows.agg(F.min("hour"), F.max("hour")).first()
+        before = seen.read(ids, only=[b for b in seen.batches() if b < batch_id]).where(F.col("hour").between(first, last))
+        new = rows.join(before, ["hour", "sample_id"], "left_anti").drop("hour")
+        seen.append_batch(batch_id, rows.select("hour", "sample_id"))
         valid = new.filter(F.col("value").isNotNull() & ~F.isnan("value"))
         key = F.struct("recorded_at", "sample_id")
         parts = valid.groupBy(window_start(F.col("recorded_at"), "1 hour").alias("window_start"), "name", "kind").agg(
