@@ -26,14 +26,15 @@ from eventledger.streaming.ingest import IngestJob
 from eventledger.streaming.run import drain
 from eventledger.streaming.windows import SUM, WindowedSummary, window_start
 
-ROWS_PER_CORE = 50_000  # positions that a micro-batch holds for each core of the cluster
+ROWS_PER_CORE = 50_000  # messages that a micro-batch holds for each core of the cluster
+ROWS_PER_BATCH = 1_000_000  # at least: a job that starts before its executors have joined sees few cores or none
+ROWS_PER_TASK = 25_000
 
 
 def _log_stream(spark: SparkSession, base: str, root: str, rows_per_batch: int | None = None) -> DataFrame:
-    cores = spark.sparkContext.defaultParallelism
-    return read_log_stream(
-        spark, table_path(base, "broker_messages"), BROKER_MESSAGES, "arrival", rows_per_batch or cores * ROWS_PER_CORE, cores, f"{root}/progress"
-    )
+    rows = rows_per_batch or max(ROWS_PER_BATCH, spark.sparkContext.defaultParallelism * ROWS_PER_CORE)
+    tasks = -(-rows // ROWS_PER_TASK)
+    return read_log_stream(spark, table_path(base, "broker_messages"), BROKER_MESSAGES, "arrival", rows, tasks, f"{root}/progress")
 
 
 def message_log_read(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

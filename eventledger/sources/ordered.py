@@ -13,6 +13,9 @@ from collections import defaultdict
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 
+LEAST_ROWS = 5_000  # of a task, unless fewer are left: starting it costs more than reading them
+
+
 class ParquetLogClient:
     """Finds and reads ranges of ``column`` in a Parquet log (file or folder) with pyarrow."""
 
@@ -68,13 +71,13 @@ class ParquetLogClient:
         return at
 
     def split(self, lo: int, hi: int, parts: int) -> list[list[tuple]]:
-        """The row groups that reach into ``[lo, hi)``, each with its range there, in about ``parts`` lists of equally many rows."""
+        """The row groups that reach into ``[lo, hi)``, each with its range there, in at most about ``parts`` lists of equally many rows."""
         pieces = []
         for group, n, low, high in self.groups():
             a, b = max(lo, low), min(hi, high + 1)
             if a < b:
                 pieces.append((a, b, n * (b - a) / (high - low + 1), group))
-        share = max(1.0, sum(n for _, _, n, _ in pieces) / parts)
+        share = max(float(LEAST_ROWS), sum(n for _, _, n, _ in pieces) / parts)
         out, room = [], 0.0
         for a, b, n, group in sorted(pieces, key=lambda p: p[:2]):
             while a < b:

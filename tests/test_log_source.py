@@ -1,7 +1,10 @@
 """The streaming log source on logs with gaps between positions and with files that are not in their order."""
 
+from types import SimpleNamespace
+
 import pytest
 
+from eventledger.plans import streams
 from eventledger.sinks.table import AppendTable
 from eventledger.sources.ordered import ParquetLogClient, read_log_stream
 from eventledger.sources.tables import BROKER_MESSAGES
@@ -43,3 +46,15 @@ def test_every_row_is_in_one_part_of_one_range(log):
             read += [v.as_py() for pieces in split for batch in client.fetch(pieces, client.schema) for v in batch["arrival"]]
             at = end
         assert sorted(read) == positions
+
+
+def test_few_rows_are_one_task(log):
+    client = ParquetLogClient(log[0], "arrival", ["arrival"])
+    assert len(client.split(client.first(), client.end(), 40)) == 1
+
+
+def test_batches_are_large_and_spread_before_the_executors_have_joined(monkeypatch):
+    asked = {}
+    monkeypatch.setattr(streams, "read_log_stream", lambda spark, path, schema, column, rows, tasks, progress: asked.update(rows=rows, tasks=tasks))
+    streams._log_stream(SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=2)), "/messages", "/run")
+    assert asked["rows"] >= 1_000_000 and asked["tasks"] >= 40
