@@ -104,7 +104,7 @@ class LineageIndex:
         now = events.select(
             "stream_name", "stream_sequence", F.when(~placed, row).alias("unplaced"), *SHOWN[:-1], context_keys().alias("context_keys"),
             event_ids().alias("ids"),
-        )
+        ).checkpoint()  # sorting reads its rows twice, and there are two sorted sets
         entries = now.select(F.explode("ids").alias("id"), *POSITION, *SHOWN, F.lit(False).alias("ended"))
         self.entries.append(self.entries.batches, batch_id, entries.unionByName(self._lost(batch_id, now), allowMissingColumns=True))
         self.held.append(self.held.batches, batch_id, now.where(placed))
