@@ -37,7 +37,11 @@ def _dedupe_bucket(horizon_us: int, keep_us: int):
         if state.exists:
             keys, times, clocks, latest = state.get
             last = dict(zip(keys, zip(times, clocks)))
-        rows = pd.concat(frames).sort_values("arrival")
+        rows = pd.concat(frames)
+        if pd.isna(rows["idempotency_key"].iloc[0]):  # a group of rows without a key
+            yield rows[["arrival", "idempotency_key", "received_at"]]
+            return
+        rows = rows.sort_values("arrival")
         received = [int(t) for t in rows["received_us"]]
         latest = [*latest, *received][-CLOCK_ROWS:]
         clock = sorted(latest)[(len(latest) - 1) // 2]
@@ -59,14 +63,10 @@ def _dedupe_bucket(horizon_us: int, keep_us: int):
 def deduplicate_stream(keyed: DataFrame, horizon_seconds: int = 600, key: str = "idempotency_key", buckets: int = 512, lateness_seconds: int = 86_400) -> DataFrame:
     """Kept rows of a stream with ``arrival``, ``key`` and ``received_at`` columns."""
     horizon_us = horizon_seconds * 1_000_000
-    base = keyed.select("arrival", F.col(key).alias("idempotency_key"), "received_at")
-    with_key = (
-        base.filter(F.col("idempotency_key").isNotNull())
-        .withColumn("received_us", F.unix_micros("received_at"))
-        .withColumn("_bucket", F.pmod(F.xxhash64("idempotency_key"), F.lit(buckets)))
-    )
-    kept = with_key.groupBy("_bucket").applyInPandasWithState(
+    has_key = F.col(key).isNotNull()
+    # rows without a key have groups of their own, which keep no state: a union with them would read and compute the stream twice
+    bucket = F.when(has_key, F.pmod(F.xxhash64(key), F.lit(buckets))).otherwise(-1 - F.pmod(F.xxhash64("arrival"), F.lit(buckets)))
+    rows = keyed.select("arrival", F.col(key).alias("idempotency_key"), "received_at", F.unix_micros("received_at").alias("received_us"), bucket.alias("_bucket"))
+    return rows.groupBy("_bucket").applyInPandasWithState(
         _dedupe_bucket(horizon_us, horizon_us + lateness_seconds * 1_000_000), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    no_key = base.filter(F.col("idempotency_key").isNull())
-    return kept.unionByName(no_key)
