@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventledger.functions import udfs
 from eventledger.functions.validation import CONTEXT_MAX_BYTES
+from eventledger.operators.envelope import header
 
 CONTEXT_HEADER = "X-Context"
 SECURITY_LABELS_HEADER = "X-Security-Labels"
@@ -24,7 +25,7 @@ def with_context(env: DataFrame, max_bytes: int = CONTEXT_MAX_BYTES, allowed_pro
 
     ``checked`` is the ``context`` field of ``udfs.message_checks`` when it was already computed.
     """
-    result = checked if checked is not None else udfs.context_check(F.col("raw_headers"), header_name, max_bytes, allowed_profiles)
+    result = checked if checked is not None else udfs.context_check(header(header_name), max_bytes, allowed_profiles)
     return (
         env.withColumn("_ctx", result)
         .withColumn("context", F.col("_ctx.context"))
@@ -55,7 +56,7 @@ def with_security_labels(env: DataFrame, header_name: str = SECURITY_LABELS_HEAD
         s["extensions"].alias("extensions"),
     )
     return (
-        env.withColumn("_sec", checked if checked is not None else udfs.security_labels_raw(F.col("raw_headers"), header_name))
+        env.withColumn("_sec", checked if checked is not None else udfs.security_labels_raw(header(header_name)))
         .withColumn("security_labels", resolved)
         .drop("_sec")
     )
