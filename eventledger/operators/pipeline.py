@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventledger.functions.udfs import message_checks
 from eventledger.operators.context import CONTEXT_HEADER, SECURITY_LABELS_HEADER, with_context, with_security_labels
 from eventledger.operators.custody import CustodyOptions, with_custody
-from eventledger.operators.envelope import normalize_messages, with_payload_presence
+from eventledger.operators.envelope import header, normalize_messages, with_payload_presence
 from eventledger.operators.freshness import with_freshness
 from eventledger.operators.gates import (
     ContentPolicy,
@@ -63,7 +63,7 @@ def prepare(raw: DataFrame, keyring: DataFrame, cfg: IngestConfig, envelopes: bo
     df = with_message_metadata(env, cfg.metadata)
     df = with_idempotency_key(with_payload_presence(df))
     # one Python pass computes the payload, context and security-label checks together
-    df = df.withColumn("_checks", message_checks(F.col("raw_headers"), F.col("data"), CONTEXT_HEADER, SECURITY_LABELS_HEADER))
+    df = df.withColumn("_checks", message_checks(header(CONTEXT_HEADER), header(SECURITY_LABELS_HEADER), F.col("data")))
     df = with_context(df, checked=F.col("_checks.context"))
     df = verify_signatures(df, keyring, cfg.signatures)
     payload, unsealed = F.col("_checks.payload"), F.lit(None).cast("string")
