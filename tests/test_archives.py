@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventledger.operators.spool_quota import judge_batches, offers_by_record, stored_records
 from eventledger.plans import archives
+from eventledger.plans.exports import accepted
 from eventledger.plans.ingest import prepared
 from eventledger.plans.stored import custody_verification
 from eventledger.sinks.documents import FolderStore
@@ -124,3 +125,36 @@ def test_review_packages(spark, odd, tmp_path):
     changed = json.loads(store.get(manifests[0]))["files"][0]["file"]
     store.put(changed, b"altered for the test")
     assert broken_files(manifests[0], store) == [changed]
+
+
+def test_the_archive_prepares_only_what_it_stores(spark, small, tmp_path, monkeypatch):
+    held = []
+
+    def noted(*args, **options):
+        held.append(accepted(*args, **options))
+        return held[-1]
+
+    monkeypatch.setattr(archives, "accepted", noted)
+    archives.payload_archive(spark, small, f"file://{tmp_path}")
+    assert {"value_json", "raw_headers"} <= set(held[0].columns) and not set(archives.ENVELOPE) & set(held[0].columns)
+    assert set(archives.ENVELOPE) < set(prepared(spark, small).columns)
+
+
+def test_a_store_makes_each_folder_once(tmp_path):
+    class Counted:
+        """Passes every call on and notes the folders made."""
+
+        def __init__(self, store):
+            self.store, self.made = store, []
+
+        def create_dir(self, path):
+            self.made.append(path)
+            self.store.create_dir(path)
+
+        def __getattr__(self, name):
+            return getattr(self.store, name)
+
+    store = FolderStore(f"file://{tmp_path}")
+    store.store = Counted(store.store)
+    assert all(store.put_if_absent(key, b"x") for key in ("a/1", "a/2", "b/1")) and not store.put_if_absent("a/1", b"y")
+    assert store.store.made == [f"{tmp_path}/a", f"{tmp_path}/b"] and store.get("a/1") == b"x"
